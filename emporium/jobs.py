@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators.rates import currency_rate_summary as _rate_summary
 from emporium.operators.rates import daily_rate_calendar as _calendar
 from emporium.operators.rates import sales_revenue_base as _revenue_base
-from emporium.plans import approximate, bus, dashboard, insights, loading, quality, questions
+from emporium.plans import approximate, bus, dashboard, insights, loading, modeling, quality, questions
 from emporium.operators import cleaning
 from emporium.session import warehouse_dir
 from emporium.sources.raw import RetailTables
@@ -182,3 +182,9 @@ def consolidate_bus_files(spark: SparkSession, folder: str, table: str = "bus")
     lines = _tables(spark, folder).bus_lines
     bus.append_bus_files(spark, lines, table)
     return bus.consolidate_bus_files(lines, [f.name for f in spark.table(table).schema.fields])
+
+
+# Segments and forecasts
+customer_segment_clusters = _job(modeling.customer_segment_clusters)
+sales_forecast = _job(modeling.sales_forecast)
+product_demand_forecast = _job(modeling.product_demand_forecast)
