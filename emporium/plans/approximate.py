@@ -1,8 +1,10 @@
 """Approximate summaries, cheap enough to refresh often over all the data.
 
-Distinct counts use HyperLogLog++ sketches, merged across tasks, and
-percentiles use Spark's Greenwald-Khanna summaries: both aggregate in one
-pass with map-side partial results, and neither sorts nor collects values.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+each task builds a compact sketch per group and only the sketches are
+shuffled and merged. The sketches are mergeable, so per-day sketches could be
+stored and combined later without rereading the lines. Percentiles use
+Spark's Greenwald-Khanna summaries. Neither sorts nor collects values.
 """
 
 from __future__ import annotations
@@ -17,20 +19,21 @@ from emporium.sources.raw import RetailTables
 AOV_PERCENTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
-def approx_customers_by_store_country(t: RetailTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per store country (relative error ~``rsd``)."""
+def distinct_estimate(c: str, lg_k: int) -> F.Column:
+    """HLL estimate of distinct non-null ``c`` values; relative error about 1.04 / 2^(lg_k / 2)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_customers_by_store_country(t: RetailTables, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per store country (about 0.8% error at lg_k 14)."""
     lines = with_stores(t.order_lines.select("store_key", "customer_key"), t, ["country"])
-    return lines.groupBy("country").agg(
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers")
-    ).orderBy("country")
+    return lines.groupBy("country").agg(distinct_estimate("customer_key", lg_k).alias("customers")).orderBy("country")
 
 
-def approx_distinct_orders_by_year(t: RetailTables, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct orders per order year; lines with unreadable dates are left out."""
+def approx_distinct_orders_by_year(t: RetailTables, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct orders per order year (about 0.4% error at lg_k 16); unreadable dates left out."""
     lines = sales_lines(t, "order_year", "order_number").where(F.col("order_year").isNotNull())
-    return lines.groupBy("order_year").agg(
-        F.approx_count_distinct("order_number", rsd).cast("double").alias("orders")
-    ).orderBy("order_year")
+    return lines.groupBy("order_year").agg(distinct_estimate("order_number", lg_k).alias("orders")).orderBy("order_year")
 
 
 def approx_aov_percentiles(t: RetailTables, percentiles: list[float] = AOV_PERCENTILES,
