@@ -241,16 +241,23 @@ DATASETS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-def refresh_dashboard(spark, t: RetailTables, database: str = "dashboard") -> DataFrame:
+def refresh_dashboard(spark, t: RetailTables, database: str = "dashboard", parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard dataset and write each to its own table in ``database``.
 
-    Each table is replaced on every run. Returns ``dataset`` and
-    ``rows_written``, each table's row count after the write.
+    Each table is replaced on every run. The datasets are independent jobs, so
+    up to ``parallel_jobs`` of them are submitted at once and share the
+    cluster. Returns ``dataset`` and ``rows_written``, each table's row count
+    after the write.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts = []
-    for name, build in DATASETS.items():
+
+    def write(name: str) -> tuple[str, int]:
         table = f"{database}.{name}"
-        build(t).write.mode("overwrite").format("parquet").saveAsTable(table)
-        counts.append((name, spark.table(table).count()))
+        DATASETS[name](t).write.mode("overwrite").format("parquet").saveAsTable(table)
+        return name, spark.table(table).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(write, DATASETS))
     return spark.createDataFrame(counts, "dataset string, rows_written bigint")

@@ -56,7 +56,13 @@ def customer_segment_clusters(t: RetailTables, k: int = 4, seed: int = 7,
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
     ])
-    model = pipeline.fit(data)
+    # The imputer, the scaler and k-means each pass over the features; keep
+    # them for the fit only, the segments are then computed once more lazily.
+    data.persist()
+    try:
+        model = pipeline.fit(data)
+    finally:
+        data.unpersist()
     return model.transform(data).select(
         "customer_key", "purchase_frequency", "quantity", "aov", "age", "gender",
         F.col("segment").cast("int").alias("segment"),
