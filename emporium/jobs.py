@@ -188,3 +188,5 @@ def consolidate_bus_files(spark: SparkSession, folder: str, table: str = "bus")
 customer_segment_clusters = _job(modeling.customer_segment_clusters)
 sales_forecast = _job(modeling.sales_forecast)
 product_demand_forecast = _job(modeling.product_demand_forecast)
+delivery_lead_times = _job(insights.delivery_lead_times)
+landing_lateness = _job(quality.landing_lateness)

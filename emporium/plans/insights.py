@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.dates import parse_date
 from emporium.functions.measures import ratio
 from emporium.operators.cleaning import DEFAULT_AS_OF
 from emporium.operators.joins import broadcast_if_small
@@ -207,3 +208,25 @@ def customers_by_country_gender_band(t: RetailTables, as_of: dt.date | str = DEF
         .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy("country", "gender", "age_group")
     )
+
+
+def delivery_lead_times(t: RetailTables) -> DataFrame:
+    """Days from order to delivery per customer country and order year.
+
+    Only lines with both dates readable count (in-store orders have no
+    delivery date). ``median_days`` is exact: Spark's percentile keeps a count
+    per distinct value, and lead times take few distinct values.
+    """
+    lines = sales_lines(t, "customer_key", "order_date", "order_year", "delivery_date")
+    lines = lines.withColumn("delivery_date", parse_date("delivery_date")).where(
+        F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull()
+    )
+    customers = t.shoppers.select("customer_key", "country")
+    lines = lines.join(broadcast_if_small(customers), "customer_key", "inner")
+    days = F.datediff("delivery_date", "order_date")
+    return lines.groupBy("country", "order_year").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg(days).alias("mean_days"),
+        F.percentile(days, 0.5).alias("median_days"),
+        F.max(days).alias("max_days"),
+    ).orderBy("country", "order_year")

@@ -116,3 +116,13 @@ CUSTOMERS_BY_COUNTRY_GENDER_BAND_SQL = f"""
 SELECT country, gender, {age_band('age')} AS age_group, count(*) AS customers
 FROM {CUSTOMER_AGES} c GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+DELIVERY_LEAD_TIMES_SQL = f"""
+SELECT c.country, year({mdy('o.order_date')})::INT AS order_year, count(*) AS deliveries,
+       avg(date_diff('day', {mdy('o.order_date')}, {mdy('o.delivery_date')}))::DOUBLE AS mean_days,
+       quantile_cont(date_diff('day', {mdy('o.order_date')}, {mdy('o.delivery_date')}), 0.5)::DOUBLE AS median_days,
+       max(date_diff('day', {mdy('o.order_date')}, {mdy('o.delivery_date')}))::INT AS max_days
+FROM order_lines o JOIN shoppers c ON o.customer_key = c.customer_key
+WHERE {mdy('o.order_date')} IS NOT NULL AND {mdy('o.delivery_date')} IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -58,3 +58,36 @@ def unmatched_sales_keys(t: RetailTables) -> DataFrame:
 def table_profile(t: RetailTables) -> DataFrame:
     """Row count, and per column its type and non-null count, for the six raw tables."""
     return profile_tables({name: t.table(name) for name in RAW_SCHEMAS})
+
+
+# Landing files are named sales_YYYY_MM.csv after the month they arrived in.
+LANDING_MONTH = r"sales_([0-9]{4})_([0-9]{2})"
+
+
+def landing_lateness(t: RetailTables) -> DataFrame:
+    """Per landing file: how many lines belong to an earlier order month, and how much earlier.
+
+    ``late_lines`` counts lines whose order month precedes the file's month;
+    ``max_lag_months`` is the largest gap in months (0 when none is late);
+    ``unreadable_dates`` counts lines whose order date cannot be read. Sizes
+    how long reports must wait before a month's figures are final.
+    """
+    order_date = parse_date("order_date")
+    file_month = F.make_date(
+        F.regexp_extract("file_name", LANDING_MONTH, 1).try_cast("int"),
+        F.regexp_extract("file_name", LANDING_MONTH, 2).try_cast("int"),
+        F.lit(1),
+    )
+    lines = t.order_lines.select(
+        "file_name",
+        order_date.alias("order_date"),
+        F.when(F.col("file_name").rlike(LANDING_MONTH), file_month).alias("file_month"),
+    )
+    lag = (F.year("file_month") - F.year("order_date")) * 12 + F.month("file_month") - F.month("order_date")
+    return lines.groupBy("file_name").agg(
+        F.first("file_month", ignorenulls=True).alias("file_month"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(lag > 0, True)).alias("late_lines"),
+        F.coalesce(F.max(F.when(lag > 0, lag)), F.lit(0)).alias("max_lag_months"),
+        F.count(F.when(F.col("order_date").isNull(), True)).alias("unreadable_dates"),
+    ).orderBy("file_name")

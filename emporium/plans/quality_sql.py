@@ -35,3 +35,18 @@ def _profile_sql() -> str:
 
 # One row per raw table and column.
 TABLE_PROFILE_SQL = _profile_sql()
+
+LANDING_LATENESS_SQL = f"""
+WITH l AS (
+    SELECT file_name, {mdy('order_date')} AS d,
+           CASE WHEN regexp_matches(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})')
+                THEN try_cast(make_date(regexp_extract(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})', 1)::INT,
+                                        regexp_extract(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})', 2)::INT, 1) AS DATE)
+           END AS m
+    FROM order_lines),
+g AS (SELECT *, (year(m) - year(d)) * 12 + month(m) - month(d) AS lag FROM l)
+SELECT file_name, min(m) AS file_month, count(*) AS lines, count(*) FILTER (WHERE lag > 0) AS late_lines,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0)::INT AS max_lag_months,
+       count(*) FILTER (WHERE d IS NULL) AS unreadable_dates
+FROM g GROUP BY file_name ORDER BY file_name
+"""
