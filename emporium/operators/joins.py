@@ -13,20 +13,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    answer is no.
+    A plain count: every task counts its own rows and only the counts travel,
+    and a Parquet table is counted without decoding its columns. (A limit
+    would funnel up to ``max_rows`` rows per partition into one task.)
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``max_rows``.
 
     A larger side is left to the planner: a sort-merge join on the key, where
     adaptive execution still splits skewed partitions or broadcasts at run
-    time once the side's real size is known.
+    time once the side's real size is known. ``max_rows`` defaults to
+    ``DEFAULT_BROADCAST_ROWS``.
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if fits(df, bound) else df
 
 
 def join_dimension(
@@ -34,7 +37,7 @@ def join_dimension(
     dim: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension when small."""
     return fact.join(broadcast_if_small(dim, max_rows), on=on, how=how)

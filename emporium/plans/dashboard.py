@@ -49,18 +49,21 @@ def age_distribution(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> D
 def customer_purchase_metrics(t: RetailTables) -> DataFrame:
     """Per buying customer: distinct orders, units, and units per order (``aov``).
 
-    ``aov`` counts units, not money, as the dashboard defines it. Lines of
-    unknown customers are dropped with a semi join, which never multiplies
-    lines. Spark plans the distinct count by first shuffling on (customer,
-    order), so one very large customer is spread over many tasks.
+    ``aov`` counts units, not money, as the dashboard defines it. The lines
+    are aggregated per customer first; Spark plans the distinct count by
+    shuffling on (customer, order), so one very large customer is spread over
+    many tasks. Only then are unknown customers dropped, with a semi join of
+    one row per customer on each side.
     """
-    known = broadcast_if_small(t.shoppers.select("customer_key"))
-    lines = t.order_lines.select("customer_key", "order_number", "quantity").join(known, "customer_key", "left_semi")
+    lines = t.order_lines.select("customer_key", "order_number", "quantity")
     metrics = lines.groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("purchase_frequency"),
         _sum0("quantity").cast("long").alias("quantity"),
     )
-    return metrics.withColumn("aov", F.col("quantity") / F.col("purchase_frequency"))
+    known = broadcast_if_small(t.shoppers.select("customer_key"))
+    return metrics.join(known, "customer_key", "left_semi").withColumn(
+        "aov", F.col("quantity") / F.col("purchase_frequency")
+    )
 
 
 def aov_histogram(t: RetailTables, bins: int = 20) -> DataFrame:

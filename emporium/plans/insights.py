@@ -141,13 +141,18 @@ def store_performance(t: RetailTables) -> DataFrame:
 
 
 def monetary_aov(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Average US-dollar order value per customer age band and gender."""
-    lines = t.order_lines.select("customer_key", "order_number", "product_key", "quantity")
-    lines = with_customers(lines, t, ["age_band", "gender"], as_of=as_of)
-    lines = with_prices(lines, t)
-    out = lines.groupBy(F.col("age_band").alias("age_group"), "gender").agg(
+    """Average US-dollar order value per customer age band and gender.
+
+    Lines are first valued and summed per (customer, order); the customer
+    attributes are then joined to one row per order, so even the largest
+    customer's rows are spread by order before any join on the customer key.
+    """
+    lines = with_prices(t.order_lines.select("customer_key", "order_number", "product_key", "quantity"), t)
+    orders = lines.groupBy("customer_key", "order_number").agg(F.sum(_revenue_usd()).alias("_revenue"))
+    orders = with_customers(orders, t, ["age_band", "gender"], as_of=as_of)
+    out = orders.groupBy(F.col("age_band").alias("age_group"), "gender").agg(
         F.count_distinct("order_number").alias("orders"),
-        _sum0(_revenue_usd()).alias("revenue_usd"),
+        _sum0("_revenue").alias("revenue_usd"),
     )
     return out.withColumn("aov_usd", ratio("revenue_usd", "orders")).orderBy("age_group", "gender")
 

@@ -94,16 +94,18 @@ def run_sql(spark: SparkSession, t: RetailTables, sql: str = STORE_COUNTRY_SALES
 
 
 def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: str, progress_path: str,
-                      files_per_batch: int = 32, max_batches: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Load order lines into the typed sales table, landing file by landing file, resumably.
 
-    The table is partitioned by ``file_name``. Pending files are loaded in
-    ``file_name`` order, ``files_per_batch`` at a time; each batch is one job
-    that overwrites exactly its own files' partitions, so a batch cut short
-    leaves nothing committed, or a partition that the rerun replaces. After
-    the job commits, the batch's files are recorded in the progress log at
-    ``progress_path``; a restart skips recorded files and redoes the rest.
-    ``max_batches`` stops early, as an interrupted run would.
+    The table is partitioned by ``file_name``, so every landing file is its own
+    unit. Pending files are loaded in ``file_name`` order, ``files_per_batch``
+    at a time (all pending files in one job by default, so the source is read
+    once). Each batch is one job that overwrites exactly its own files'
+    partitions: a batch cut short leaves nothing committed, or a partition
+    that the rerun replaces. After the job commits, the batch's files are
+    recorded in the progress log at ``progress_path``; a restart skips
+    recorded files and redoes the rest. ``max_batches`` stops early, as an
+    interrupted run would.
 
     Returns the table as loaded so far.
     """
@@ -112,7 +114,8 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
         done = {r[0] for r in spark.read.parquet(progress_path).select("file_name").distinct().collect()}
     files = [r[0] for r in order_lines.select("file_name").distinct().orderBy("file_name").collect()]
     pending = [f for f in files if f not in done]
-    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
+    size = files_per_batch or max(1, len(pending))
+    batches = [pending[i:i + size] for i in range(0, len(pending), size)]
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break

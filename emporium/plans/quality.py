@@ -14,7 +14,7 @@ from emporium.sources.raw import RAW_SCHEMAS, RetailTables
 
 def _key_flags(keys: DataFrame, key: str, flag: str, max_rows: int | None = None) -> DataFrame:
     marked = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(marked, max_rows) if max_rows else broadcast_if_small(marked)
+    return broadcast_if_small(marked, max_rows)
 
 
 def unmatched_sales_keys(t: RetailTables) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from emporium.plans import dashboard, insights, questions
+from tests.compare import assert_same_rows
 from tests.fixture import fixture_tables
 
 REVENUE_REPORTS = [
@@ -59,3 +60,31 @@ def test_results_do_not_depend_on_partitioning(spark):
     })
     for report in (questions.sales_by_store_country, dashboard.customer_purchase_metrics, insights.product_profit):
         assert sorted(map(tuple, report(t).collect()), key=str) == sorted(map(tuple, report(shuffled).collect()), key=str)
+
+
+def test_shuffle_joins_give_the_broadcast_results(spark, data_root, monkeypatch):
+    """With no dimension small enough to broadcast, every report takes its shuffle-join path."""
+    import os
+
+    from emporium.operators import joins
+    from emporium.sources.raw import RetailTables
+
+    t = RetailTables.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    reports = [
+        questions.units_by_age_band_product, questions.sales_by_store_country, insights.monetary_aov,
+        dashboard.customer_purchase_metrics, insights.integrated_sales, insights.store_performance,
+        dashboard.product_revenue,
+    ]
+    expected = [r(t).collect() for r in reports]
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report, want in zip(reports, expected):
+            df = report(t)
+            if report is not insights.store_performance:
+                assert "SortMergeJoin" in _plan(df) or "ShuffledHashJoin" in _plan(df), report.__name__
+            assert_same_rows(df.columns, df.collect(), df.columns, want)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
