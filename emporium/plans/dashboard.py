@@ -49,11 +49,12 @@ def age_distribution(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> D
 def customer_purchase_metrics(t: RetailTables) -> DataFrame:
     """Per buying customer: distinct orders, units, and units per order (``aov``).
 
-    ``aov`` counts units, not money, as the dashboard defines it. The lines
-    are aggregated per customer first; Spark plans the distinct count by
-    shuffling on (customer, order), so one very large customer is spread over
-    many tasks. Only then are unknown customers dropped, with a semi join of
-    one row per customer on each side.
+    ``aov`` counts units, not money, as the dashboard defines it. Spark plans
+    the distinct count by shuffling on (customer, order), so one very large
+    customer is spread over many tasks. Unknown customers are dropped with a
+    semi join, which Catalyst moves below the aggregation: a broadcast filter
+    on the scan while the customer keys are few, otherwise a shuffle join whose
+    skewed partitions adaptive execution splits.
     """
     lines = t.order_lines.select("customer_key", "order_number", "quantity")
     metrics = lines.groupBy("customer_key").agg(
