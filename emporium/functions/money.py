@@ -12,7 +12,7 @@ def parse_money(c: Column | str, keep_point: bool = True) -> Column:
     """Strip dollar signs, thousands commas and white space, then read a decimal.
 
     With ``keep_point=False`` the decimal point is stripped too, reproducing
-    the original loader, which turned ``$1,200.00`` into 120000. Text that is
+    the legacy loader, which turned ``$1,200.00`` into 120000. Text that is
     not a number after stripping, empty text, null and values that do not fit
     ``decimal(10,2)`` give null.
     """

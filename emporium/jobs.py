@@ -122,7 +122,7 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_products_point_stripped(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed products with the original loader's point-stripping money reading."""
+    """Typed products with the legacy loader's point-stripping money reading."""
     return cleaning.clean_products(_tables(spark, folder).goods, keep_point=False)
 
 

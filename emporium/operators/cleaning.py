@@ -62,7 +62,7 @@ def clean_customers(shoppers: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
 def clean_products(goods: DataFrame, keep_point: bool = True) -> DataFrame:
     """Typed products: unit cost and price money text read as ``decimal(10,2)``.
 
-    ``keep_point=False`` reproduces the original loader, which also stripped
+    ``keep_point=False`` reproduces the legacy loader, which also stripped
     the decimal point (``$1,200.00`` became 120000).
     """
     return goods.select(

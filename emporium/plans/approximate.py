@@ -32,8 +32,10 @@ def approx_customers_by_store_country(t: RetailTables, lg_k: int = 14) -> DataFr
 
 def approx_distinct_orders_by_year(t: RetailTables, lg_k: int = 16) -> DataFrame:
     """Estimated distinct orders per order year (about 0.4% error at lg_k 16); unreadable dates left out."""
-    lines = sales_lines(t, "order_year", "order_number").where(F.col("order_year").isNotNull())
-    return lines.groupBy("order_year").agg(distinct_estimate("order_number", lg_k).alias("orders")).orderBy("order_year")
+    years = sales_lines(t, "order_year", "order_number").groupBy("order_year").agg(
+        distinct_estimate("order_number", lg_k).alias("orders")
+    )
+    return years.where(F.col("order_year").isNotNull()).orderBy("order_year")
 
 
 def approx_aov_percentiles(t: RetailTables, percentiles: list[float] = AOV_PERCENTILES,

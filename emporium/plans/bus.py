@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.joins import broadcast_if_small
+from emporium.sources.warehouse import append_or_create
 
 log = logging.getLogger(__name__)
 
@@ -107,5 +108,5 @@ def append_bus_files(spark: SparkSession, bus_lines: DataFrame, table: str = "bu
     rejected = rejected_bus_files(bus_lines, target)
     for row in rejected.collect():
         log.warning("refused bus file %s: unknown columns %s", row["file_name"], list(row["unknown_columns"]))
-    consolidate_bus_files(bus_lines, target).write.mode("append").saveAsTable(table)
+    append_or_create(consolidate_bus_files(bus_lines, target), table)
     return rejected

@@ -27,7 +27,7 @@ def sales_lines(t: RetailTables, *cols: str) -> DataFrame:
 
 
 def revenue_lines(t: RetailTables, *cols: str) -> DataFrame:
-    """Order lines valued the reference way: ``revenue = quantity x rate_sum``.
+    """Order lines valued as the business reports do: ``revenue = quantity x rate_sum``.
 
     Carries ``quantity``, ``currency_code``, ``rate_sum``, ``rate_rows`` and
     ``revenue`` plus ``cols``. Lines whose currency matches no rate drop out.

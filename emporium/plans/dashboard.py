@@ -2,7 +2,7 @@
 
 They follow the dashboard's data-frame rules rather than SQL's: a null group
 key is left out, and a group whose values are all null sums to 0. Revenue is
-the reference measure, units times the summed exchange rates of the sale's
+the reports' own measure, units times the summed exchange rates of the sale's
 currency (see :mod:`emporium.operators.rates`).
 """
 
@@ -20,7 +20,8 @@ from emporium.operators.cleaning import DEFAULT_AS_OF, clean_products
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.joins import broadcast_if_small
 from emporium.operators.ranking import bottom_k
-from emporium.operators.row_ids import with_dense_id
+from emporium.operators.row_ids import align_by_position
+from emporium.operators.shares import with_share
 from emporium.plans.common import customer_attributes, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
 
@@ -32,18 +33,13 @@ def _sum0(c: str) -> F.Column:
 def gender_distribution(t: RetailTables) -> DataFrame:
     """Customers and their share per gender; customers without a gender are left out."""
     known = t.shoppers.where(F.col("gender").isNotNull())
-    total = known.select(F.count(F.lit(1))).scalar()
-    return (
-        known.groupBy("gender")
-        .agg(F.count(F.lit(1)).alias("customers"))
-        .select("gender", "customers", (F.col("customers") * 100.0 / total).cast("double").alias("percentage"))
-    )
+    return with_share(known.groupBy("gender").agg(F.count(F.lit(1)).alias("customers")), "customers")
 
 
 def age_distribution(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Customers at each exact age, youngest first; unknown ages are left out."""
-    ages = customer_attributes(t, as_of).where(F.col("age").isNotNull())
-    return ages.groupBy("age").agg(F.count(F.lit(1)).alias("customers")).orderBy("age")
+    ages = customer_attributes(t, as_of).groupBy("age").agg(F.count(F.lit(1)).alias("customers"))
+    return ages.where(F.col("age").isNotNull()).orderBy("age")
 
 
 def customer_purchase_metrics(t: RetailTables) -> DataFrame:
@@ -98,25 +94,26 @@ def customer_segments(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) ->
 def customer_segments_positional(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Purchase metrics with age group and gender taken by row position.
 
-    Reproduces the original dashboard, which paired the i-th buyer (in key
+    Reproduces the legacy dashboard, which paired the i-th buyer (in key
     order) with the i-th customer (in key order, buyers or not), so the
     attributes shift after every customer who bought nothing. Both sides get
     dense 1-based positions and are joined on them.
     """
-    metrics = with_dense_id(customer_purchase_metrics(t), ["customer_key"], "_pos")
     attrs = customer_attributes(t, as_of).select(
         F.col("customer_key").alias("_attr_key"), "age_group", "gender"
     )
-    attrs = with_dense_id(attrs, ["_attr_key"], "_pos")
-    return metrics.join(attrs, "_pos", "left").select(
-        "customer_key", "purchase_frequency", "quantity", "aov", "age_group", "gender"
-    )
+    paired = align_by_position(customer_purchase_metrics(t), attrs, ["customer_key"], ["_attr_key"])
+    return paired.select("customer_key", "purchase_frequency", "quantity", "aov", "age_group", "gender")
 
 
 def revenue_trend(t: RetailTables) -> DataFrame:
-    """Revenue per order year, oldest first."""
-    lines = revenue_lines(t, "order_year").where(F.col("order_year").isNotNull())
-    return lines.groupBy("order_year").agg(_sum0("revenue").alias("revenue")).orderBy("order_year")
+    """Revenue per order year, oldest first; lines with unreadable dates are left out.
+
+    The null year is dropped after aggregating: a filter on the parsed date
+    would be pushed into the scan and parse every date twice.
+    """
+    years = revenue_lines(t, "order_year").groupBy("order_year").agg(_sum0("revenue").alias("revenue"))
+    return years.where(F.col("order_year").isNotNull()).orderBy("order_year")
 
 
 def product_revenue(t: RetailTables) -> DataFrame:
@@ -201,7 +198,7 @@ def category_units(t: RetailTables) -> DataFrame:
 def store_cohort_performance(t: RetailTables) -> DataFrame:
     """Revenue, units and selling area per store opening year, inflated per rate row.
 
-    The original dashboard summed units and store area over the sale-by-rate
+    The legacy dashboard summed units and store area over the sale-by-rate
     join, so each is multiplied by the number of rate rows of the sale's
     currency (``rate_rows``); that inflation is kept on purpose.
     """

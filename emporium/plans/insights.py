@@ -1,6 +1,6 @@
 """Analyses in real money: US-dollar revenue and profit from unit prices and costs.
 
-The reference-style reports value sales with summed exchange rates; these
+The business reports value sales with summed exchange rates; these
 use the product's unit price and cost instead, and convert to the order's own
 currency at the rate in force on the order date.
 """
@@ -87,7 +87,8 @@ def convert_currency(t: RetailTables) -> DataFrame:
 
 def exchange_rate_impact(t: RetailTables) -> DataFrame:
     """Per currency and order year: local revenue at dated rates against the currency's first rate."""
-    lines = _converted_lines(t).where(F.col("revenue_local").isNotNull() & F.col("order_date").isNotNull())
+    # A known local revenue implies a readable order date: the rate lookup needs one.
+    lines = _converted_lines(t).where(F.col("revenue_local").isNotNull())
     lines = lines.join(broadcast_if_small(first_rates(t.fx_rates), RATE_SUMMARY_MAX_ROWS), "currency_code", "left")
     out = lines.groupBy("currency_code", "order_year").agg(
         F.sum("revenue_local").alias("revenue_local"),
@@ -100,14 +101,11 @@ def exchange_rate_impact(t: RetailTables) -> DataFrame:
 
 def seasonal_trends(t: RetailTables) -> DataFrame:
     """Units and US-dollar revenue per year and month, with the month's share of its year."""
-    lines = sales_lines(t, "order_year", "order_month", "product_key", "quantity").where(
-        F.col("order_year").isNotNull()
-    )
-    lines = with_prices(lines, t)
+    lines = with_prices(sales_lines(t, "order_year", "order_month", "product_key", "quantity"), t)
     monthly = lines.groupBy("order_year", "order_month").agg(
         _sum0("quantity", "long").alias("units"),
         _sum0(_revenue_usd()).alias("revenue_usd"),
-    )
+    ).where(F.col("order_year").isNotNull())
     # One row per month: the window over a year holds at most twelve rows.
     year_total = F.sum("revenue_usd").over(Window.partitionBy("order_year"))
     return monthly.withColumn(
@@ -181,13 +179,12 @@ def product_profit(t: RetailTables) -> DataFrame:
 def store_country_monthly_sales(t: RetailTables) -> DataFrame:
     """Orders, units and US-dollar revenue per store country and calendar month."""
     lines = sales_lines(t, "order_year", "order_month", "store_key", "order_number", "product_key", "quantity")
-    lines = with_stores(lines.where(F.col("order_year").isNotNull()), t, ["country"])
-    lines = with_prices(lines, t)
+    lines = with_prices(with_stores(lines, t, ["country"]), t)
     return lines.groupBy("country", "order_year", "order_month").agg(
         F.count_distinct("order_number").alias("orders"),
         _sum0("quantity", "long").alias("units"),
         _sum0(_revenue_usd()).alias("revenue_usd"),
-    ).orderBy("country", "order_year", "order_month")
+    ).where(F.col("order_year").isNotNull()).orderBy("country", "order_year", "order_month")
 
 
 def top_products_by_store_country(t: RetailTables, k: int = 10) -> DataFrame:
@@ -223,15 +220,15 @@ def delivery_lead_times(t: RetailTables) -> DataFrame:
     per distinct value, and lead times take few distinct values.
     """
     lines = sales_lines(t, "customer_key", "order_date", "order_year", "delivery_date")
-    lines = lines.withColumn("delivery_date", parse_date("delivery_date")).where(
-        F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull()
-    )
+    days = F.datediff(parse_date("delivery_date"), F.col("order_date"))
+    lines = lines.select("customer_key", "order_year", days.alias("days"))
     customers = t.shoppers.select("customer_key", "country")
     lines = lines.join(broadcast_if_small(customers), "customer_key", "inner")
-    days = F.datediff("delivery_date", "order_date")
+    # Days are null unless both dates are readable; empty groups are dropped
+    # after aggregating, so no date is parsed twice.
     return lines.groupBy("country", "order_year").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.avg(days).alias("mean_days"),
-        F.percentile(days, 0.5).alias("median_days"),
-        F.max(days).alias("max_days"),
-    ).orderBy("country", "order_year")
+        F.count("days").alias("deliveries"),
+        F.avg("days").alias("mean_days"),
+        F.percentile("days", 0.5).alias("median_days"),
+        F.max("days").alias("max_days"),
+    ).where(F.col("deliveries") > 0).orderBy("country", "order_year")

@@ -120,9 +120,13 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 12, min_history:
 
 
 def _monthly(lines: DataFrame, key: str, value: F.Column) -> DataFrame:
-    return lines.groupBy(key, F.make_date("order_year", "order_month", F.lit(1)).alias("month")).agg(
+    """Monthly totals per key; lines with unreadable dates form a null month, dropped after aggregating."""
+    months = lines.groupBy(key, "order_year", "order_month").agg(
         F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("value")
     )
+    return months.where(F.col("order_year").isNotNull()).select(
+        key, F.make_date("order_year", "order_month", F.lit(1)).alias("month"), "value"
+    )
 
 
 def sales_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
@@ -131,9 +135,7 @@ def sales_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
     Revenue is units times unit price; lines with an unreadable date, an
     unknown store or an unknown product price add nothing.
     """
-    lines = sales_lines(t, "order_year", "order_month", "store_key", "product_key", "quantity").where(
-        F.col("order_year").isNotNull()
-    )
+    lines = sales_lines(t, "order_year", "order_month", "store_key", "product_key", "quantity")
     lines = with_prices(with_stores(lines, t, ["country"]), t)
     series = _monthly(lines, "country", F.col("quantity") * F.col("price"))
     return forecast_series(series, "country", horizon).select(
@@ -143,9 +145,7 @@ def sales_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
 
 def product_demand_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
     """Forecast monthly units per product subcategory for the next ``horizon`` months."""
-    lines = sales_lines(t, "order_year", "order_month", "product_key", "quantity").where(
-        F.col("order_year").isNotNull()
-    )
+    lines = sales_lines(t, "order_year", "order_month", "product_key", "quantity")
     lines = with_products(lines, t, ["subcategory"])
     series = _monthly(lines, "subcategory", F.col("quantity"))
     return forecast_series(series, "subcategory", horizon).select(

@@ -1,7 +1,7 @@
 """The ten business questions of the sales-insights page.
 
 They follow SQL rules: inner joins, a null group key forms its own group, and
-a sum over only nulls is null. "Revenue" is the reference measure, units
+a sum over only nulls is null. "Revenue" is the reports' own measure, units
 times the summed exchange rates of the sale's currency (no price involved);
 see :mod:`emporium.operators.rates`. Ties are broken by the group key so the
 order is repeatable.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import DEFAULT_AS_OF
 from emporium.operators import joins
+from emporium.operators.shares import with_share
 from emporium.plans.common import customer_attributes, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
 
@@ -24,8 +25,7 @@ from emporium.sources.raw import RetailTables
 def gender_share(t: RetailTables) -> DataFrame:
     """Share of customers per gender, 0-100, unrounded; null gender is its own group."""
     counts = t.shoppers.groupBy("gender").agg(F.count(F.lit(1)).alias("n"))
-    total = t.shoppers.select(F.count(F.lit(1))).scalar()
-    return counts.select("gender", (F.col("n") * 100.0 / total).cast("double").alias("percentage"))
+    return with_share(counts, "n").select("gender", "percentage")
 
 
 def customers_by_country(t: RetailTables) -> DataFrame:

@@ -85,7 +85,7 @@ class RetailTables:
             raise AttributeError(name) from err
 
 
-# Texts that pandas' CSV reader takes as missing by default; the original
+# Texts that pandas' CSV reader takes as missing by default; the legacy
 # loader relied on them, so the CSV reader nulls them out unless told otherwise.
 PANDAS_NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",

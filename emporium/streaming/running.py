@@ -35,13 +35,15 @@ def revenue_by_year(order_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def store_daily_units(order_lines: DataFrame) -> DataFrame:
     """Streaming line count and units per store and order day; unreadable dates left out."""
-    lines = order_lines.select("store_key", parse_date("order_date").alias("order_date"), "quantity").where(
-        F.col("order_date").isNotNull()
-    )
-    return lines.groupBy("store_key", "order_date").agg(
+    lines = order_lines.select("store_key", parse_date("order_date").alias("order_date"), "quantity")
+    days = lines.groupBy("store_key", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("_units"),
-    ).select("store_key", "order_date", "lines", F.coalesce("_units", F.lit(0)).cast("long").alias("units"))
+    )
+    # Unreadable dates collect in a null day, left out of the result.
+    return days.where(F.col("order_date").isNotNull()).select(
+        "store_key", "order_date", "lines", F.coalesce("_units", F.lit(0)).cast("long").alias("units")
+    )
 
 
 def customer_metrics(order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -76,3 +76,15 @@ def test_raw_csv_nulls_tokens_and_reads_latin1(spark, scratch_dir):
     assert kept[0][0] == "NA"
     typed = read_raw_csv(spark, path, schema=RAW_SCHEMAS["shoppers"], encoding="ISO-8859-1")
     assert typed.schema["customer_key"].dataType.simpleString() == "bigint"
+
+
+def test_refresh_writes_every_dataset(spark):
+    from emporium.plans.dashboard import DATASETS, refresh_dashboard
+
+    t = fixture_tables(spark)
+    counts = dict(rows(refresh_dashboard(spark, t, "dash_test")))
+    assert set(counts) == set(DATASETS)
+    for name, build in DATASETS.items():
+        assert counts[name] == build(t).count() == spark.table(f"dash_test.{name}").count(), name
+    again = dict(rows(refresh_dashboard(spark, t, "dash_test")))
+    assert again == counts
