@@ -130,3 +130,32 @@ LEFT JOIN shops st ON o.store_key = st.store_key
 WHERE year({mdy('st.open_date')}) IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+
+def _refresh_counts() -> str:
+    datasets = {
+        "gender_distribution": GENDER_DISTRIBUTION_SQL,
+        "age_distribution": AGE_DISTRIBUTION_SQL,
+        "customer_purchase_metrics": CUSTOMER_PURCHASE_METRICS_SQL,
+        "aov_histogram": AOV_HISTOGRAM_SQL,
+        "frequency_histogram": FREQUENCY_HISTOGRAM_SQL,
+        "preferred_products": PREFERRED_PRODUCTS_SQL,
+        "customer_segments": CUSTOMER_SEGMENTS_SQL,
+        "revenue_trend": REVENUE_TREND_SQL,
+        "product_revenue": PRODUCT_REVENUE_SQL,
+        "store_country_revenue": STORE_COUNTRY_REVENUE_SQL,
+        "currency_revenue": CURRENCY_REVENUE_SQL,
+        "product_popularity": PRODUCT_POPULARITY_SQL,
+        "product_margins": PRODUCT_MARGINS_SQL,
+        "brand_margin_stack": BRAND_MARGIN_STACK_SQL,
+        "category_units": CATEGORY_UNITS_SQL,
+        "store_cohort_performance": STORE_COHORT_PERFORMANCE_SQL,
+        "geo_revenue": GEO_REVENUE_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS dataset, count(*) AS rows_written FROM ({sql}) d" for name, sql in datasets.items()
+    )
+
+
+# Row counts of the seventeen dataset tables written by a dashboard refresh.
+REFRESH_DASHBOARD_SQL = _refresh_counts()

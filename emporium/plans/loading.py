@@ -123,7 +123,9 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(table_path))
         spark.createDataFrame([(f,) for f in batch], "file_name string").write.mode("append").parquet(progress_path)
-    return spark.read.parquet(table_path)
+    # The schema is given so the file_name partition values stay text.
+    schema = f"{WAREHOUSE_SCHEMAS['sales']}, file_name string"
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
