@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emporium.functions.bands import age_band, age_group
 from emporium.functions.dates import age_at, parse_date
 from emporium.operators.cleaning import DEFAULT_AS_OF, product_prices
-from emporium.operators.joins import broadcast_if_small
+from emporium.operators.joins import join_dimension
 from emporium.operators.rates import with_rate_totals
 from emporium.sources.raw import RetailTables
 
@@ -55,26 +55,21 @@ def with_customers(fact: DataFrame, t: RetailTables, cols: list[str], how: str =
     row count is within the bound; beyond it the join shuffles on the key.
     """
     dim = customer_attributes(t, as_of).select("customer_key", *cols)
-    return fact.join(broadcast_if_small(dim), "customer_key", how)
+    return join_dimension(fact, dim, "customer_key", how)
 
 
 def with_products(fact: DataFrame, t: RetailTables, cols: list[str], how: str = "inner") -> DataFrame:
     """Join product columns ``cols`` (raw goods columns) on ``product_key``."""
     dim = t.goods.select("product_key", *cols)
-    return fact.join(broadcast_if_small(dim), "product_key", how)
+    return join_dimension(fact, dim, "product_key", how)
 
 
 def with_prices(fact: DataFrame, t: RetailTables, how: str = "left") -> DataFrame:
     """Join each line's unit ``price`` and ``cost`` (decimal) on ``product_key``."""
-    return fact.join(broadcast_if_small(product_prices(t.goods)), "product_key", how)
+    return join_dimension(fact, product_prices(t.goods), "product_key", how)
 
 
 def with_stores(fact: DataFrame, t: RetailTables, cols: list[str], how: str = "inner") -> DataFrame:
     """Join store columns ``cols`` (raw shops columns) on ``store_key``."""
     dim = t.shops.select("store_key", *cols)
-    return fact.join(broadcast_if_small(dim), "store_key", how)
-
-
-def money_sum(c) -> F.Column:
-    """Exact decimal sum cast to double at the end, so totals do not depend on row order."""
-    return F.sum(c).cast("double")
+    return join_dimension(fact, dim, "store_key", how)

@@ -69,6 +69,39 @@ class RetailTables:
 
         return cls(loader=load)
 
+    @classmethod
+    def from_csv_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        files: dict[str, str] | None = None,
+        encodings: dict[str, str] | None = None,
+    ) -> "RetailTables":
+        """Read the raw tables from headed CSV exports in ``folder``.
+
+        ``files`` maps a table to its file name or glob (default
+        ``<name>*.csv``, so monthly landing files ``order_lines_2020_01.csv``...
+        are read together). Columns are taken by position in the raw schema's
+        order and named by it. ``order_lines`` gets ``file_name`` from each
+        row's source file. ``encodings`` sets a file encoding per table, e.g.
+        ``{"shoppers": "ISO-8859-1"}``.
+        """
+        from pyspark.sql import functions as F
+
+        files = files or {}
+        encodings = encodings or {}
+
+        def load(name: str) -> DataFrame:
+            path = os.path.join(folder, files.get(name, f"{name}*.csv"))
+            schema = RAW_SCHEMAS[name]
+            if name == "order_lines":
+                body = T.StructType([f for f in schema.fields if f.name != "file_name"])
+                df = read_raw_csv(spark, path, body, encodings.get(name, "UTF-8"))
+                return df.withColumn("file_name", F.col("_metadata.file_name"))
+            return read_raw_csv(spark, path, schema, encodings.get(name, "UTF-8"))
+
+        return cls(loader=load)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._loader is None:

@@ -88,3 +88,39 @@ def test_refresh_writes_every_dataset(spark):
         assert counts[name] == build(t).count() == spark.table(f"dash_test.{name}").count(), name
     again = dict(rows(refresh_dashboard(spark, t, "dash_test")))
     assert again == counts
+
+
+def test_tables_from_csv_exports(spark, scratch_dir):
+    import csv
+
+    from emporium.plans import questions
+    from emporium.sources.raw import RetailTables
+    from tests.fixture import FX_RATES, GOODS, ORDER_LINES, SHOPPERS, SHOPS
+
+    headers = {
+        "order_lines": ["Order Number", "Line Item", "Order Date", "Delivery Date", "CustomerKey", "StoreKey",
+                        "ProductKey", "Quantity", "Currency Code"],
+        "shoppers": ["CustomerKey", "Gender", "Name", "City", "State Code", "State", "Zip Code", "Country",
+                     "Continent", "Birthday"],
+        "goods": ["ProductKey", "Product Name", "Brand", "Color", "Unit Cost USD", "Unit Price USD",
+                  "SubcategoryKey", "Subcategory", "CategoryKey", "Category"],
+        "shops": ["StoreKey", "Country", "State", "Square Meters", "Open Date"],
+        "fx_rates": ["Date", "Currency", "Exchange"],
+    }
+    data = {"shoppers": SHOPPERS, "goods": GOODS, "shops": SHOPS, "fx_rates": FX_RATES}
+    for name, rows_ in data.items():
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w", newline="", encoding="iso-8859-1" if name == "shoppers" else "utf-8") as f:
+            w = csv.writer(f)
+            w.writerow(headers[name])
+            w.writerows(["" if v is None else v for v in r] for r in rows_)
+    for landing in sorted({r[-1] for r in ORDER_LINES}):
+        with open(os.path.join(scratch_dir, f"order_lines_{landing}"), "w", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(headers["order_lines"])
+            w.writerows(["" if v is None else v for v in r[:-1]] for r in ORDER_LINES if r[-1] == landing)
+    t = RetailTables.from_csv_folder(spark, scratch_dir, encodings={"shoppers": "ISO-8859-1"})
+    assert t.order_lines.count() == len(ORDER_LINES)
+    assert sorted(r[0] for r in t.order_lines.select("file_name").distinct().collect())[0].startswith("order_lines_sales_")
+    assert rows(questions.sales_by_store_country(t)) == [("United States", 8.0), ("Germany", 5.0), ("Online", 3.75)]
+    assert rows(t.shoppers.where("customer_key = 1").select("name", "city")) == [("Zoë Adler", "Köln")]
+    assert rows(t.goods.where("product_key = 13").select("product_name")) == [('Mount 55", wall',)]
