@@ -78,3 +78,32 @@ def test_append_creates_then_appends(spark):
 def test_unknown_first_header_defines_nothing_else(spark):
     with pytest.raises(ValueError):
         consolidate_bus_files(spark.createDataFrame([], RAW_SCHEMAS["bus_lines"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_python_csv_on_the_given_tables(spark, data_root, folder):
+    import os
+
+    path = os.path.join(data_root, folder, "bus_lines.parquet")
+    if not os.path.exists(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder, "bus_lines.parquet")
+    lines = spark.read.parquet(path)
+    files: dict[str, dict[int, str]] = {}
+    for name, number, line in lines.collect():
+        files.setdefault(name, {})[number] = line
+    first = sorted(n for n in files if 1 in files[n])[0]
+    target = next(csv.reader([files[first][1]]))
+    want = []
+    for name in sorted(files):
+        if 1 not in files[name]:
+            continue
+        header = next(csv.reader([files[name][1]]))
+        if set(header) - set(target):
+            continue
+        for number in sorted(k for k in files[name] if k > 1):
+            record = next(csv.reader([files[name][number]]), [])
+            values = dict(zip(header, record))
+            want.append(tuple((values.get(c) or None) for c in target))
+    got = consolidate_bus_files(lines)
+    assert got.columns == target
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
