@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.plans.common import sales_lines, with_products, with_stores
+from emporium.plans.common import known, sales_lines, with_products, with_stores
 from emporium.plans.dashboard import customer_purchase_metrics
 from emporium.sources.raw import RetailTables
 
@@ -33,9 +33,9 @@ def approx_customers_by_store_country(t: RetailTables, lg_k: int = 14) -> DataFr
 def approx_distinct_orders_by_year(t: RetailTables, lg_k: int = 16) -> DataFrame:
     """Estimated distinct orders per order year (about 0.4% error at lg_k 16); unreadable dates left out."""
     years = sales_lines(t, "order_year", "order_number").groupBy("order_year").agg(
-        distinct_estimate("order_number", lg_k).alias("orders")
+        distinct_estimate("order_number", lg_k).alias("orders"), known("order_year")
     )
-    return years.where(F.col("order_year").isNotNull()).orderBy("order_year")
+    return years.where("_known > 0").drop("_known").orderBy("order_year")
 
 
 def approx_aov_percentiles(t: RetailTables, percentiles: list[float] = AOV_PERCENTILES,

@@ -36,6 +36,17 @@ def revenue_lines(t: RetailTables, *cols: str) -> DataFrame:
     return with_rate_totals(sales_lines(t, *wanted), t.fx_rates)
 
 
+def known(key: str) -> F.Column:
+    """Aggregate that is 0 only for the group whose ``key`` is null.
+
+    Dropping that group with ``where(known > 0)`` after aggregating, rather
+    than filtering on the key, keeps Catalyst from pushing the filter into the
+    scan, where a parsed key (such as the order year) would be parsed a
+    second time for every line.
+    """
+    return F.count(key).alias("_known")
+
+
 def customer_attributes(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Per customer: key, gender, country, age, both age bandings."""
     age = age_at(parse_date("birthday"), as_of)

@@ -22,7 +22,7 @@ from emporium.operators.joins import broadcast_if_small
 from emporium.operators.ranking import bottom_k
 from emporium.operators.row_ids import align_by_position
 from emporium.operators.shares import with_share
-from emporium.plans.common import customer_attributes, revenue_lines, with_products, with_stores
+from emporium.plans.common import customer_attributes, known, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
 
 
@@ -38,8 +38,8 @@ def gender_distribution(t: RetailTables) -> DataFrame:
 
 def age_distribution(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Customers at each exact age, youngest first; unknown ages are left out."""
-    ages = customer_attributes(t, as_of).groupBy("age").agg(F.count(F.lit(1)).alias("customers"))
-    return ages.where(F.col("age").isNotNull()).orderBy("age")
+    ages = customer_attributes(t, as_of).groupBy("age").agg(F.count(F.lit(1)).alias("customers"), known("age"))
+    return ages.where("_known > 0").drop("_known").orderBy("age")
 
 
 def customer_purchase_metrics(t: RetailTables) -> DataFrame:
@@ -109,11 +109,13 @@ def customer_segments_positional(t: RetailTables, as_of: dt.date | str = DEFAULT
 def revenue_trend(t: RetailTables) -> DataFrame:
     """Revenue per order year, oldest first; lines with unreadable dates are left out.
 
-    The null year is dropped after aggregating: a filter on the parsed date
-    would be pushed into the scan and parse every date twice.
+    The null year is dropped after aggregating (see :func:`known`), so each
+    date is parsed once.
     """
-    years = revenue_lines(t, "order_year").groupBy("order_year").agg(_sum0("revenue").alias("revenue"))
-    return years.where(F.col("order_year").isNotNull()).orderBy("order_year")
+    years = revenue_lines(t, "order_year").groupBy("order_year").agg(
+        _sum0("revenue").alias("revenue"), known("order_year")
+    )
+    return years.where("_known > 0").drop("_known").orderBy("order_year")
 
 
 def product_revenue(t: RetailTables) -> DataFrame:

@@ -20,6 +20,7 @@ from emporium.operators.ranking import top_k_per_group
 from emporium.operators.rates import RATE_SUMMARY_MAX_ROWS, first_rates, with_rate_as_of
 from emporium.plans.common import (
     customer_attributes,
+    known,
     sales_lines,
     with_customers,
     with_prices,
@@ -105,7 +106,8 @@ def seasonal_trends(t: RetailTables) -> DataFrame:
     monthly = lines.groupBy("order_year", "order_month").agg(
         _sum0("quantity", "long").alias("units"),
         _sum0(_revenue_usd()).alias("revenue_usd"),
-    ).where(F.col("order_year").isNotNull())
+        known("order_year"),
+    ).where("_known > 0").drop("_known")
     # One row per month: the window over a year holds at most twelve rows.
     year_total = F.sum("revenue_usd").over(Window.partitionBy("order_year"))
     return monthly.withColumn(
@@ -184,7 +186,8 @@ def store_country_monthly_sales(t: RetailTables) -> DataFrame:
         F.count_distinct("order_number").alias("orders"),
         _sum0("quantity", "long").alias("units"),
         _sum0(_revenue_usd()).alias("revenue_usd"),
-    ).where(F.col("order_year").isNotNull()).orderBy("country", "order_year", "order_month")
+        known("order_year"),
+    ).where("_known > 0").drop("_known").orderBy("country", "order_year", "order_month")
 
 
 def top_products_by_store_country(t: RetailTables, k: int = 10) -> DataFrame:

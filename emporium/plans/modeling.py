@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators.cleaning import DEFAULT_AS_OF
-from emporium.plans.common import customer_attributes, sales_lines, with_prices, with_products, with_stores
+from emporium.plans.common import customer_attributes, known, sales_lines, with_prices, with_products, with_stores
 from emporium.plans.dashboard import customer_purchase_metrics
 from emporium.sources.raw import RetailTables
 
@@ -122,9 +122,9 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 12, min_history:
 def _monthly(lines: DataFrame, key: str, value: F.Column) -> DataFrame:
     """Monthly totals per key; lines with unreadable dates form a null month, dropped after aggregating."""
     months = lines.groupBy(key, "order_year", "order_month").agg(
-        F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("value")
+        F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("value"), known("order_year")
     )
-    return months.where(F.col("order_year").isNotNull()).select(
+    return months.where("_known > 0").select(
         key, F.make_date("order_year", "order_month", F.lit(1)).alias("month"), "value"
     )
 

@@ -39,9 +39,11 @@ def store_daily_units(order_lines: DataFrame) -> DataFrame:
     days = lines.groupBy("store_key", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("_units"),
+        F.count("order_date").alias("_known"),
     )
-    # Unreadable dates collect in a null day, left out of the result.
-    return days.where(F.col("order_date").isNotNull()).select(
+    # Unreadable dates collect in a null day, left out of the result; the
+    # filter is on an aggregate so it is not pushed back to a second parse.
+    return days.where("_known > 0").select(
         "store_key", "order_date", "lines", F.coalesce("_units", F.lit(0)).cast("long").alias("units")
     )
 

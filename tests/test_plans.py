@@ -88,3 +88,19 @@ def test_shuffle_joins_give_the_broadcast_results(spark, data_root, monkeypatch)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_no_report_runs_a_window_over_all_rows(spark):
+    import re
+
+    from emporium.plans import approximate, quality
+
+    t = fixture_tables(spark)
+    reports = [
+        questions.gender_share, dashboard.gender_distribution, insights.seasonal_trends,
+        insights.top_products_by_store_country, insights.convert_currency, dashboard.product_popularity,
+        approximate.approx_aov_percentiles, quality.unmatched_sales_keys, dashboard.aov_histogram,
+    ]
+    for report in reports:
+        plan = _plan(report(t))
+        assert not re.search(r"Window \[.*\], \[\],", plan), report.__name__
