@@ -190,3 +190,4 @@ sales_forecast = _job(modeling.sales_forecast)
 product_demand_forecast = _job(modeling.product_demand_forecast)
 delivery_lead_times = _job(insights.delivery_lead_times)
 landing_lateness = _job(quality.landing_lateness)
+repeat_purchase_rate = _job(insights.repeat_purchase_rate)

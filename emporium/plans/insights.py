@@ -235,3 +235,29 @@ def delivery_lead_times(t: RetailTables) -> DataFrame:
         F.percentile("days", 0.5).alias("median_days"),
         F.max("days").alias("max_days"),
     ).where(F.col("deliveries") > 0).orderBy("country", "order_year")
+
+
+def repeat_purchase_rate(t: RetailTables) -> DataFrame:
+    """Share of buying customers who ordered in more than one calendar month.
+
+    Per customer country and the year of the customer's first readable order:
+    ``buyers``, ``repeat_buyers`` (orders in two or more distinct months) and
+    ``repeat_rate`` in percent. Lines are first reduced to one row per
+    customer and month, then to one row per customer, so no step holds more
+    than a customer's months.
+    """
+    lines = sales_lines(t, "customer_key", "order_year", "order_month")
+    months = lines.where(F.col("order_year").isNotNull()).select(
+        "customer_key", (F.col("order_year") * 12 + F.col("order_month") - 1).alias("_month")
+    ).distinct()
+    per_customer = months.groupBy("customer_key").agg(
+        F.min("_month").alias("_first"), F.count(F.lit(1)).alias("_months")
+    )
+    per_customer = with_customers(per_customer, t, ["country"])
+    cohorts = per_customer.groupBy("country", F.floor(F.col("_first") / 12).cast("int").alias("first_order_year")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("_months") > 1, True)).alias("repeat_buyers"),
+    )
+    return cohorts.withColumn("repeat_rate", F.col("repeat_buyers") * 100.0 / F.col("buyers")).orderBy(
+        "country", "first_order_year"
+    )

@@ -126,3 +126,15 @@ FROM order_lines o JOIN shoppers c ON o.customer_key = c.customer_key
 WHERE {mdy('o.order_date')} IS NOT NULL AND {mdy('o.delivery_date')} IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH m AS (
+    SELECT DISTINCT o.customer_key, year({mdy('o.order_date')}) * 12 + month({mdy('o.order_date')}) - 1 AS mon
+    FROM order_lines o WHERE {mdy('o.order_date')} IS NOT NULL),
+c AS (SELECT customer_key, min(mon) AS first, count(*) AS months FROM m GROUP BY customer_key)
+SELECT s.country, floor(c.first / 12)::INT AS first_order_year, count(*) AS buyers,
+       count(*) FILTER (WHERE c.months > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE c.months > 1) * 100.0 / count(*) AS repeat_rate
+FROM c JOIN shoppers s ON c.customer_key = s.customer_key
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

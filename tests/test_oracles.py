@@ -68,6 +68,7 @@ CASES = {
     "run_sql_over_warehouse": (jobs.run_sql_over_warehouse, questions_sql.SALES_BY_STORE_COUNTRY_SQL),
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),
     "landing_lateness": (jobs.landing_lateness, quality_sql.LANDING_LATENESS_SQL),
+    "repeat_purchase_rate": (jobs.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
     "refresh_dashboard": (jobs.refresh_dashboard, dashboard_sql.REFRESH_DASHBOARD_SQL),
 }
 
