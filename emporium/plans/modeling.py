@@ -119,8 +119,11 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 12, min_history:
     return series.groupBy(key).applyInPandas(fit, schema)
 
 
-def _monthly(lines: DataFrame, key: str, value: F.Column) -> DataFrame:
-    """Monthly totals per key; lines with unreadable dates form a null month, dropped after aggregating."""
+def monthly_totals(lines: DataFrame, key: str, value: F.Column) -> DataFrame:
+    """Monthly totals of ``value`` per ``key`` as (key, month, value).
+
+    Lines with unreadable dates form a null month, dropped after aggregating.
+    """
     months = lines.groupBy(key, "order_year", "order_month").agg(
         F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("value"), known("order_year")
     )
@@ -129,25 +132,33 @@ def _monthly(lines: DataFrame, key: str, value: F.Column) -> DataFrame:
     )
 
 
+def country_monthly_revenue(t: RetailTables) -> DataFrame:
+    """Monthly US-dollar revenue (units x unit price) per store country."""
+    lines = sales_lines(t, "order_year", "order_month", "store_key", "product_key", "quantity")
+    lines = with_prices(with_stores(lines, t, ["country"]), t)
+    return monthly_totals(lines, "country", F.col("quantity") * F.col("price"))
+
+
+def subcategory_monthly_units(t: RetailTables) -> DataFrame:
+    """Monthly units per product subcategory."""
+    lines = sales_lines(t, "order_year", "order_month", "product_key", "quantity")
+    lines = with_products(lines, t, ["subcategory"])
+    return monthly_totals(lines, "subcategory", F.col("quantity"))
+
+
 def sales_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
     """Forecast monthly US-dollar revenue per store country for the next ``horizon`` months.
 
     Revenue is units times unit price; lines with an unreadable date, an
     unknown store or an unknown product price add nothing.
     """
-    lines = sales_lines(t, "order_year", "order_month", "store_key", "product_key", "quantity")
-    lines = with_prices(with_stores(lines, t, ["country"]), t)
-    series = _monthly(lines, "country", F.col("quantity") * F.col("price"))
-    return forecast_series(series, "country", horizon).select(
+    return forecast_series(country_monthly_revenue(t), "country", horizon).select(
         "country", F.col("month").alias("forecast_month"), F.col("forecast").alias("revenue_usd"), "model"
     ).orderBy("country", "forecast_month")
 
 
 def product_demand_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
     """Forecast monthly units per product subcategory for the next ``horizon`` months."""
-    lines = sales_lines(t, "order_year", "order_month", "product_key", "quantity")
-    lines = with_products(lines, t, ["subcategory"])
-    series = _monthly(lines, "subcategory", F.col("quantity"))
-    return forecast_series(series, "subcategory", horizon).select(
+    return forecast_series(subcategory_monthly_units(t), "subcategory", horizon).select(
         "subcategory", F.col("month").alias("forecast_month"), F.col("forecast").alias("units"), "model"
     ).orderBy("subcategory", "forecast_month")

@@ -64,3 +64,31 @@ def test_segments_separate_distinct_behaviours(spark):
     young = set(seg.loc[seg["customer_key"] < 20, "segment"])
     old = set(seg.loc[seg["customer_key"] >= 20, "segment"])
     assert len(young) == 1 and len(old) == 1 and young != old
+
+
+def test_demand_forecast_beats_last_year_on_held_out_months(spark, data_root):
+    """Trained on the given tables through 2020, scored on 2021 against 'same month last year'."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from emporium.plans.modeling import subcategory_monthly_units
+    from emporium.sources.raw import RetailTables
+
+    t = RetailTables.from_folder(spark, os.path.join(data_root, "sf0.01"))
+    series = subcategory_monthly_units(t)
+    train = series.where(F.col("month") < F.lit(dt.date(2021, 1, 1)))
+    actual = series.where(F.year("month") == 2021).toPandas()
+    forecast = forecast_series(train, "subcategory", horizon=12).toPandas()
+    last_year = train.where(F.year("month") == 2020).toPandas()
+    last_year["month"] = last_year["month"].map(lambda d: d.replace(year=2021))
+    scored = actual.merge(forecast, on=["subcategory", "month"]).merge(
+        last_year.rename(columns={"value": "naive"}), on=["subcategory", "month"]
+    )
+    assert len(scored) > 0
+
+    def wape(guess):
+        return float(np.abs(scored[guess] - scored["value"]).sum() / np.abs(scored["value"]).sum())
+
+    assert wape("forecast") < wape("naive")
+    assert wape("forecast") < 0.3
