@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import parse_date
 from emporium.functions.measures import ratio
+from emporium.functions.money import parse_money
 from emporium.operators.cleaning import DEFAULT_AS_OF
 from emporium.operators.joins import broadcast_if_small
 from emporium.operators.ranking import top_k_per_group
@@ -53,8 +54,11 @@ def integrated_sales(t: RetailTables) -> DataFrame:
     )
     customers = t.shoppers.select("customer_key", F.col("country").alias("customer_country"))
     lines = lines.join(broadcast_if_small(customers), "customer_key", "left")
-    lines = with_products(lines, t, ["product_name", "brand", "category"], how="left")
-    lines = with_prices(lines, t)
+    products = t.goods.select(
+        "product_key", "product_name", "brand", "category",
+        parse_money("unit_price_usd").alias("price"), parse_money("unit_cost_usd").alias("cost"),
+    )
+    lines = lines.join(broadcast_if_small(products), "product_key", "left")
     stores = t.shops.select("store_key", F.col("country").alias("store_country"))
     lines = lines.join(broadcast_if_small(stores), "store_key", "left")
     return lines.select(
