@@ -24,6 +24,7 @@ from emporium.operators.row_ids import align_by_position
 from emporium.operators.shares import with_share
 from emporium.plans.common import customer_attributes, known, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
+from emporium.sources.warehouse import append_or_create
 
 
 def _sum0(c: str) -> F.Column:
@@ -258,7 +259,7 @@ def refresh_dashboard(spark, t: RetailTables, database: str = "dashboard", paral
 
     def write(name: str) -> tuple[str, int]:
         table = f"{database}.{name}"
-        DATASETS[name](t).write.mode("overwrite").format("parquet").saveAsTable(table)
+        append_or_create(DATASETS[name](t), table, mode="overwrite")
         return name, spark.table(table).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:

@@ -19,7 +19,7 @@ from emporium.operators.cleaning import (
 from emporium.operators.rates import sales_revenue_base
 from emporium.operators.row_ids import with_dense_id
 from emporium.sources.raw import RetailTables
-from emporium.sources.warehouse import PARTITIONING, WAREHOUSE_SCHEMAS, append_table, create_table
+from emporium.sources.warehouse import PARTITIONING, WAREHOUSE_SCHEMAS, append_table, create_table, path_exists
 
 
 def cleaned_tables(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -110,7 +110,7 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
     Returns the table as loaded so far.
     """
     done: set[str] = set()
-    if _exists(spark, progress_path):
+    if path_exists(spark, progress_path):
         done = {r[0] for r in spark.read.parquet(progress_path).select("file_name").distinct().collect()}
     files = [r[0] for r in order_lines.select("file_name").distinct().orderBy("file_name").collect()]
     pending = [f for f in files if f not in done]
@@ -128,11 +128,6 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
     return spark.read.schema(schema).parquet(table_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 def landing_table_name(folder: str) -> str:

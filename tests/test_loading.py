@@ -124,3 +124,24 @@ def test_tables_from_csv_exports(spark, scratch_dir):
     assert rows(questions.sales_by_store_country(t)) == [("United States", 8.0), ("Germany", 5.0), ("Online", 3.75)]
     assert rows(t.shoppers.where("customer_key = 1").select("name", "city")) == [("Zoë Adler", "Köln")]
     assert rows(t.goods.where("product_key = 13").select("product_name")) == [('Mount 55", wall',)]
+
+
+def test_loaders_reattach_to_tables_a_fresh_catalog_does_not_know(spark):
+    """A new process starts with an empty in-memory catalog while the table files remain."""
+    from emporium.plans.bus import append_bus_files
+    from emporium.plans.dashboard import refresh_dashboard
+    from emporium.sources.raw import RAW_SCHEMAS
+
+    t = fixture_tables(spark)
+    load_retail_warehouse(spark, t, "wh_fresh", mode="overwrite")
+    refresh_dashboard(spark, t, "dash_fresh")
+    bus = spark.createDataFrame([("a.csv", 1, "x,y"), ("a.csv", 2, "1,2")], RAW_SCHEMAS["bus_lines"])
+    append_bus_files(spark, bus, "wh_fresh.bus")
+    for table in ["wh_fresh.sales", "wh_fresh.customers", "wh_fresh.products", "wh_fresh.stores",
+                  "wh_fresh.rates", "wh_fresh.bus", "dash_fresh.gender_distribution"]:
+        spark.sql(f"DROP TABLE {table}")  # forget the table, keep its files
+    again = dict(rows(load_retail_warehouse(spark, t, "wh_fresh")))
+    assert again == {"sales": 14, "customers": 10, "products": 10, "stores": 6, "rates": 8}
+    assert dict(rows(refresh_dashboard(spark, t, "dash_fresh")))["gender_distribution"] == 2
+    append_bus_files(spark, bus, "wh_fresh.bus")
+    assert spark.table("wh_fresh.bus").count() >= 1
