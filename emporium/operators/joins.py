@@ -20,16 +20,21 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, within: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``max_rows``.
 
     A larger side is left to the planner: a sort-merge join on the key, where
     adaptive execution still splits skewed partitions or broadcasts at run
     time once the side's real size is known. ``max_rows`` defaults to
     ``DEFAULT_BROADCAST_ROWS``.
+
+    ``within`` is a table with at least as many rows as ``df`` (the table it
+    was aggregated from, say); counting it is often cheaper, and when it fits,
+    so does ``df``. Otherwise ``df`` itself is counted.
     """
     bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    return F.broadcast(df) if fits(df, bound) else df
+    small = (within is not None and fits(within, bound)) or fits(df, bound)
+    return F.broadcast(df) if small else df
 
 
 def join_dimension(

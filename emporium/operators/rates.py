@@ -46,7 +46,7 @@ def with_rate_totals(sales: DataFrame, fx_rates: DataFrame) -> DataFrame:
     or equals no rate currency exactly drop out, as in the inner join they
     stand for.
     """
-    summary = broadcast_if_small(currency_rate_summary(fx_rates), RATE_SUMMARY_MAX_ROWS)
+    summary = broadcast_if_small(currency_rate_summary(fx_rates), RATE_SUMMARY_MAX_ROWS, within=fx_rates)
     return sales.join(summary, "currency_code", "inner").withColumn(
         "revenue", F.col("quantity") * F.col("rate_sum")
     )
@@ -137,7 +137,7 @@ def with_rate_as_of(
             "left",
         )
         .drop(calendar["currency_code"])
-        .join(broadcast_if_small(latest, RATE_SUMMARY_MAX_ROWS), "currency_code", "left")
+        .join(broadcast_if_small(latest, RATE_SUMMARY_MAX_ROWS, within=fx_rates), "currency_code", "left")
     )
     rate = F.coalesce(
         F.col("_day_rate"),

@@ -94,7 +94,8 @@ def exchange_rate_impact(t: RetailTables) -> DataFrame:
     """Per currency and order year: local revenue at dated rates against the currency's first rate."""
     # A known local revenue implies a readable order date: the rate lookup needs one.
     lines = _converted_lines(t).where(F.col("revenue_local").isNotNull())
-    lines = lines.join(broadcast_if_small(first_rates(t.fx_rates), RATE_SUMMARY_MAX_ROWS), "currency_code", "left")
+    first = broadcast_if_small(first_rates(t.fx_rates), RATE_SUMMARY_MAX_ROWS, within=t.fx_rates)
+    lines = lines.join(first, "currency_code", "left")
     out = lines.groupBy("currency_code", "order_year").agg(
         F.sum("revenue_local").alias("revenue_local"),
         F.sum(F.col("revenue_usd").cast("double") * F.col("first_rate")).alias("revenue_at_first_rate"),

@@ -14,7 +14,7 @@ from emporium.sources.raw import RAW_SCHEMAS, RetailTables
 
 def _key_flags(keys: DataFrame, key: str, flag: str, max_rows: int | None = None) -> DataFrame:
     marked = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(marked, max_rows)
+    return broadcast_if_small(marked, max_rows, within=keys)
 
 
 def unmatched_sales_keys(t: RetailTables) -> DataFrame:
@@ -60,8 +60,9 @@ def table_profile(t: RetailTables) -> DataFrame:
     return profile_tables({name: t.table(name) for name in RAW_SCHEMAS})
 
 
-# Landing files are named sales_YYYY_MM.csv after the month they arrived in.
-LANDING_MONTH = r"sales_([0-9]{4})_([0-9]{2})"
+# Landing files are named sales_YYYY_MM.csv after the month they arrived in;
+# only real months match, so the date built from them is always valid.
+LANDING_MONTH = r"sales_([0-9]{4})_(0[1-9]|1[0-2])"
 
 
 def landing_lateness(t: RetailTables) -> DataFrame:

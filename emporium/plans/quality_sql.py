@@ -39,9 +39,9 @@ TABLE_PROFILE_SQL = _profile_sql()
 LANDING_LATENESS_SQL = f"""
 WITH l AS (
     SELECT file_name, {mdy('order_date')} AS d,
-           CASE WHEN regexp_matches(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})')
-                THEN try_cast(make_date(regexp_extract(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})', 1)::INT,
-                                        regexp_extract(file_name, 'sales_([0-9]{{4}})_([0-9]{{2}})', 2)::INT, 1) AS DATE)
+           CASE WHEN regexp_matches(file_name, 'sales_([0-9]{{4}})_(0[1-9]|1[0-2])')
+                THEN try_cast(make_date(regexp_extract(file_name, 'sales_([0-9]{{4}})_(0[1-9]|1[0-2])', 1)::INT,
+                                        regexp_extract(file_name, 'sales_([0-9]{{4}})_(0[1-9]|1[0-2])', 2)::INT, 1) AS DATE)
            END AS m
     FROM order_lines),
 g AS (SELECT *, (year(m) - year(d)) * 12 + month(m) - month(d) AS lag FROM l)

@@ -24,7 +24,7 @@ def revenue_by_year(order_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
     The static rate table is collapsed to one row per currency and joined to
     the stream as a broadcast.
     """
-    summary = broadcast_if_small(currency_rate_summary(fx_rates), RATE_SUMMARY_MAX_ROWS)
+    summary = broadcast_if_small(currency_rate_summary(fx_rates), RATE_SUMMARY_MAX_ROWS, within=fx_rates)
     lines = order_lines.select(
         F.year(parse_date("order_date")).alias("order_year"), "quantity", "currency_code"
     ).join(summary, "currency_code", "inner")

@@ -110,3 +110,31 @@ def test_rate_as_of_after_the_last_rate_day(spark):
         ("EUR", "2019-12-31", None), ("EUR", "2020-01-02", 0.5), ("EUR", "2021-06-01", 0.6),
         ("eur", "2020-01-02", None), ("", "2020-01-02", None), ("EUR", "None", None),
     ])
+
+
+def test_landing_lateness_ignores_names_without_a_real_month(spark):
+    from emporium.plans.quality import landing_lateness
+
+    lines = [
+        (1, 1, "1/5/2020", None, 1, 1, 1, 1, "USD", "sales_2020_03.csv"),
+        (2, 1, "3/5/2020", None, 1, 1, 1, 1, "USD", "sales_2020_03.csv"),
+        (3, 1, "bad", None, 1, 1, 1, 1, "USD", "sales_2020_03.csv"),
+        (4, 1, "1/5/2020", None, 1, 1, 1, 1, "USD", "sales_2020_13.csv"),
+    ]
+    got = rows(landing_lateness(fixture_tables(spark, order_lines=lines)))
+    assert got == [
+        ("sales_2020_03.csv", dt.date(2020, 3, 1), 3, 1, 2, 1),
+        ("sales_2020_13.csv", None, 1, 0, 0, 0),
+    ]
+
+
+def test_broadcast_bound_from_a_larger_source(spark):
+    source = spark.range(100).withColumn("k", F.col("id") % 3)
+    summary = source.groupBy("k").count()
+
+    def marked(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert marked(broadcast_if_small(summary, 100, within=source))  # the source proves it
+    assert marked(broadcast_if_small(summary, 5, within=source))  # the summary itself fits
+    assert not marked(broadcast_if_small(summary, 2, within=source))  # neither fits
