@@ -87,6 +87,8 @@ def test_matches_python_csv_on_the_given_tables(spark, data_root, folder):
     path = os.path.join(data_root, folder, "bus_lines.parquet")
     if not os.path.exists(path):
         path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder, "bus_lines.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {folder} tables next to TEST_DATA_DIR")
     lines = spark.read.parquet(path)
     files: dict[str, dict[int, str]] = {}
     for name, number, line in lines.collect():

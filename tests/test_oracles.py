@@ -81,6 +81,8 @@ def test_matches_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables next to TEST_DATA_DIR")
     job, sql = CASES[name]
     df = job(spark, path)
     want_cols, want_rows = duckdb_rows(path, sql)
