@@ -2,9 +2,14 @@
 
 Each aggregate keeps its totals in Spark's state store, which lives in the
 query's checkpoint, so the totals survive stops and restarts. No watermark
-is set: lines arriving months late still update their own group. The
-result tables are small (years, store-days, customers), so every micro-batch
-replaces the table with the complete, current result.
+is set: lines arriving months late still update their own group.
+
+Results are kept as a change log: in update mode each micro-batch emits only
+the groups it changed, written to a folder named after the batch id (a
+replayed batch rewrites the same folder, so nothing is counted twice). The
+current table is the latest row of every key. Each micro-batch's write is
+proportional to what changed, not to the whole result, which matters for
+per-customer results.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emporium.functions.dates import parse_date
 from emporium.operators.joins import broadcast_if_small
 from emporium.operators.rates import RATE_SUMMARY_MAX_ROWS, currency_rate_summary
+from emporium.sources.warehouse import path_exists
 
 
 def revenue_by_year(order_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -75,23 +81,41 @@ def customer_metrics(order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
-def start_running_table(aggregate: DataFrame, table_path: str, checkpoint_path: str,
+def start_running_table(aggregate: DataFrame, log_path: str, checkpoint_path: str,
                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Keep ``table_path`` equal to the aggregate's complete current result."""
+    """Append each micro-batch's changed groups of ``aggregate`` to the change log at ``log_path``."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def append_changes(changes: DataFrame, batch_id: int) -> None:
+        folder = f"{log_path.rstrip('/')}/batch-{batch_id:012d}"
+        changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
 
     writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        aggregate.writeStream.outputMode("update")
+        .foreachBatch(append_changes)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def run_to_table(spark: SparkSession, aggregate: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
-    """Process what has landed, then return the current result table."""
-    start_running_table(aggregate, table_path, checkpoint_path).awaitTermination()
-    return spark.read.parquet(table_path)
+def read_current(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
+    """The current result: for every key, its row from the latest micro-batch that changed it."""
+    log = spark.read.option("recursiveFileLookup", "true").parquet(log_path)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+# Group keys of each running aggregate.
+REVENUE_BY_YEAR_KEYS = ["order_year"]
+STORE_DAILY_UNITS_KEYS = ["store_key", "order_date"]
+CUSTOMER_METRICS_KEYS = ["customer_key"]
+
+
+def run_to_table(spark: SparkSession, aggregate: DataFrame, log_path: str, checkpoint_path: str,
+                 keys: list[str]) -> DataFrame:
+    """Process what has landed, then return the current result (empty when nothing has)."""
+    start_running_table(aggregate, log_path, checkpoint_path).awaitTermination()
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], aggregate.schema)
+    return read_current(spark, log_path, keys)

@@ -47,19 +47,21 @@ def test_running_aggregates_match_the_batch_results(spark, scratch_dir):
     land = os.path.join(scratch_dir, "landing")
     _land(spark, LINES[:4], land)
 
-    def run(name, build):
+    builders = {
+        "years": (lambda s: running.revenue_by_year(s, t.fx_rates), running.REVENUE_BY_YEAR_KEYS),
+        "days": (running.store_daily_units, running.STORE_DAILY_UNITS_KEYS),
+        "customers": (lambda s: running.customer_metrics(s, t.shoppers), running.CUSTOMER_METRICS_KEYS),
+    }
+
+    def run(name, spec):
+        build, keys = spec
         stream = landing.landing_stream(spark, land)
         return running.run_to_table(
-            spark, build(stream), os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "_ckpt")
+            spark, build(stream), os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "_ckpt"), keys
         )
 
-    builders = {
-        "years": lambda s: running.revenue_by_year(s, t.fx_rates),
-        "days": running.store_daily_units,
-        "customers": lambda s: running.customer_metrics(s, t.shoppers),
-    }
-    for name, build in builders.items():
-        run(name, build)
+    for name, spec in builders.items():
+        run(name, spec)
     _land(spark, LINES[4:], land)
     years = run("years", builders["years"])
     days = run("days", builders["days"])
