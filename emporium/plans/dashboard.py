@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.measures import margin_pct
@@ -245,7 +245,8 @@ DATASETS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-def refresh_dashboard(spark, t: RetailTables, database: str = "dashboard", parallel_jobs: int = 4) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, t: RetailTables, database: str = "dashboard",
+                      parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard dataset and write each to its own table in ``database``.
 
     Each table is replaced on every run. The datasets are independent jobs, so
