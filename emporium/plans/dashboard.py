@@ -64,14 +64,22 @@ def customer_purchase_metrics(t: RetailTables) -> DataFrame:
     )
 
 
-def aov_histogram(t: RetailTables, bins: int = 20) -> DataFrame:
-    """Customers over units per order, in equal-width bins."""
-    return equal_width_histogram(customer_purchase_metrics(t), "aov", bins, "customers")
+def aov_histogram(t: RetailTables, bins: int = 20, metrics: DataFrame | None = None) -> DataFrame:
+    """Customers over units per order, in equal-width bins.
+
+    ``metrics`` reuses an already computed ``customer_purchase_metrics``.
+    """
+    metrics = customer_purchase_metrics(t) if metrics is None else metrics
+    return equal_width_histogram(metrics, "aov", bins, "customers")
 
 
-def frequency_histogram(t: RetailTables, bins: int = 20) -> DataFrame:
-    """Customers over their number of distinct orders, in equal-width bins."""
-    return equal_width_histogram(customer_purchase_metrics(t), "purchase_frequency", bins, "customers")
+def frequency_histogram(t: RetailTables, bins: int = 20, metrics: DataFrame | None = None) -> DataFrame:
+    """Customers over their number of distinct orders, in equal-width bins.
+
+    ``metrics`` reuses an already computed ``customer_purchase_metrics``.
+    """
+    metrics = customer_purchase_metrics(t) if metrics is None else metrics
+    return equal_width_histogram(metrics, "purchase_frequency", bins, "customers")
 
 
 def preferred_products(t: RetailTables, k: int = 20) -> DataFrame:
@@ -86,10 +94,15 @@ def preferred_products(t: RetailTables, k: int = 20) -> DataFrame:
     )
 
 
-def customer_segments(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Purchase metrics with each buyer's own age group and gender, joined on the key."""
+def customer_segments(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF,
+                      metrics: DataFrame | None = None) -> DataFrame:
+    """Purchase metrics with each buyer's own age group and gender, joined on the key.
+
+    ``metrics`` reuses an already computed ``customer_purchase_metrics``.
+    """
+    metrics = customer_purchase_metrics(t) if metrics is None else metrics
     attrs = customer_attributes(t, as_of).select("customer_key", "age_group", "gender")
-    return customer_purchase_metrics(t).join(broadcast_if_small(attrs), "customer_key", "left")
+    return metrics.join(broadcast_if_small(attrs), "customer_key", "left")
 
 
 def customer_segments_positional(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -249,20 +262,40 @@ def refresh_dashboard(spark: SparkSession, t: RetailTables, database: str = "das
                       parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard dataset and write each to its own table in ``database``.
 
-    Each table is replaced on every run. The datasets are independent jobs, so
-    up to ``parallel_jobs`` of them are submitted at once and share the
-    cluster. Returns ``dataset`` and ``rows_written``, each table's row count
-    after the write.
+    Each table is replaced on every run. The base datasets are computed from
+    the raw tables first; the histograms and segments are then derived from
+    the written purchase metrics, and the map data from the written
+    store-country revenue, so shared work is done once and the datasets agree
+    with each other. Within each phase up to ``parallel_jobs`` independent
+    writes share the cluster. Returns ``dataset`` and ``rows_written``, each
+    table's row count after the write.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def write(name: str) -> tuple[str, int]:
-        table = f"{database}.{name}"
-        append_or_create(DATASETS[name](t), table, mode="overwrite")
-        return name, spark.table(table).count()
+    def table(name: str) -> str:
+        return f"{database}.{name}"
+
+    def derived() -> dict[str, Callable[[], DataFrame]]:
+        metrics = spark.table(table("customer_purchase_metrics"))
+        return {
+            "aov_histogram": lambda: aov_histogram(t, metrics=metrics),
+            "frequency_histogram": lambda: frequency_histogram(t, metrics=metrics),
+            "customer_segments": lambda: customer_segments(t, metrics=metrics),
+            "geo_revenue": lambda: spark.table(table("store_country_revenue")),
+        }
+
+    later = {"aov_histogram", "frequency_histogram", "customer_segments", "geo_revenue"}
+    first = {name: (lambda build=build: build(t)) for name, build in DATASETS.items() if name not in later}
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, build = item
+        append_or_create(build(), table(name), mode="overwrite")
+        return name, spark.table(table(name)).count()
 
+    counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        counts = list(pool.map(write, DATASETS))
-    return spark.createDataFrame(counts, "dataset string, rows_written bigint")
+        counts.update(pool.map(write, first.items()))
+        counts.update(pool.map(write, derived().items()))
+    return spark.createDataFrame([(name, counts[name]) for name in DATASETS], "dataset string, rows_written bigint")
