@@ -191,3 +191,4 @@ product_demand_forecast = _job(modeling.product_demand_forecast)
 delivery_lead_times = _job(insights.delivery_lead_times)
 landing_lateness = _job(quality.landing_lateness)
 repeat_purchase_rate = _job(insights.repeat_purchase_rate)
+store_revenue_per_sqm_trend = _job(insights.store_revenue_per_sqm_trend)

@@ -266,3 +266,28 @@ def repeat_purchase_rate(t: RetailTables) -> DataFrame:
     return cohorts.withColumn("repeat_rate", F.col("repeat_buyers") * 100.0 / F.col("buyers")).orderBy(
         "country", "first_order_year"
     )
+
+
+def store_revenue_per_sqm_trend(t: RetailTables) -> DataFrame:
+    """Yearly US-dollar revenue per square metre of selling area, per store.
+
+    Lines are summed per (store, order year) before the store table is
+    joined; unknown stores and unreadable dates are left out. The area is
+    the store's square_meters with null as 0, and ``revenue_per_sqm`` is null
+    for a zero area (the online store).
+    """
+    lines = with_prices(sales_lines(t, "store_key", "order_year", "product_key", "quantity"), t)
+    yearly = lines.groupBy("store_key", "order_year").agg(
+        _sum0(_revenue_usd()).alias("revenue_usd"), known("order_year")
+    ).where("_known > 0").drop("_known")
+    stores = t.shops.select(
+        "store_key", "country", F.coalesce(F.col("square_meters"), F.lit(0.0)).alias("square_metres")
+    )
+    return (
+        yearly.join(broadcast_if_small(stores), "store_key", "inner")
+        .select(
+            "store_key", "country", "order_year", "revenue_usd", "square_metres",
+            ratio("revenue_usd", "square_metres").alias("revenue_per_sqm"),
+        )
+        .orderBy("store_key", "order_year")
+    )

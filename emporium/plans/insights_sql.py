@@ -138,3 +138,15 @@ SELECT s.country, floor(c.first / 12)::INT AS first_order_year, count(*) AS buye
 FROM c JOIN shoppers s ON c.customer_key = s.customer_key
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+STORE_REVENUE_PER_SQM_TREND_SQL = f"""
+SELECT o.store_key, st.country, year({mdy('o.order_date')})::INT AS order_year,
+       coalesce(sum(o.quantity * p.price), 0)::DOUBLE AS revenue_usd,
+       coalesce(st.square_meters, 0)::DOUBLE AS square_metres,
+       CASE WHEN coalesce(st.square_meters, 0) <> 0
+            THEN coalesce(sum(o.quantity * p.price), 0)::DOUBLE / coalesce(st.square_meters, 0) END AS revenue_per_sqm
+FROM order_lines o JOIN shops st ON o.store_key = st.store_key
+LEFT JOIN {PRICES} p ON o.product_key = p.product_key
+WHERE {mdy('o.order_date')} IS NOT NULL
+GROUP BY o.store_key, st.country, 3, st.square_meters ORDER BY 1, 3
+"""

@@ -69,6 +69,7 @@ CASES = {
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),
     "landing_lateness": (jobs.landing_lateness, quality_sql.LANDING_LATENESS_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
+    "store_revenue_per_sqm_trend": (jobs.store_revenue_per_sqm_trend, insights_sql.STORE_REVENUE_PER_SQM_TREND_SQL),
     "refresh_dashboard": (jobs.refresh_dashboard, dashboard_sql.REFRESH_DASHBOARD_SQL),
 }
 
