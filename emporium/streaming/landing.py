@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators.cleaning import clean_sales
@@ -30,16 +31,21 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str = "order_li
     """Stream the raw rows of ``table`` from files arriving in ``landing_dir``.
 
     The raw schema is given up front, so nothing is inferred while streaming.
-    CSV landing files are read with a header and ``""`` as the escaped quote.
+    CSV landing files are read with a header and ``""`` as the escaped quote;
+    their columns are taken by position, and ``file_name`` (which a CSV file
+    does not carry) is the name of the file each row came from.
     """
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .format(fmt)
-    )
+    schema = RAW_SCHEMAS[table]
+    from_file_name = fmt == "csv" and "file_name" in schema.fieldNames()
+    if from_file_name:
+        schema = T.StructType([f for f in schema.fields if f.name != "file_name"])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
-    return reader.load(landing_dir)
+    stream = reader.load(landing_dir)
+    if from_file_name:
+        stream = stream.withColumn("file_name", F.col("_metadata.file_name"))
+    return stream
 
 
 def start_sales_landing(order_lines: DataFrame, table_path: str, checkpoint_path: str,

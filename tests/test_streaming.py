@@ -94,3 +94,20 @@ def test_bus_stream_appends_each_file_once(spark, scratch_dir):
     assert rows(spark.read.option("recursiveFileLookup", "true").parquet(paths[1]).select("file_name")) == [
         ("c_bus_details_00.csv",)
     ]
+
+
+def test_csv_landing_files_take_their_file_name(spark, scratch_dir):
+    import csv
+
+    land, table, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "sales", "ckpt"))
+    os.makedirs(land)
+    header = ["Order Number", "Line Item", "Order Date", "Delivery Date", "CustomerKey", "StoreKey",
+              "ProductKey", "Quantity", "Currency Code"]
+    for name in sorted({r[-1] for r in LINES}):
+        with open(os.path.join(land, name), "w", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(header)
+            w.writerows(["" if v is None else v for v in r[:-1]] for r in LINES if r[-1] == name)
+    got = landing.load_sales_landing(spark, land, table, ckpt, fmt="csv", files_per_trigger=2)
+    want = clean_sales(spark.createDataFrame(LINES, RAW_SCHEMAS["order_lines"]), keep_file_name=True)
+    assert sorted(rows(got.select(*want.columns)), key=str) == sorted(rows(want), key=str)
