@@ -162,3 +162,18 @@ def product_demand_forecast(t: RetailTables, horizon: int = 12) -> DataFrame:
     return forecast_series(subcategory_monthly_units(t), "subcategory", horizon).select(
         "subcategory", F.col("month").alias("forecast_month"), F.col("forecast").alias("units"), "model"
     ).orderBy("subcategory", "forecast_month")
+
+
+def segment_profiles(segments: DataFrame) -> DataFrame:
+    """Per segment: customers, and the mean order frequency, units per order, age and male share.
+
+    Takes the output of :func:`customer_segment_clusters`; one row per segment,
+    so the segments can be named and compared.
+    """
+    return segments.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("purchase_frequency").alias("mean_orders"),
+        F.avg("aov").alias("mean_units_per_order"),
+        F.avg("age").alias("mean_age"),
+        F.avg(F.when(F.col("gender") == "Male", 1.0).when(F.col("gender") == "Female", 0.0)).alias("male_share"),
+    ).orderBy("segment")

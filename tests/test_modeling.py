@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from emporium.plans.modeling import customer_segment_clusters, fit_monthly_forecast, forecast_series
+from emporium.plans.modeling import customer_segment_clusters, fit_monthly_forecast, forecast_series, segment_profiles
 from tests.fixture import fixture_tables
 
 
@@ -64,6 +64,10 @@ def test_segments_separate_distinct_behaviours(spark):
     young = set(seg.loc[seg["customer_key"] < 20, "segment"])
     old = set(seg.loc[seg["customer_key"] >= 20, "segment"])
     assert len(young) == 1 and len(old) == 1 and young != old
+    profiles = {r["segment"]: r for r in segment_profiles(customer_segment_clusters(t, k=2)).collect()}
+    young_profile = profiles[young.pop()]
+    assert young_profile["customers"] == 20 and young_profile["mean_orders"] == 12.0
+    assert young_profile["male_share"] == 0.0
 
 
 def test_demand_forecast_beats_last_year_on_held_out_months(spark, data_root):
