@@ -24,10 +24,8 @@ def test_revenue_reports_join_collapsed_rates_by_broadcast(spark, report):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # The rate table is aggregated to one row per currency before any join.
-    rates_side = plan[plan.index("currency#"):] if "currency#" in plan else plan
-    assert "sum(exchange" in plan or "partial_sum(exchange" in plan
-    assert rates_side
+    # The rate table is summed per currency before it is joined.
+    assert "sum(exchange" in plan
 
 
 @pytest.mark.parametrize("report", [
