@@ -81,3 +81,8 @@ def test_ask_by_wording_and_name(t):
     assert a == b
     with pytest.raises(KeyError):
         questions.ask(t, "What is the meaning of sales?")
+
+
+def test_shares_total_one_hundred(t):
+    assert abs(sum(r[1] for r in questions.gender_share(t).collect()) - 100.0) < 1e-9
+    assert abs(sum(r[2] for r in dashboard.gender_distribution(t).collect()) - 100.0) < 1e-9
