@@ -52,7 +52,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     machine-local folder would not be visible to every executor.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
+    if not base and spark.conf.get("spark.checkpoint.dir", None):
+        # Named as a session setting only: hand it to the context so checkpoints use it.
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        base = sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

@@ -138,3 +138,11 @@ def test_broadcast_bound_from_a_larger_source(spark):
     assert marked(broadcast_if_small(summary, 100, within=source))  # the source proves it
     assert marked(broadcast_if_small(summary, 5, within=source))  # the summary itself fits
     assert not marked(broadcast_if_small(summary, 2, within=source))  # neither fits
+
+
+def test_shared_dir_uses_the_session_checkpoint_setting(spark):
+    from emporium.session import shared_dir
+
+    base = shared_dir(spark)
+    assert base and shared_dir(spark, "a", "b").endswith("a/b")
+    assert spark.sparkContext.getCheckpointDir()
