@@ -76,11 +76,11 @@ class LogFrequencyFilter:
         entries = np.bincount(level, level)[::-1].cumsum()[::-1] if len(level) else np.zeros(1)
         least = int(np.argmax(np.append(entries, 0) * PROBES <= size * 8 * np.log(2)))
         keys, level = keys[level >= least], level[level >= least]
-        part = np.zeros(size, np.uint8)
+        bits = np.zeros(size * 8, bool)
         for q in range(1, int(level.max(initial=0)) + 1):
             for place in probe_places(keys[level >= q], q, size * 8):
-                np.bitwise_or.at(part, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        return part
+                bits[place] = True
+        return np.packbits(bits, bitorder="little")
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The middle of each key's quantised level; 0 if the filter lacks it."""
@@ -139,7 +139,7 @@ def build_filter(entries: DataFrame, megabytes: int) -> LogFrequencyFilter:
         return pa.table({"bucket": table["bucket"][:1], "part": [part.tobytes()]})
 
     parts = np.zeros((buckets, size), np.uint8)
-    for row in entries.groupBy("bucket").applyInArrow(in_bucket, "bucket int, part binary").toLocalIterator():
+    for row in entries.groupBy("bucket").applyInArrow(in_bucket, "bucket int, part binary").collect():
         parts[row["bucket"]] = np.frombuffer(row["part"], np.uint8)
     return LogFrequencyFilter(parts)
 

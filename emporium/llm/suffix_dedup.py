@@ -127,24 +127,27 @@ class Suffixes:
         return result
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
-        """Merge sort; at each width all neighbouring runs are merged together. Equal suffixes keep their order."""
-        order, n, width = starts.copy(), len(starts), 1
-        index = np.arange(n)
+        """Merge sort after a first order by 16 bytes; equal suffixes keep their order.
+
+        At each width, all neighbouring runs that are not yet in order are merged together.
+        """
+        order = starts[np.lexsort((self.heads[starts + 8], self.heads[starts]))]
+        n, width = len(starts), 1
         while width < n:
-            run = index // width
+            borders = np.arange(width, n, 2 * width)
+            borders = borders[self.compare(order[borders - 1], order[borders]) > 0]
+            index = spread(borders - width, np.minimum(n - borders, width) + width)
+            run, item = index // width, order[index]
             is_left = run % 2 == 0
-            low = np.where(is_left, run + 1, run - 1) * width
-            high = np.minimum(low + width, n)
-            low = first = np.minimum(low, n)
+            first = np.where(is_left, run + 1, run - 1) * width
+            low, high = first.copy(), np.minimum(first + width, n)
             while len(open_ := np.flatnonzero(low < high)):
                 middle = (low[open_] + high[open_]) // 2
-                other = self.compare(order[middle], order[open_])
+                other = self.compare(order[middle], item[open_])
                 before = (other < 0) | ((other == 0) & ~is_left[open_])
-                low, high = low.copy(), high.copy()
                 low[open_[before]], high[open_[~before]] = middle[before] + 1, middle[~before]
-            merged = np.empty_like(order)
-            merged[(run - run % 2) * width + index - run * width + low - first] = order
-            order, width = merged, width * 2
+            order[(run - run % 2) * width + index - run * width + low - first] = item
+            width *= 2
         return order
 
     def repeats(self, starts: np.ndarray) -> np.ndarray:
