@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, language_model, suffix_dedup
+from emporium.llm import bpe, jaccard_join, language_model, suffix_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Size and digest of every document once passages of 100 bytes that occur earlier are removed."""
     docs = suffix_dedup.remove_repeats(table(spark, folder, "documents"))
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.link_documents(table(spark, folder, "documents"))

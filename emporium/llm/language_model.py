@@ -15,7 +15,6 @@ are joined by key, which stays balanced because none of them is frequent.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +34,22 @@ LEAST_COUNT = 2
 #: The share of the pair estimate in a probability; the word estimate has the rest.
 PAIR_WEIGHT = 0.25
 
-WORD, PAIR = 0, 1
-
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """Keys of neighbouring words: entry i stands for words i - 1 and i; the first is not a pair."""
     previous = np.concatenate([words[:1], words[:-1]])
-    return mix(previous * np.uint64(0xD6E8FEB86659FD93) + words)
+    return mix(previous * np.uint64(0xD6E8FEB86659FD93) + words) & ~np.uint64(0xFFFF)
+
+
+def upper_bytes(keys: np.ndarray) -> np.ndarray:
+    """Pair keys use 48 bits, so six bytes of each are enough to send."""
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
+def from_upper_bytes(data: np.ndarray) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, 2:] = data.reshape(-1, 6)
+    return keys.view(np.uint64).ravel()
 
 
 def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +78,8 @@ class LogFrequencyFilter:
         self.parts, (self.buckets, self.bits) = parts.ravel(), (len(parts), parts.shape[1] * 8)
 
     @staticmethod
-    def part(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def part(keys: np.ndarray, level: np.ndarray, size: int) -> np.ndarray:
         """The bytes of one part; the rarest levels are left out while over half its bits would be set."""
-        level = levels(counts)
         entries = np.bincount(level, level)[::-1].cumsum()[::-1] if len(level) else np.zeros(1)
         least = int(np.argmax(np.append(entries, 0) * PROBES <= size * 8 * np.log(2)))
         keys, level = keys[level >= least], level[level >= least]
@@ -97,7 +104,7 @@ class LogFrequencyFilter:
 
 
 def count_entries(docs: DataFrame) -> DataFrame:
-    """Counts of all words and of pairs seen LEAST_COUNT times, packed by bucket."""
+    """Per bucket, the packed counts of all words, and the packed levels of all pairs seen LEAST_COUNT times."""
     buckets = bucket_count(docs.sparkSession)
 
     def in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,67 +112,65 @@ def count_entries(docs: DataFrame) -> DataFrame:
             for part in text_slices(batch):
                 words, first = token_stream(part["text"])
                 pairs = np.delete(pair_keys(words), first[:-1])
-                for kind, keys in ((WORD, words), (PAIR, pairs)):
+                for is_pair, keys in ((False, words), (True, pairs)):
                     keys, counts = np.unique(keys, return_counts=True)
-                    packed = pack(keys, buckets, keys=keys, counts=counts.astype(np.uint32))
-                    yield packed.add_column(1, "kind", pa.array([kind] * len(packed), pa.int32()))
+                    packed = pack(keys, buckets, keys=upper_bytes(keys) if is_pair else keys, counts=counts.astype(np.uint32))
+                    yield packed.add_column(1, "is_pair", pa.array([is_pair] * len(packed)))
 
     def in_bucket(table: pa.Table) -> pa.Table:
-        out = []
-        for kind in (WORD, PAIR):
-            rows = table.filter(pa.compute.equal(table["kind"], kind))
-            keys, counts = totals(unpack(rows["keys"], np.uint64), unpack(rows["counts"], np.uint32).astype(np.int64))
-            if kind == PAIR:
-                keys, counts = keys[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
-            out.append((table["bucket"][0].as_py(), kind, len(keys), int(counts.sum()), keys.tobytes(), counts.tobytes()))
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), ENTRIES)], schema=ENTRIES)
-
-    packs = docs.select("text").mapInArrow(in_batch, "bucket int, kind int, keys binary, counts binary")
-    return packs.groupBy("bucket").applyInArrow(
-        in_bucket, "bucket int, kind int, entries long, total long, keys binary, counts binary")
+        words, pairs = table.filter(pa.compute.invert(table["is_pair"])), table.filter(table["is_pair"])
+        keys, counts = totals(unpack(words["keys"], np.uint64), unpack(words["counts"], np.uint32).astype(np.int64))
+        pair_keys, pair_counts = totals(from_upper_bytes(unpack(pairs["keys"], np.uint8)), unpack(pairs["counts"], np.uint32).astype(np.int64))
+        often = pair_counts >= LEAST_COUNT
+        return pa.table({
+            "bucket": table["bucket"][:1], "words": [len(keys)], "tokens": [int(counts.sum())], "word_keys": [keys.tobytes()],
+            "word_counts": [counts.tobytes()], "pair_keys": [pair_keys[often].tobytes()],
+            "pair_levels": [levels(pair_counts[often]).astype(np.uint8).tobytes()]})
 
-
-ENTRIES = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("entries", pa.int64()), ("total", pa.int64()),
-                     ("keys", pa.binary()), ("counts", pa.binary())])
+    packs = docs.select("text").mapInArrow(in_batch, "bucket int, is_pair boolean, keys binary, counts binary")
+    return packs.groupBy("bucket").applyInArrow(in_bucket, "bucket int, words long, tokens long, word_keys binary, word_counts binary, "
+                                                           "pair_keys binary, pair_levels binary")
 
 
 def build_filter(entries: DataFrame, megabytes: int) -> LogFrequencyFilter:
     buckets = bucket_count(entries.sparkSession)
     size = (megabytes << 20) // buckets
 
-    def in_bucket(table: pa.Table) -> pa.Table:
-        keys, counts = unpack(table["keys"], np.uint64), unpack(table["counts"], np.int64)
-        part = LogFrequencyFilter.part(keys[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT], size)
-        return pa.table({"bucket": table["bucket"][:1], "part": [part.tobytes()]})
+    def in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = np.frombuffer(row["word_keys"], np.uint64), np.frombuffer(row["word_counts"], np.int64)
+            often = counts >= LEAST_COUNT
+            part = LogFrequencyFilter.part(np.concatenate([keys[often], np.frombuffer(row["pair_keys"], np.uint64)]),
+                                           np.concatenate([levels(counts[often]), np.frombuffer(row["pair_levels"], np.uint8)]), size)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([row["bucket"]], pa.int32()), "part": [part.tobytes()]})
 
     parts = np.zeros((buckets, size), np.uint8)
-    for row in entries.groupBy("bucket").applyInArrow(in_bucket, "bucket int, part binary").collect():
+    for row in entries.mapInArrow(in_batch, "bucket int, part binary").collect():
         parts[row["bucket"]] = np.frombuffer(row["part"], np.uint8)
     return LogFrequencyFilter(parts)
 
 
 def frequent_words(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts of all words from some count on, at most ``most``; and that count."""
+    """Keys and counts of all words from some count on, at most ``most`` of them; and that count."""
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.bincount(levels(np.maximum(np.frombuffer(v.as_py(), np.int64), LEAST_COUNT)), minlength=1) for b in batches for v in b["counts"]]
-        for level, n in enumerate(reduce(lambda a, b: np.pad(a, (0, max(0, len(b) - len(a)))) + np.pad(b, (0, max(0, len(a) - len(b)))), seen, np.zeros(1, int))):
-            yield pa.RecordBatch.from_pydict({"level": pa.array([level], pa.int32()), "n": pa.array([n], pa.int64())})
-
-    words, above, least_level = entries.where(F.col("kind") == WORD), 0, 1
-    for row in words.mapInArrow(sizes, "level int, n long").groupBy("level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect():
-        above += row["n"]
+        for counts in (v.as_py() for batch in batches for v in batch["word_counts"]):
+            doublings, words = np.unique(np.log2(np.frombuffer(counts, np.int64)).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"doublings": doublings, "words": words})
+
+    above, least = 0, 1
+    by_size = entries.mapInArrow(sizes, "doublings int, words long").groupBy("doublings").agg(F.sum("words").alias("words"))
+    for row in by_size.orderBy(F.desc("doublings")).collect():
+        above += row["words"]
         if above > most:
-            least_level = row["level"] + 1
+            least = 2 ** (row["doublings"] + 1)
             break
-    least = int(np.ceil(LEAST_COUNT * LEVEL_RATIO ** (least_level - 1) - 1e-6)) if least_level > 1 else 1
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                yield pa.RecordBatch.from_pydict({"keys": [keys[counts >= least].tobytes()], "counts": [counts[counts >= least].tobytes()]})
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = np.frombuffer(row["word_keys"], np.uint64), np.frombuffer(row["word_counts"], np.int64)
+            yield pa.RecordBatch.from_pydict({"keys": [keys[counts >= least].tobytes()], "counts": [counts[counts >= least].tobytes()]})
 
-    rows = words.mapInArrow(frequent, "keys binary, counts binary").collect()
+    rows = entries.mapInArrow(frequent, "keys binary, counts binary").collect()
     keys, counts = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
     order = np.argsort(keys)
     return keys[order], counts[order], least
@@ -174,12 +179,11 @@ def frequent_words(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
 def word_rows(entries: DataFrame, below: int) -> DataFrame:
     """A row for each word whose count is under ``below``: ``word`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)
-                yield pa.RecordBatch.from_pydict({"word": keys[counts < below], "n": counts[counts < below]})
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = np.frombuffer(row["word_keys"], np.int64), np.frombuffer(row["word_counts"], np.int64)
+            yield pa.RecordBatch.from_pydict({"word": keys[counts < below], "n": counts[counts < below]})
 
-    return entries.where(F.col("kind") == WORD).mapInArrow(run, "word long, n long")
+    return entries.mapInArrow(run, "word long, n long")
 
 
 def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int = 32, frequent: int = 400_000) -> DataFrame:
@@ -196,7 +200,7 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(~in_training, F.lit(False)).alias("held_out"))
     entries = checkpointed(count_entries(docs.where(~F.col("held_out"))))
-    total = entries.where(F.col("kind") == WORD).agg(F.sum("total"), F.sum("entries")).first()
+    total = entries.agg(F.sum("tokens"), F.sum("words")).first()
     n, types = total[0] or 0, total[1] or 0
     below = n + 0.5 * (types + 1)
     keys, counts, least = frequent_words(entries, frequent)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.session import shared_dir
 
 #: Buckets for each shuffle partition; several small ones spread more evenly than a large one.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 #: Bytes of text taken from a batch at a time.
 TEXT_SLICE = 12 << 20
 
