@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, jaccard_join, language_model, suffix_dedup, toxicity
+from emporium.llm import bpe, jaccard_join, language_model, personal_data, suffix_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest for the fixed patterns."""
+    found = personal_data.find_personal_data(F.col("text"))
+    docs = table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    return docs.select("doc_id", *(F.col(f"found.{kind}").alias(f"n_{kind}") for kind in personal_data.KINDS),
+                       F.sha2(F.col("found.base").cast("binary"), 256).alias("base_sha256"), "found.spans")
