@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, jaccard_join, language_model, personal_data, suffix_dedup, toxicity
+from emporium.llm import bpe, decontamination, jaccard_join, language_model, main_text, personal_data, suffix_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", found.alias("found"))
     return docs.select("doc_id", *(F.col(f"found.{kind}").alias(f"n_{kind}") for kind in personal_data.KINDS),
                        F.sha2(F.col("found.base").cast("binary"), 256).alias("base_sha256"), "found.spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, and where."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
