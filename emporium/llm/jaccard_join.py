@@ -306,3 +306,13 @@ def bit_map(nodes: DataFrame) -> np.ndarray:
 def link_table(links: list[tuple[int, int]]) -> pa.Table:
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the least ``doc_id`` of each group of near copies; all columns stay.
+
+    Documents without words are in no group and stay, and so do rows without
+    an id. Of rows that share both id and text one stays.
+    """
+    gone = link_documents(docs).where("component_id is not null and doc_id != component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])

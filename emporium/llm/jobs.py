@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, decontamination, jaccard_join, language_model, main_text, personal_data, suffix_dedup, toxicity
+from emporium.llm import bpe, decontamination, jaccard_join, language_model, main_text, nearest_vectors, personal_data, suffix_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, and where."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for one embedding in twenty."""
+    return nearest_vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
