@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.packs import bucket_count, checkpointed, pack, text_slices, unpack
+from emporium.llm.packs import bucket_count, checkpointed, from_low_bytes, low_bytes, pack, text_slices, unpack
 from emporium.llm.text_arrays import mix, word_hashes
 
 #: Counters for estimated shingle frequencies: a fixed size, however large the corpus.
 COUNTERS = 1 << 21
 COUNTER_PARTS = 32
-#: Shared prefix shingles that a document may demand of its partners.
-DEMANDS = np.array([4, 8, 16, 32])
+#: Shares of its shingles that a document may demand to find in a partner's prefix, and the least number.
+DEMANDS = (1 / 16, 1 / 8, 1 / 4)
+LEAST_DEMAND = 8
 #: Cost of comparing two whole sets, in lookups of one shingle.
 COMPARE_COST = 30.0
 #: Bits that mark which sets are wanted for comparison; a full map only lets more through to the join.
@@ -97,11 +98,14 @@ def prefix_lengths(sizes: np.ndarray, demand: np.ndarray, percent: int) -> np.nd
 def choose_demands(estimate: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each text, how many shared prefix shingles to demand: the least of lookups plus expected comparisons."""
     sums, sizes = np.append(0.0, np.cumsum(estimate, dtype=np.float64)), np.diff(first)
-    costs = []
-    for demand in DEMANDS:
-        lookups = sums[first[:-1] + prefix_lengths(sizes, demand, percent)] - sums[first[:-1]]
-        costs.append(lookups * (1 + COMPARE_COST / demand))
-    return np.minimum(DEMANDS[np.argmin(costs, axis=0)], -(-percent * sizes // 100))
+    demands = np.array([demands_of(sizes, share, percent) for share in DEMANDS])
+    lookups = sums[first[:-1] + prefix_lengths(sizes, demands, percent)] - sums[first[:-1]]
+    best = np.argmin(lookups * (1 + COMPARE_COST / np.maximum(demands, 1)), axis=0)
+    return demands[best, np.arange(len(sizes))]
+
+
+def demands_of(sizes: np.ndarray, share: float, percent: int) -> np.ndarray:
+    return np.minimum(np.maximum(np.ceil(share * sizes).astype(np.int64), LEAST_DEMAND), -(-percent * sizes // 100))
 
 
 def set_marks(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -115,9 +119,9 @@ class Family:
 
     def __init__(self, nodes: np.ndarray, demands: np.ndarray, sets: list[bytes], percent: int):
         self.nodes, self.demands, self.percent = nodes, demands, percent
-        self.sizes = np.array([len(s) // 8 for s in sets])
+        self.sizes = np.array([len(s) // 5 for s in sets])
         self.first = np.append(0, np.cumsum(self.sizes))
-        self.shingles = np.frombuffer(b"".join(sets), np.uint64)
+        self.shingles = from_low_bytes(b"".join(sets))
         self.owner = np.repeat(np.arange(len(nodes)), self.sizes)
         self.in_prefix = np.arange(len(self.owner)) - self.first[self.owner] < prefix_lengths(self.sizes, demands, percent)[self.owner]
         self.prefixes, self.prefix_owner = self.shingles[self.in_prefix], self.owner[self.in_prefix]
@@ -175,12 +179,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                 sizes, nodes = np.diff(first), set_marks(shingles, first)
                 shingles, estimate = in_global_order(shingles, first, frequency.value)
                 demands = choose_demands(estimate, first, percent)
+                # A partner may be smaller, and so demand less, in the proportion of the least similarity.
+                needed = np.minimum(percent * demands_of(sizes, DEMANDS[0], percent) // 100, 65535)
                 _, one = np.unique(nodes, return_index=True)  # copies within a batch send their prefix once
                 length = np.zeros(len(sizes), np.int64)
                 length[one] = prefix_lengths(sizes, demands, percent)[one]
                 chosen = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(length, sizes)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[chosen]
-                packed = pack(shingles[chosen], buckets, shingle=shingles[chosen], node=nodes[owner], demand=demands[owner].astype(np.uint8))
+                packed = pack(shingles[chosen], buckets, shingle=low_bytes(shingles[chosen]), node=nodes[owner], needed=needed[owner].astype(np.uint16))
                 empty = pa.nulls(len(packed), pa.int64())
                 yield pa.RecordBatch.from_arrays([*packed.columns, empty, empty, empty], names=SENT)
                 binary = pa.nulls(len(part), pa.binary())
@@ -189,27 +195,27 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 
     def gather(table: pa.Table) -> pa.Table:
         """Members of each family here, with the number of shared prefix shingles; documents pass through."""
-        shingle, node, demand = (unpack(table[c], t) for c, t in (("shingle", np.uint64), ("node", np.int64), ("demand", np.uint8)))
+        shingle, node, needed = from_low_bytes(unpack(table["shingle"], np.uint8)), unpack(table["node"], np.int64), unpack(table["needed"], np.uint16)
         order = np.lexsort((node, shingle))
-        shingle, node, demand = shingle[order], node[order], demand[order]
+        shingle, node, needed = shingle[order], node[order], needed[order]
         keep = np.append(True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1]))[: len(node)]
-        shingle, node, demand = shingle[keep], node[keep], demand[keep]
+        shingle, node, needed = shingle[keep], node[keep], needed[keep]
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))[: len(node)]
         sizes = np.diff(np.append(starts, len(node)))
         leader, shared = np.repeat(node[starts], sizes), np.repeat(sizes > 1, sizes)
-        leader, node, demand = leader[shared], node[shared], demand[shared]
+        leader, node, needed = leader[shared], node[shared], needed[shared]
         order = np.lexsort((node, leader))
-        leader, node, demand = leader[order], node[order], demand[order]
+        leader, node, needed = leader[order], node[order], needed[order]
         starts = np.flatnonzero(np.append(True, (leader[1:] != leader[:-1]) | (node[1:] != node[:-1])))[: len(node)]
-        members = pa.table({"family": leader[starts], "node": node[starts], "demand": demand[starts].astype(np.int64),
+        members = pa.table({"family": leader[starts], "node": node[starts], "needed": needed[starts].astype(np.int64),
                             "shared": np.diff(np.append(starts, len(node)))})
         own = table.filter(pa.compute.is_valid(table["mark"])).select(["doc_id", "n_shingles", "mark"]).rename_columns(["doc_id", "n_shingles", "node"])
-        return pa.concat_tables([members, own], promote_options="default").select(["family", "node", "demand", "shared", "doc_id", "n_shingles"])
+        return pa.concat_tables([members, own], promote_options="default").select(["family", "node", "needed", "shared", "doc_id", "n_shingles"])
 
     sent = docs.select("doc_id", "text").mapInArrow(
-        send_prefixes, "bucket int, shingle binary, node binary, demand binary, doc_id long, n_shingles long, mark long")
+        send_prefixes, "bucket int, shingle binary, node binary, needed binary, doc_id long, n_shingles long, mark long")
     gathered = checkpointed(sent.groupBy("bucket").applyInArrow(
-        gather, "family long, node long, demand long, shared long, doc_id long, n_shingles long"))
+        gather, "family long, node long, needed long, shared long, doc_id long, n_shingles long"))
     marks = gathered.where("family is null").select("doc_id", "n_shingles", "node")
     roots = connected_components(link_families(spark, docs, gathered.where("family is not null"), frequency, words, percent))
     grouped = marks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -218,16 +224,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-SENT = ["bucket", "shingle", "node", "demand", "doc_id", "n_shingles", "mark"]
+SENT = ["bucket", "shingle", "node", "needed", "doc_id", "n_shingles", "mark"]
 
 
 def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, frequency, words: int, percent: int) -> DataFrame:
     """Links between nodes that share enough prefix shingles; enough of them to join each component."""
     buckets = bucket_count(spark)
-    # A node needs as many shared shingles as it or a partner demands; only a very small partner demands less.
-    members = members.groupBy("family", "node").agg(F.max("demand").alias("demand"), F.sum("shared").alias("shared"))
-    enough = members.groupBy("node").agg(F.sum("shared").alias("all"), F.max("demand").alias("own")).where(
-        F.col("all") >= F.least("own", F.lit(int(DEMANDS[0]) - 1))).select("node")
+    members = members.groupBy("family", "node").agg(F.max("needed").alias("needed"), F.sum("shared").alias("shared"))
+    enough = members.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("node")
     members = members.join(enough, "node", "left_semi").select("family", "node")
     sizes = members.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(members.join(sizes, "family").withColumn("parts", F.ceil(F.col("size") / FAMILY_SIZE).cast("int")).drop("size"))
@@ -244,7 +248,7 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
                 _, one = np.unique(nodes, return_index=True)
                 one = one[wanted_bits.value[nodes[one] % WANTED_BITS]]
                 yield pa.RecordBatch.from_pydict({
-                    "node": nodes[one], "demand": demands[one], "shingles": pa.array([shingles[first[i] : first[i + 1]].tobytes() for i in one], pa.binary())})
+                    "node": nodes[one], "demand": demands[one], "shingles": pa.array([low_bytes(shingles[first[i] : first[i + 1]]).tobytes() for i in one], pa.binary())})
 
     sets = docs.select("text").mapInArrow(sets_of, "node long, demand long, shingles binary")
     wanted = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
@@ -288,6 +292,7 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
     pivots = (outside.join(wanted, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("bucket", F.pmod(F.xxhash64("family", "part"), F.lit(buckets)).cast("int")))
     parts = placed.where("parts > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    pivots = pivots.select(*(F.col(c).alias(c) for c in pivots.columns))  # both sides come from the same tables
     more = parts.groupBy("bucket").cogroup(pivots.groupBy("bucket")).applyInArrow(across, "a long, b long")
     return links.unionByName(more)
 

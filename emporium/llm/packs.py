@@ -55,6 +55,17 @@ def unpack(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(v.as_py() for v in column if v.is_valid), dtype)
 
 
+def low_bytes(values: np.ndarray) -> np.ndarray:
+    """The lower five bytes of each value: enough to tell hashes apart within one bucket or a few texts."""
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def from_low_bytes(data: bytes | np.ndarray) -> np.ndarray:
+    values = np.zeros((len(data) // 5, 8), np.uint8)
+    values[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return values.view("<u8").ravel()
+
+
 def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, each with the sum of its counts."""
     if not len(keys):
