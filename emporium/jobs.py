@@ -155,11 +155,16 @@ def daily_rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 # Loading
 def load_retail_warehouse(spark: SparkSession, folder: str, database: str = "retail",
-                          mode: str = "overwrite") -> DataFrame:
-    """Clean and store the five warehouse tables; returns each table's row count."""
+                          mode: str = "append") -> DataFrame:
+    """Clean and add to the five warehouse tables; returns each table's row count."""
     return loading.load_retail_warehouse(spark, _tables(spark, folder), database, mode)
 
 
+def replace_retail_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw tables and replace the five warehouse tables; returns each table's row count."""
+    return load_retail_warehouse(spark, folder, mode="overwrite")
+
+
 assign_surrogate_ids = _job(loading.assign_surrogate_ids)
 
 

@@ -69,40 +69,37 @@ def customer_segment_clusters(t: RetailTables, k: int = 4, seed: int = 7,
     )
 
 
-def fit_monthly_forecast(history: pd.DataFrame, horizon: int, min_history: int = 24) -> pd.DataFrame:
-    """Forecast one monthly series ``horizon`` months past its last month.
+def fit_monthly_forecast(history: pd.DataFrame, horizon: int, last_month: dt.date | None = None) -> pd.DataFrame:
+    """Forecast one monthly series for ``horizon`` months after ``last_month``, by default its own last.
 
     ``history`` has ``month`` (first day of the month) and ``value``. Months
-    without sales count as 0. With at least ``min_history`` months, fits
-    log(1 + value) = level + trend x t + month-of-year effect by least squares;
-    otherwise repeats the mean of the last twelve months. Returns ``month``,
-    ``forecast`` and ``model``.
+    without sales count as 0, also those after the series' last sale. Fits
+    log(1 + value) = level + trend x years + month-of-year effect by least
+    squares with a penalty on trend and month effects, so both shrink towards
+    none when there is little history. Returns ``month``, ``forecast`` and ``model``.
     """
     months = pd.to_datetime(history["month"]).dt.to_period("M")
     series = pd.Series(history["value"].astype(float).to_numpy(), index=months).groupby(level=0).sum()
-    full = pd.period_range(series.index.min(), series.index.max(), freq="M")
+    end = series.index.max() if last_month is None else pd.Period(last_month, freq="M")
+    full = pd.period_range(series.index.min(), end, freq="M")
     series = series.reindex(full, fill_value=0.0)
-    future = pd.period_range(full[-1] + 1, periods=horizon, freq="M")
-    if len(series) >= min_history:
-        t = np.arange(len(series) + horizon, dtype=float)
-        month_of_year = np.array([p.month for p in list(full) + list(future)])
-        x = np.column_stack([np.ones_like(t), t] + [(month_of_year == m).astype(float) for m in range(2, 13)])
-        y = np.log1p(np.clip(series.to_numpy(), 0.0, None))
-        beta, *_ = np.linalg.lstsq(x[: len(series)], y, rcond=None)
-        forecast = np.clip(np.expm1(x[len(series):] @ beta), 0.0, None)
-        model = "trend_season"
-    else:
-        forecast = np.repeat(series.iloc[-12:].mean(), horizon)
-        model = "recent_mean"
+    future = pd.period_range(end + 1, periods=horizon, freq="M")
+    years = (np.arange(len(series) + horizon) - (len(series) - 1) / 2) / 12
+    month_of_year = np.array([p.month for p in [*full, *future]])
+    x = np.column_stack([np.ones_like(years), years] + [(month_of_year == m).astype(float) for m in range(1, 13)])
+    past, y = x[: len(series)], np.log1p(np.clip(series.to_numpy(), 0.0, None))
+    penalty = np.diag([0.0, 1.0] + [0.5] * 12)
+    beta = np.linalg.solve(past.T @ past + penalty, past.T @ y)
     return pd.DataFrame({
         "month": [p.to_timestamp().date() for p in future],
-        "forecast": forecast.astype(float),
-        "model": model,
+        "forecast": np.clip(np.expm1(x[len(series):] @ beta), 0.0, None),
+        "model": "trend_season",
     })
 
 
-def forecast_series(series: DataFrame, key: str, horizon: int = 12, min_history: int = 24) -> DataFrame:
-    """Forecast every monthly series of ``series`` (``key``, ``month``, ``value``), one group per key."""
+def forecast_series(series: DataFrame, key: str, horizon: int = 12) -> DataFrame:
+    """Forecast every monthly series of ``series`` (``key``, ``month``, ``value``) from the last month of them all."""
+    last_month = series.agg(F.max("month")).first()[0]
     key_type = series.schema[key].dataType
     schema = T.StructType([
         T.StructField(key, key_type),
@@ -112,7 +109,7 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 12, min_history:
     ])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = fit_monthly_forecast(pdf, horizon, min_history)
+        out = fit_monthly_forecast(pdf, horizon, last_month)
         out.insert(0, key, pdf[key].iloc[0])
         return out
 

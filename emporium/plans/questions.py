@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import DEFAULT_AS_OF
-from emporium.operators import joins
 from emporium.operators.shares import with_share
 from emporium.plans.common import customer_attributes, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
@@ -38,19 +37,9 @@ def customers_by_country(t: RetailTables) -> DataFrame:
 
 
 def units_by_age_band_product(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Units per customer age band and product name (names shared by keys merge).
-
-    When the customer table is too large to broadcast, lines are first summed
-    per (customer, product), so the shuffle join on the customer key sees at
-    most one row per product for even the largest customer.
-    """
+    """Units per customer age band and product name (names shared by keys merge)."""
     lines = t.order_lines.select("customer_key", "product_key", "quantity")
-    customers = customer_attributes(t, as_of).select("customer_key", "age_band")
-    if joins.fits(customers, joins.DEFAULT_BROADCAST_ROWS):
-        lines = lines.join(F.broadcast(customers), "customer_key", "inner")
-    else:
-        lines = lines.groupBy("customer_key", "product_key").agg(F.sum("quantity").alias("quantity"))
-        lines = lines.join(customers, "customer_key", "inner")
+    lines = lines.join(customer_attributes(t, as_of).select("customer_key", "age_band"), "customer_key")
     lines = with_products(lines, t, ["product_name"])
     return (
         lines.groupBy(F.col("age_band").alias("age_group"), "product_name")

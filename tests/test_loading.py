@@ -144,4 +144,4 @@ def test_loaders_reattach_to_tables_a_fresh_catalog_does_not_know(spark):
     assert again == {"sales": 14, "customers": 10, "products": 10, "stores": 6, "rates": 8}
     assert dict(rows(refresh_dashboard(spark, t, "dash_fresh")))["gender_distribution"] == 2
     append_bus_files(spark, bus, "wh_fresh.bus")
-    assert spark.table("wh_fresh.bus").count() >= 1
+    assert spark.table("wh_fresh.bus").count() == 2

@@ -32,12 +32,19 @@ def test_forecast_beats_a_flat_forecast_on_held_out_months():
     assert model_error < flat_error
 
 
-def test_short_history_falls_back_to_recent_mean():
-    series = pd.DataFrame({"month": [dt.date(2020, m, 1) for m in (1, 2, 4)], "value": [3.0, 6.0, 9.0]})
-    got = fit_monthly_forecast(series, horizon=2)
-    assert list(got["month"]) == [dt.date(2020, 5, 1), dt.date(2020, 6, 1)]
-    assert set(got["model"]) == {"recent_mean"}
-    assert math.isclose(got["forecast"].iloc[0], 18.0 / 4)  # a month without sales counts as 0
+def test_one_model_for_every_length_of_history():
+    for months in (1, 6, 23, 24, 84):
+        series = _synthetic_series(months, 1000.0, 0.0, 0.01, seed=months)
+        got = fit_monthly_forecast(series, horizon=2)
+        assert set(got["model"]) == {"trend_season"}
+        assert got["forecast"].between(0.5 * series["value"].min(), 2 * series["value"].max()).all()
+
+
+def test_a_discontinued_series_is_forecast_after_the_last_month_of_all():
+    series = _synthetic_series(12, 50.0, 0.0, 0.01, seed=4)
+    got = fit_monthly_forecast(series, horizon=2, last_month=dt.date(2018, 12, 1))
+    assert list(got["month"]) == [dt.date(2019, 1, 1), dt.date(2019, 2, 1)]
+    assert (got["forecast"] < 5).all()  # three years without sales
 
 
 def test_forecast_series_runs_one_group_per_key(spark):
@@ -46,7 +53,8 @@ def test_forecast_series_runs_one_group_per_key(spark):
     df = spark.createDataFrame(pd.concat([a, b])[["key", "month", "value"]])
     got = forecast_series(df, "key", horizon=3).toPandas()
     assert got.groupby("key").size().to_dict() == {"a": 3, "b": 3}
-    assert dict(got.groupby("key")["model"].first()) == {"a": "trend_season", "b": "recent_mean"}
+    assert dict(got.groupby("key")["model"].first()) == {"a": "trend_season", "b": "trend_season"}
+    assert set(got["month"]) == {dt.date(2018, 1, 1), dt.date(2018, 2, 1), dt.date(2018, 3, 1)}
 
 
 def test_segments_separate_distinct_behaviours(spark):

@@ -64,7 +64,7 @@ CASES = {
     "sales_revenue_base": (jobs.sales_revenue_base, rates_sql.SALES_REVENUE_BASE_SQL),
     "daily_rate_calendar": (jobs.daily_rate_calendar, rates_sql.DAILY_RATE_CALENDAR_SQL),
     "assign_surrogate_ids": (jobs.assign_surrogate_ids, loading_sql.ASSIGN_SURROGATE_IDS_SQL),
-    "load_retail_warehouse": (jobs.load_retail_warehouse, loading_sql.LOAD_RETAIL_WAREHOUSE_SQL),
+    "load_retail_warehouse": (jobs.replace_retail_warehouse, loading_sql.LOAD_RETAIL_WAREHOUSE_SQL),
     "run_sql_over_warehouse": (jobs.run_sql_over_warehouse, questions_sql.SALES_BY_STORE_COUNTRY_SQL),
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),
     "landing_lateness": (jobs.landing_lateness, quality_sql.LANDING_LATENESS_SQL),
