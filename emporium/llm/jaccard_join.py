@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.packs import bucket_count, checkpointed, from_low_bytes, low_bytes, pack, text_slices, unpack
+from emporium.llm.packs import bucket_count, checkpointed, from_low_bytes, low_bytes, pack, stored, text_slices, unpack
 from emporium.llm.text_arrays import mix, word_hashes
 
 #: Counters for estimated shingle frequencies: a fixed size, however large the corpus.
@@ -214,7 +214,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 
     sent = docs.select("doc_id", "text").mapInArrow(
         send_prefixes, "bucket int, shingle binary, node binary, needed binary, doc_id long, n_shingles long, mark long")
-    gathered = checkpointed(sent.groupBy("bucket").applyInArrow(
+    gathered = stored(sent.groupBy("bucket").applyInArrow(
         gather, "family long, node long, needed long, shared long, doc_id long, n_shingles long"))
     marks = gathered.where("family is null").select("doc_id", "n_shingles", "node")
     roots = connected_components(link_families(spark, docs, gathered.where("family is not null"), frequency, words, percent))
@@ -234,7 +234,7 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
     enough = members.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("node")
     members = members.join(enough, "node", "left_semi").select("family", "node")
     sizes = members.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
-    members = checkpointed(members.join(sizes, "family").withColumn("parts", F.ceil(F.col("size") / FAMILY_SIZE).cast("int")).drop("size"))
+    members = stored(members.join(sizes, "family").withColumn("parts", F.ceil(F.col("size") / FAMILY_SIZE).cast("int")).drop("size"))
 
     wanted_bits = spark.sparkContext.broadcast(bit_map(members.select("node")))
 
