@@ -50,7 +50,7 @@ def fixed_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, in order; kinds may overlap."""
     spans = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(value := part.lstrip("0")) <= 3 and int(value or 0) <= 255 for part in match.group().split(".")):
             spans.append((match.start(), 1, match.end()))
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 12:
