@@ -1,10 +1,19 @@
 """DuckDB SQL stating what each business question returns, over the raw tables.
 
-Revenue uses the literal join on the currency code alone, the many-to-many
-form that the Spark plans avoid, so the tests check that rewrite too.
+Revenue is units times the sum of all rates that the order's currency ever
+had; lines in a currency without rates bring none.
 """
 
-from emporium.plans.sql_parts import CUSTOMER_AGES, age_band
+from emporium.plans.sql_parts import CUSTOMER_AGES, age_band, mdy
+
+# Order lines with their revenue, as the start of a statement.
+VALUED_LINES = """
+WITH currency_totals AS (
+    SELECT currency AS currency_code, sum(exchange) AS rate_total FROM fx_rates GROUP BY currency
+), valued AS (
+    SELECT order_lines.*, quantity * rate_total AS revenue FROM order_lines JOIN currency_totals USING (currency_code)
+)
+"""
 
 GENDER_SHARE_SQL = """
 SELECT gender, count(*) * 100.0 / (SELECT count(*) FROM shoppers) AS percentage
@@ -37,44 +46,27 @@ FROM order_lines o JOIN goods g ON o.product_key = g.product_key
 GROUP BY g.brand ORDER BY total_quantity DESC NULLS FIRST, g.brand
 """
 
-TOP_PRODUCTS_BY_REVENUE_SQL = """
-SELECT g.product_name, sum(o.quantity * e.exchange) AS total_revenue
-FROM order_lines o
-JOIN goods g ON o.product_key = g.product_key
-JOIN fx_rates e ON o.currency_code = e.currency
-GROUP BY g.product_name
-ORDER BY total_revenue DESC NULLS FIRST, g.product_name
-LIMIT 10
+SALES_BY_PRODUCT_SQL = f"""{VALUED_LINES}
+SELECT product_name, sum(revenue) AS total_sales FROM valued JOIN goods USING (product_key)
+GROUP BY product_name ORDER BY total_sales DESC NULLS FIRST, product_name
 """
 
-SALES_BY_PRODUCT_SQL = """
-SELECT g.product_name, sum(o.quantity * e.exchange) AS total_sales
-FROM order_lines o
-JOIN goods g ON o.product_key = g.product_key
-JOIN fx_rates e ON o.currency_code = e.currency
-GROUP BY g.product_name
-ORDER BY total_sales DESC NULLS FIRST, g.product_name
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT product_name, total_sales AS total_revenue FROM ({SALES_BY_PRODUCT_SQL})
+ORDER BY total_revenue DESC NULLS FIRST, product_name LIMIT 10
 """
 
-SALES_BY_STORE_COUNTRY_SQL = """
-SELECT st.country, sum(o.quantity * e.exchange) AS total_sales
-FROM order_lines o
-JOIN shops st ON o.store_key = st.store_key
-JOIN fx_rates e ON o.currency_code = e.currency
-GROUP BY st.country
-ORDER BY total_sales DESC NULLS FIRST, st.country
+SALES_BY_STORE_COUNTRY_SQL = f"""{VALUED_LINES}
+SELECT country, sum(revenue) AS total_sales FROM valued JOIN shops USING (store_key)
+GROUP BY country ORDER BY total_sales DESC NULLS FIRST, country
 """
 
-SALES_BY_YEAR_SQL = """
-SELECT year(CASE WHEN regexp_full_match(o.order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                 THEN try_strptime(o.order_date, '%m/%d/%Y') END)::INT AS order_year,
-       sum(o.quantity * e.exchange) AS total_sales
-FROM order_lines o JOIN fx_rates e ON o.currency_code = e.currency
-GROUP BY 1 ORDER BY 1 NULLS LAST
+SALES_BY_YEAR_SQL = f"""{VALUED_LINES}
+SELECT year({mdy("order_date")})::INT AS order_year, sum(revenue) AS total_sales FROM valued
+GROUP BY order_year ORDER BY order_year NULLS LAST
 """
 
-SALES_BY_CURRENCY_SQL = """
-SELECT o.currency_code, sum(o.quantity * e.exchange) AS total_sales
-FROM order_lines o JOIN fx_rates e ON o.currency_code = e.currency
-GROUP BY o.currency_code ORDER BY total_sales DESC NULLS FIRST, o.currency_code
+SALES_BY_CURRENCY_SQL = f"""{VALUED_LINES}
+SELECT currency_code, sum(revenue) AS total_sales FROM valued
+GROUP BY currency_code ORDER BY total_sales DESC NULLS FIRST, currency_code
 """
