@@ -36,6 +36,16 @@ def revenue_lines(t: RetailTables, *cols: str) -> DataFrame:
     return with_rate_totals(sales_lines(t, *wanted), t.fx_rates)
 
 
+def revenue_by_day(t: RetailTables) -> DataFrame:
+    """Revenue per order date and currency, with ``order_year``.
+
+    Units are summed by the date's text first, so that one date is parsed and
+    one rate looked up per day and currency instead of per line.
+    """
+    days = t.order_lines.groupBy("order_date", "currency_code").agg(F.sum("quantity").alias("quantity"))
+    return with_rate_totals(days, t.fx_rates).withColumn("order_year", F.year(parse_date("order_date")))
+
+
 def known(key: str) -> F.Column:
     """Aggregate that is 0 only for the group whose ``key`` is null.
 

@@ -22,7 +22,7 @@ from emporium.operators.joins import broadcast_if_small
 from emporium.operators.ranking import bottom_k
 from emporium.operators.row_ids import align_by_position
 from emporium.operators.shares import with_share
-from emporium.plans.common import customer_attributes, known, revenue_lines, with_products, with_stores
+from emporium.plans.common import customer_attributes, known, revenue_by_day, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
 from emporium.sources.warehouse import append_or_create
 
@@ -121,12 +121,8 @@ def customer_segments_positional(t: RetailTables, as_of: dt.date | str = DEFAULT
 
 
 def revenue_trend(t: RetailTables) -> DataFrame:
-    """Revenue per order year, oldest first; lines with unreadable dates are left out.
-
-    The null year is dropped after aggregating (see :func:`known`), so each
-    date is parsed once.
-    """
-    years = revenue_lines(t, "order_year").groupBy("order_year").agg(
+    """Revenue per order year, oldest first; lines with unreadable dates are left out."""
+    years = revenue_by_day(t).groupBy("order_year").agg(
         _sum0("revenue").alias("revenue"), known("order_year")
     )
     return years.where("_known > 0").drop("_known").orderBy("order_year")

@@ -92,11 +92,15 @@ def convert_currency(t: RetailTables) -> DataFrame:
 
 def exchange_rate_impact(t: RetailTables) -> DataFrame:
     """Per currency and order year: local revenue at dated rates against the currency's first rate."""
+    # US-dollar revenue is summed by the date's text first, so rates are looked up per day, not per line.
+    lines = with_prices(t.order_lines.select("currency_code", "order_date", "product_key", "quantity"), t)
+    days = lines.groupBy("currency_code", "order_date").agg(F.sum(_revenue_usd()).alias("revenue_usd"))
+    order_date = parse_date("order_date")
+    days = with_rate_as_of(days.withColumns({"order_date": order_date, "order_year": F.year(order_date)}), t.fx_rates)
     # A known local revenue implies a readable order date: the rate lookup needs one.
-    lines = _converted_lines(t).where(F.col("revenue_local").isNotNull())
+    days = days.withColumn("revenue_local", F.col("revenue_usd").cast("double") * F.col("rate")).where("revenue_local is not null")
     first = broadcast_if_small(first_rates(t.fx_rates), RATE_SUMMARY_MAX_ROWS, within=t.fx_rates)
-    lines = lines.join(first, "currency_code", "left")
-    out = lines.groupBy("currency_code", "order_year").agg(
+    out = days.join(first, "currency_code", "left").groupBy("currency_code", "order_year").agg(
         F.sum("revenue_local").alias("revenue_local"),
         F.sum(F.col("revenue_usd").cast("double") * F.col("first_rate")).alias("revenue_at_first_rate"),
     )

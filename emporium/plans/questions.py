@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import DEFAULT_AS_OF
 from emporium.operators.shares import with_share
-from emporium.plans.common import customer_attributes, revenue_lines, with_products, with_stores
+from emporium.plans.common import customer_attributes, revenue_by_day, revenue_lines, with_products, with_stores
 from emporium.sources.raw import RetailTables
 
 
@@ -101,7 +101,7 @@ def sales_by_store_country(t: RetailTables) -> DataFrame:
 def sales_by_year(t: RetailTables) -> DataFrame:
     """Revenue per order year, oldest first; unreadable dates form a null year, last."""
     return (
-        revenue_lines(t, "order_year")
+        revenue_by_day(t)
         .groupBy("order_year")
         .agg(F.sum("revenue").alias("total_sales"))
         .orderBy(F.col("order_year").asc_nulls_last())
