@@ -171,7 +171,7 @@ assign_surrogate_ids = _job(loading.assign_surrogate_ids)
 def resume_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Resumable landing-file load of the order lines into a typed sales table."""
     t = _tables(spark, folder)
-    name = loading.landing_table_name(folder)
+    name = loading.landing_table_name(spark, folder)
     return loading.resume_sales_load(
         spark, t.order_lines, warehouse_dir(spark, name, "table"), warehouse_dir(spark, name, "progress")
     )

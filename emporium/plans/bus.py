@@ -35,11 +35,17 @@ def _fields(line: F.Column, width: int) -> F.Column:
     return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
 
 
+def _header_names(line: F.Column) -> F.Column:
+    """The names in a header line of any width; they may be quoted like the fields of records."""
+    # With a comma put before the line, each field begins with one and no match is empty.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("(?:[^"]|"")*"|[^,]*)'), 1)
+    inner = lambda field: F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda field: F.when(field.rlike('^".*"$'), inner(field)).otherwise(field))
+
+
 def file_headers(bus_lines: DataFrame) -> DataFrame:
     """One row per file: ``file_name`` and its header's column names."""
-    return bus_lines.where(F.col("line_number") == 1).select(
-        "file_name", F.split(F.col("line"), ",").alias("columns")
-    )
+    return bus_lines.where(F.col("line_number") == 1).select("file_name", _header_names(F.col("line")).alias("columns"))
 
 
 def target_columns(bus_lines: DataFrame) -> list[str]:

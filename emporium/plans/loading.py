@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,13 +94,12 @@ def run_sql(spark: SparkSession, t: RetailTables, sql: str = STORE_COUNTRY_SALES
 
 
 def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: str, progress_path: str,
-                      files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+                      files_per_batch: int = 12, max_batches: int | None = None) -> DataFrame:
     """Load order lines into the typed sales table, landing file by landing file, resumably.
 
     The table is partitioned by ``file_name``, so every landing file is its own
     unit. Pending files are loaded in ``file_name`` order, ``files_per_batch``
-    at a time (all pending files in one job by default, so the source is read
-    once). Each batch is one job that overwrites exactly its own files'
+    at a time, so a stop costs at most one batch. Each batch is one job that overwrites exactly its own files'
     partitions: a batch cut short leaves nothing committed, or a partition
     that the rerun replaces. After the job commits, the batch's files are
     recorded in the progress log at ``progress_path``; a restart skips
@@ -114,8 +113,7 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
         done = {r[0] for r in spark.read.parquet(progress_path).select("file_name").distinct().collect()}
     files = [r[0] for r in order_lines.select("file_name").distinct().orderBy("file_name").collect()]
     pending = [f for f in files if f not in done]
-    size = files_per_batch or max(1, len(pending))
-    batches = [pending[i:i + size] for i in range(0, len(pending), size)]
+    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break
@@ -128,10 +126,8 @@ def resume_sales_load(spark: SparkSession, order_lines: DataFrame, table_path: s
     return spark.read.schema(schema).parquet(table_path)
 
 
-
-
-def landing_table_name(folder: str) -> str:
+def landing_table_name(spark: SparkSession, folder: str) -> str:
     """A table folder name tied to one source folder, so loads of different sources never mix."""
-    import hashlib
-
-    return "sales_landing_" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return "sales_landing_" + hashlib.sha1(file_system.makeQualified(path).toString().encode()).hexdigest()[:12]

@@ -153,14 +153,14 @@ def read_raw_csv(
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", False)
-    df = reader.csv(path)
-    if not null_tokens:
+    return without_null_tokens(reader.csv(path), null_tokens)
+
+
+def without_null_tokens(df: DataFrame, null_tokens: tuple[str, ...] = PANDAS_NULL_TOKENS) -> DataFrame:
+    """Null out texts that stand for a missing value."""
+    from pyspark.sql import functions as F
+
+    texts = [field.name for field in df.schema.fields if isinstance(field.dataType, T.StringType)]
+    if not null_tokens or not texts:
         return df
-    tokens = list(null_tokens)
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(~c.isin(tokens), c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns))

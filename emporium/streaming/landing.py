@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators.cleaning import clean_sales
 from emporium.plans.bus import consolidate_bus_files, rejected_bus_files, target_columns
-from emporium.sources.raw import RAW_SCHEMAS
+from emporium.sources.raw import RAW_SCHEMAS, without_null_tokens
+from emporium.sources.warehouse import WAREHOUSE_SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str = "order_li
     """Stream the raw rows of ``table`` from files arriving in ``landing_dir``.
 
     The raw schema is given up front, so nothing is inferred while streaming.
-    CSV landing files are read with a header and ``""`` as the escaped quote;
-    their columns are taken by position, and ``file_name`` (which a CSV file
+    CSV landing files are read with a header, ``""`` as the escaped quote and
+    the same missing-value tokens as :func:`read_raw_csv`; their columns are taken by position, and ``file_name`` (which a CSV file
     does not carry) is the name of the file each row came from.
     """
     schema = RAW_SCHEMAS[table]
@@ -45,7 +46,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str = "order_li
     stream = reader.load(landing_dir)
     if from_file_name:
         stream = stream.withColumn("file_name", F.col("_metadata.file_name"))
-    return stream
+    return without_null_tokens(stream) if fmt == "csv" and table != "bus_lines" else stream
 
 
 def start_sales_landing(order_lines: DataFrame, table_path: str, checkpoint_path: str,
@@ -73,7 +74,8 @@ def load_sales_landing(spark: SparkSession, landing_dir: str, table_path: str, c
     stream = landing_stream(spark, landing_dir, fmt=fmt, files_per_trigger=files_per_trigger)
     query = start_sales_landing(stream, table_path, checkpoint_path)
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    # With a fixed schema the table can be read before anything has landed.
+    return spark.read.schema(f"{WAREHOUSE_SCHEMAS['sales']}, file_name string").parquet(table_path)
 
 
 class BusBatchWriter:
@@ -89,10 +91,11 @@ class BusBatchWriter:
         self.rejects_path = rejects_path
 
     def _target(self, spark: SparkSession, lines: DataFrame) -> list[str] | None:
-        if _exists(spark, self.table_path) and any(
-            name.startswith("batch-") for name in _list(spark, self.table_path)
-        ):
-            return spark.read.option("recursiveFileLookup", "true").parquet(self.table_path).columns
+        for name in _list(spark, self.table_path) if _exists(spark, self.table_path) else ():
+            batch = os.path.join(self.table_path, name)
+            # A batch that was cut short may have left a folder without data.
+            if name.startswith("batch-") and any(file.startswith("part-") for file in _list(spark, batch)):
+                return spark.read.parquet(batch).columns
         headers = lines.where(F.col("line_number") == 1)
         if headers.isEmpty():
             return None

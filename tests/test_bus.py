@@ -66,6 +66,15 @@ def test_file_with_unknown_column_is_refused(spark):
     assert refused == [("d_bus_details_00.csv", ["wifi"])]
 
 
+def test_header_names_may_be_quoted(spark):
+    # Made-up files; one header quotes a comma and a quote sign.
+    files = {"a.csv": ['"route","fare, ""old""",seats', "Oslo to Moss,3,40"], "b.csv": ['seats,"route"', "12,Alta to Voss"]}
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    got = consolidate_bus_files(spark.createDataFrame(rows, RAW_SCHEMAS["bus_lines"]))
+    assert got.columns == ["route", 'fare, "old"', "seats"]
+    assert sorted(map(tuple, got.collect())) == [("Alta to Voss", None, "12"), ("Oslo to Moss", "3", "40")]
+
+
 def test_append_creates_then_appends(spark):
     lines = _lines(spark)
     spark.sql("DROP TABLE IF EXISTS bus_test")

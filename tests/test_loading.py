@@ -3,7 +3,7 @@
 import os
 
 from emporium.operators.cleaning import clean_sales
-from emporium.plans.loading import load_retail_warehouse, resume_sales_load, run_sql
+from emporium.plans.loading import landing_table_name, load_retail_warehouse, resume_sales_load, run_sql
 from emporium.sources.raw import RAW_SCHEMAS, read_raw_csv
 from tests.fixture import fixture_tables, rows
 
@@ -49,6 +49,10 @@ def test_resume_redoes_a_partly_written_file(spark, scratch_dir):
     assert final.count() == 30
 
 
+def test_one_folder_has_one_table_name_however_it_is_written(spark, scratch_dir):
+    assert landing_table_name(spark, scratch_dir) == landing_table_name(spark, f"file://{scratch_dir}")
+
+
 def test_sql_over_registered_views(spark):
     t = fixture_tables(spark)
     got = rows(run_sql(spark, t))

@@ -111,3 +111,19 @@ def test_csv_landing_files_take_their_file_name(spark, scratch_dir):
     got = landing.load_sales_landing(spark, land, table, ckpt, fmt="csv", files_per_trigger=2)
     want = clean_sales(spark.createDataFrame(LINES, RAW_SCHEMAS["order_lines"]), keep_file_name=True)
     assert sorted(rows(got.select(*want.columns)), key=str) == sorted(rows(want), key=str)
+
+
+def test_bus_stream_goes_on_after_a_first_batch_without_data(spark, scratch_dir):
+    table, rejects = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "rejects")
+    os.makedirs(os.path.join(table, "batch-000000000000", "_temporary"))
+    # A made-up timetable file.
+    lines = spark.createDataFrame([("a.csv", 1, "route,fare"), ("a.csv", 2, "Oslo to Moss,3")], RAW_SCHEMAS["bus_lines"])
+    landing.BusBatchWriter(table, rejects)(lines, 0)
+    assert rows(landing.read_bus_table(spark, table)) == [("Oslo to Moss", "3")]
+
+
+def test_sales_landing_is_empty_before_files_arrive(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    loaded = landing.load_sales_landing(spark, folder, os.path.join(scratch_dir, "sales"), os.path.join(scratch_dir, "progress"))
+    assert loaded.count() == 0 and "order_year" in loaded.columns
