@@ -49,9 +49,7 @@ def customer_purchase_metrics(t: RetailTables) -> DataFrame:
     ``aov`` counts units, not money, as the dashboard defines it. Spark plans
     the distinct count by shuffling on (customer, order), so one very large
     customer is spread over many tasks. Unknown customers are dropped with a
-    semi join, which Catalyst moves below the aggregation: a broadcast filter
-    on the scan while the customer keys are few, otherwise a shuffle join whose
-    skewed partitions adaptive execution splits.
+    semi join of the aggregated rows, one for each customer.
     """
     lines = t.order_lines.select("customer_key", "order_number", "quantity")
     metrics = lines.groupBy("customer_key").agg(
