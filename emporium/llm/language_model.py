@@ -3,9 +3,10 @@
 Word and pair counts are gathered over all training documents. The filter
 stores no counts: an entry of level q is inserted as (entry, 1) to (entry, q),
 where q is the logarithm of its count, and a reader probes level after level
-until one is absent. The filter has a fixed size, so it can go to every worker;
-when a corpus has more entries than fit, each part of the filter keeps its most
-frequent ones and smoothing covers the rest.
+until one is absent. The filter holds every word and pair and grows with their
+number, so it is equally exact for any corpus. While it is small it goes to
+every worker; a larger one stays in parts, and each text's words and pairs are
+sent to the parts that know them.
 
 The exact word score needs the true count of every word. Frequent words, a
 bounded number, are looked up in a table that goes to every worker; the rest
@@ -14,6 +15,7 @@ are joined by key, which stays balanced because none of them is frequent.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.packs import bucket_count, checkpointed, pack, text_slices, totals, unpack
+from emporium.llm.packs import bucket_count, bucket_of, checkpointed, pack, stored, text_slices, totals, unpack
 from emporium.llm.text_arrays import mix, word_hashes
 
 #: Stands for the end of a text.
@@ -29,8 +31,8 @@ END = np.uint64(0x656E64)
 #: Each quantised level covers counts up to this many times the last level's.
 LEVEL_RATIO = 1.5
 PROBES = 4
-#: Entries whose count is smaller are left to smoothing.
-LEAST_COUNT = 2
+#: Bits of the filter for each level of each entry; about one absent entry in eighty is taken for present.
+BITS = 10
 #: The share of the pair estimate in a probability; the word estimate has the rest.
 PAIR_WEIGHT = 0.25
 
@@ -60,51 +62,65 @@ def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / LEAST_COUNT) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
 
 
-def probe_places(keys: np.ndarray, level: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
+def probe_places(keys: np.ndarray, level: int, bits: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
     """Bit positions, within the filter part that ``keys`` belong to, of an entry at a level."""
-    x = mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level).astype(np.uint64))
+    x = mix(keys + np.asarray([level], np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     step = mix(x) | np.uint64(1)
     for i in range(PROBES):
-        yield (x + np.uint64(i) * step) % np.uint64(bits)
+        yield (x + np.uint64(i) * step) % bits
 
 
 class LogFrequencyFilter:
-    """A fixed number of bits, in equal parts; a key's part is its bucket."""
+    """Bits in one part for each bucket of keys; a part is as large as its entries need."""
 
-    def __init__(self, parts: np.ndarray):
-        self.parts, (self.buckets, self.bits) = parts.ravel(), (len(parts), parts.shape[1] * 8)
+    def __init__(self, parts: list[bytes]):
+        sizes = np.array([len(part) for part in parts], np.uint64)
+        self.data, self.bits, self.starts = np.frombuffer(b"".join(parts), np.uint8), sizes * np.uint64(8), np.cumsum(sizes) - sizes
 
     @staticmethod
-    def part(keys: np.ndarray, level: np.ndarray, size: int) -> np.ndarray:
-        """The bytes of one part; the rarest levels are left out while over half its bits would be set."""
-        entries = np.bincount(level, level)[::-1].cumsum()[::-1] if len(level) else np.zeros(1)
-        least = int(np.argmax(np.append(entries, 0) * PROBES <= size * 8 * np.log(2)))
-        keys, level = keys[level >= least], level[level >= least]
+    def part(keys: np.ndarray, level: np.ndarray) -> bytes:
+        size = int(level.sum(dtype=np.int64)) * BITS // 8 + 1
         bits = np.zeros(size * 8, bool)
         for q in range(1, int(level.max(initial=0)) + 1):
-            for place in probe_places(keys[level >= q], q, size * 8):
+            keys, level = keys[level >= q], level[level >= q]
+            for place in probe_places(keys, q, np.uint64(size * 8)):
                 bits[place] = True
-        return np.packbits(bits, bitorder="little")
+        return np.packbits(bits, bitorder="little").tobytes()
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's quantised level; 0 if the filter lacks it."""
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        start = ((keys >> np.uint64(32)) % np.uint64(self.buckets)) * np.uint64(self.bits // 8)
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's level; 0 if the filter lacks it."""
+        level, left, q = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        bucket = bucket_of(keys, len(self.bits))
         while len(left):
-            found = np.ones(len(left), bool)
-            for place in probe_places(keys[left], int(level[left[0]]) + 1, self.bits):
-                byte = self.parts[start[left] + (place >> np.uint64(3))]
-                found &= (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            q += 1
+            found, start = np.ones(len(left), bool), self.starts[bucket[left]]
+            for place in probe_places(keys[left], q, self.bits[bucket[left]]):
+                found &= (self.data[start + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left = left[found]
-            level[left] += 1
-        return np.where(level > 0, LEAST_COUNT * LEVEL_RATIO ** (level - 0.5), 0.0)
+            level[left] = q
+        return level
+
+
+class KnownLevels:
+    """Levels that were looked up beforehand, for sorted keys."""
+
+    def __init__(self, keys: np.ndarray, level: np.ndarray):
+        self.keys, self.level = keys, level
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        return self.level[np.searchsorted(self.keys, keys)]
+
+
+def estimates(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that each level covers; none for level 0."""
+    return np.where(level > 0, LEVEL_RATIO ** (level - 0.5), 0.0)
 
 
 def count_entries(docs: DataFrame) -> DataFrame:
-    """Per bucket, the packed counts of all words, and the packed levels of all pairs seen LEAST_COUNT times."""
+    """Per bucket, the packed counts of all words, and the part of the filter with all words and pairs."""
     buckets = bucket_count(docs.sparkSession)
 
     def in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,33 +137,68 @@ def count_entries(docs: DataFrame) -> DataFrame:
         words, pairs = table.filter(pa.compute.invert(table["is_pair"])), table.filter(table["is_pair"])
         keys, counts = totals(unpack(words["keys"], np.uint64), unpack(words["counts"], np.uint32).astype(np.int64))
         pair_keys, pair_counts = totals(from_upper_bytes(unpack(pairs["keys"], np.uint8)), unpack(pairs["counts"], np.uint32).astype(np.int64))
-        often = pair_counts >= LEAST_COUNT
+        part = LogFrequencyFilter.part(np.concatenate([keys, pair_keys]), levels(np.concatenate([counts, pair_counts])))
         return pa.table({
             "bucket": table["bucket"][:1], "words": [len(keys)], "tokens": [int(counts.sum())], "word_keys": [keys.tobytes()],
-            "word_counts": [counts.tobytes()], "pair_keys": [pair_keys[often].tobytes()],
-            "pair_levels": [levels(pair_counts[often]).astype(np.uint8).tobytes()]})
+            "word_counts": [counts.tobytes()], "part": [part]})
 
     packs = docs.select("text").mapInArrow(in_batch, "bucket int, is_pair boolean, keys binary, counts binary")
-    return packs.groupBy("bucket").applyInArrow(in_bucket, "bucket int, words long, tokens long, word_keys binary, word_counts binary, "
-                                                           "pair_keys binary, pair_levels binary")
+    return packs.groupBy("bucket").applyInArrow(in_bucket, "bucket int, words long, tokens long, word_keys binary, word_counts binary, part binary")
 
 
-def build_filter(entries: DataFrame, megabytes: int) -> LogFrequencyFilter:
-    buckets = bucket_count(entries.sparkSession)
-    size = (megabytes << 20) // buckets
+def whole_filter(entries: DataFrame) -> LogFrequencyFilter:
+    parts = {row["bucket"]: bytes(row["part"]) for row in entries.select("bucket", "part").toLocalIterator()}
+    return LogFrequencyFilter([parts.get(bucket, b"\0") for bucket in range(bucket_count(entries.sparkSession))])
 
-    def in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            keys, counts = np.frombuffer(row["word_keys"], np.uint64), np.frombuffer(row["word_counts"], np.int64)
-            often = counts >= LEAST_COUNT
-            part = LogFrequencyFilter.part(np.concatenate([keys[often], np.frombuffer(row["pair_keys"], np.uint64)]),
-                                           np.concatenate([levels(counts[often]), np.frombuffer(row["pair_levels"], np.uint8)]), size)
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([row["bucket"]], pa.int32()), "part": [part.tobytes()]})
 
-    parts = np.zeros((buckets, size), np.uint8)
-    for row in entries.mapInArrow(in_batch, "bucket int, part binary").collect():
-        parts[row["bucket"]] = np.frombuffer(row["part"], np.uint8)
-    return LogFrequencyFilter(parts)
+def asked_keys(texts: pa.RecordBatch) -> np.ndarray:
+    """All words and pairs whose levels the texts' scores need, in order."""
+    stream, _ = token_stream(texts["text"])
+    return np.unique(np.concatenate([stream, pair_keys(stream)]))
+
+
+def texts_with_levels(docs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Slices of texts, and for each slice and bucket the levels of the slice's keys in that bucket.
+
+    The keys meet the filter's part in their bucket, so no task holds more than its parts.
+    """
+    buckets = bucket_count(docs.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema) as writer:
+                writer.write_batch(part)
+            yield pa.RecordBatch.from_pydict({"slice": [uuid.uuid4().hex], "texts": [sink.getvalue().to_pybytes()]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, texts in ((name, texts) for batch in batches for name, texts in zip(batch["slice"], batch["texts"])):
+            keys = asked_keys(read_slice(texts))
+            packed = pack(keys, buckets, keys=keys)
+            yield packed.add_column(0, "slice", pa.array([name.as_py()] * len(packed)))
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        model = LogFrequencyFilter([entries["part"][0].as_py() if len(entries) else b"\0"])
+        found = [model.levels(np.frombuffer(keys.as_py(), np.uint64)).tobytes() for keys in asked["keys"]]
+        return pa.table({"slice": asked["slice"], "bucket": asked["bucket"], "levels": pa.array(found, pa.binary())})
+
+    # The slices are named at random, so they are written once and read by both sides.
+    slices = stored(docs.mapInArrow(cut, "slice string, texts binary"))
+    asked = slices.mapInArrow(ask, "slice string, bucket int, keys binary")
+    answers = asked.groupBy("bucket").cogroup(entries.select("bucket", "part").groupBy("bucket")).applyInArrow(answer, "slice string, bucket int, levels binary")
+    return slices, answers
+
+
+def read_slice(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+
+
+def known_levels(texts: pa.RecordBatch, answers: pa.Table, buckets: int) -> KnownLevels:
+    """Put the answers of all buckets back into the order of the keys."""
+    keys = asked_keys(texts)
+    level = np.zeros(len(keys), np.uint8)
+    level[np.argsort(bucket_of(keys, buckets), kind="stable")] = unpack(answers.sort_by("bucket")["levels"], np.uint8)
+    return KnownLevels(keys, level)
 
 
 def frequent_words(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -186,7 +237,7 @@ def word_rows(entries: DataFrame, below: int) -> DataFrame:
     return entries.mapInArrow(run, "word long, n long")
 
 
-def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int = 32, frequent: int = 400_000) -> DataFrame:
+def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int = 128, frequent: int = 400_000) -> DataFrame:
     """Score the ``text`` of each document under word counts and a smoothed word-pair model.
 
     The counts come from the documents for which ``in_training`` is true.
@@ -194,33 +245,38 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
     (words and the end of the text), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under exact, additively
     smoothed word counts) and ``score`` (log10 probability under the pair
-    model). A null text counts as empty: its only token is the end. Repeated
+    model). A filter of up to ``filter_megabytes`` goes to every worker; the
+    scores do not depend on it. A null text counts as empty: its only token is the end. Repeated
     rows each get their row. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(~in_training, F.lit(False)).alias("held_out"))
     entries = checkpointed(count_entries(docs.where(~F.col("held_out"))))
-    total = entries.agg(F.sum("tokens"), F.sum("words")).first()
-    n, types = total[0] or 0, total[1] or 0
+    n, types, size = (value or 0 for value in entries.agg(F.sum("tokens"), F.sum("words"), F.sum(F.length("part"))).first())
     below = n + 0.5 * (types + 1)
     keys, counts, least = frequent_words(entries, frequent)
-    known = spark.sparkContext.broadcast((keys, counts, build_filter(entries, filter_megabytes)))
+    is_small, buckets = size <= filter_megabytes << 20, bucket_count(spark)
+    known = spark.sparkContext.broadcast((keys, counts, whole_filter(entries) if is_small else None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, model = known.value
         for batch in batches:
             for part in text_slices(batch):
-                yield from score_slice(part, keys, counts, model)
+                yield score_slice(part, keys, counts, model)
+
+    def run_with_levels(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part = read_slice(texts["texts"][0])
+        return pa.Table.from_batches([score_slice(part, *known.value[:2], known_levels(part, answers, buckets))])
 
-    def score_slice(part: pa.RecordBatch, keys, counts, model) -> Iterator[pa.RecordBatch]:
+    def score_slice(part: pa.RecordBatch, keys, counts, model) -> pa.RecordBatch:
         stream, first = token_stream(part["text"])
         words, token = np.unique(stream, return_inverse=True)
         at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
         is_frequent = keys[at] == words if len(keys) else np.zeros(len(words), bool)
         exact = np.where(is_frequent, counts[at] if len(keys) else 0, 0)
-        guess = np.where(words == END, exact, model.counts(words))
-        single = (np.maximum(guess, 0.5) + 0.5) / below
-        pair = model.counts(pair_keys(stream)) / np.maximum(np.maximum(guess, 1.0)[np.concatenate([token[:1], token[:-1]])], 1.0)
+        guess = np.where(words == END, exact, estimates(model.levels(words)))
+        single = (guess + 0.5) / below
+        pair = estimates(model.levels(pair_keys(stream))) / np.maximum(np.maximum(guess, 1.0)[np.concatenate([token[:1], token[:-1]])], 1.0)
         pair[first[:-1]] = 0
         score = np.log10(PAIR_WEIGHT * np.minimum(pair, 1.0) + (1 - PAIR_WEIGHT) * np.minimum(single[token], 1.0))
         base = np.where(is_frequent, np.log10((exact + 0.5) / below), 0.0)[token]
@@ -231,7 +287,7 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
         rows = len(part)
         empty = lambda dtype: np.zeros(len(rare), dtype)
         ids = part["doc_id"].take(pa.array(np.concatenate([np.arange(rows), owner])))
-        yield pa.RecordBatch.from_pydict({
+        return pa.RecordBatch.from_pydict({
             "doc_id": ids, "mark": np.concatenate([mark, mark[owner]]),
             "held_out": pa.array(np.concatenate([np.asarray(part["held_out"].to_pylist(), bool), empty(bool)])),
             "is_text": np.concatenate([np.ones(rows, bool), empty(bool)]),
@@ -242,8 +298,12 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
             # A text's own row has no word to look up; its mark spreads such rows over the partitions.
             "word": np.concatenate([mark, stream[rare].view(np.int64)])})
 
-    parts = docs.mapInArrow(run, "doc_id long, mark long, held_out boolean, is_text boolean, n_tokens long, frequent long, "
-                                 "base double, score double, word long")
+    columns = "doc_id long, mark long, held_out boolean, is_text boolean, n_tokens long, frequent long, base double, score double, word long"
+    if is_small:
+        parts = docs.mapInArrow(run, columns)
+    else:
+        slices, answers = texts_with_levels(docs, entries)
+        parts = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(run_with_levels, columns)
     is_text = F.col("is_text")
     rare_base = F.when(~is_text, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).otherwise(0.0)
     # Copies of a text under one id are summed together, so the sums are shared out again.

@@ -6,7 +6,9 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.llm import bpe, decontamination, jaccard_join, jobs, language_model, personal_data, suffix_dedup, toxicity
 
@@ -70,6 +72,22 @@ def test_word_scores_are_exact_and_copies_score_alike(docs):
     assert all(r["score"] <= 0 for r in got)
 
 
+def test_pairs_seen_once_count_and_large_filters_stay_in_parts(spark, docs):
+    rows = spark.createDataFrame([(1, "one two three four five six"), (2, "two three four"), (3, "four three two")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(rows, rows.doc_id == 1).collect()}
+    assert score[2] > score[3] + 0.3
+    sent, dealt = (sorted(map(str, language_model.score_texts(docs, docs.doc_id != 2, filter_megabytes=size).select("doc_id", "n_known", F.round("score", 6)).collect())) for size in (1, 0))
+    assert sent == dealt and len(sent) == len(TEXTS)
+
+
+def test_filter_grows_with_its_entries():
+    keys = language_model.mix(np.arange(1_000_000, dtype=np.uint64))
+    kept, absent = keys[:500_000], keys[500_000:]
+    model = language_model.LogFrequencyFilter([language_model.LogFrequencyFilter.part(kept, np.ones(len(kept), np.int64))])
+    assert model.levels(kept).all()
+    assert (model.levels(absent) > 0).mean() < 0.02
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert suffix_dedup.remove_repeats(none).count() == 0
