@@ -4,12 +4,14 @@ A spaced seed is a fixed mask over neighbouring words: some places count, the
 others may hold anything. Hashes of the masked words of every place in the
 benchmark are joined with those of every place in the documents. A hit aligns
 an item with a place in a document; all words under the mask are then compared, the
-ignored ones too, and the item's words that agree at one alignment are counted.
+ignored ones too. Hits close to one another in the document form a passage, and
+the item's words that agree anywhere in it are counted, so words put in or left
+out do not hide a copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: 1 counts, 0 is ignored.
@@ -17,6 +19,8 @@ MASKS = ("1101011", "1110101", "1011101")
 SPAN = max(map(len, MASKS))
 #: Seeds of the benchmark that may be sent to every worker, about 60 MB of rows; more are joined by shuffling.
 MOST_SENT = 1_000_000
+#: Hits whose places in a document are at most so many words apart belong to one passage.
+NEAR = 32
 #: Words of a document that are handled as one array.
 CHUNK = 4096
 
@@ -49,14 +53,15 @@ def with_seeds(texts: DataFrame, key: str) -> DataFrame:
     return rows.where("seed is not null")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Documents that hold at least ``min_share`` of a benchmark item's words, in order and in place.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, long_run: int = 30) -> DataFrame:
+    """Documents with a passage that holds ``min_share`` of a benchmark item's words, or ``long_run`` of them.
 
     Returns ``doc_id``, ``item_id``, ``place`` (the word of the document where
-    the item begins, from 0), ``n_matched`` (words that agree) and ``n_words`` (the item's).
-    One row is left for each document and item: the best place, the first of
-    equals. Items of fewer words than a mask spans are found by no seed.
-    Null or empty texts match nothing, and repeated rows of either table count once.
+    the item begins, from 0, by the alignment with most words; negative if the
+    document starts within the item), ``n_matched`` (the item's words found in
+    the passage) and ``n_words`` (the item's). One row is left for each document
+    and item: the best passage, the first of equals. Null or empty texts match
+    nothing, and repeated rows of either table count once.
     """
     sizes = benchmark.select("item_id", F.size(words_of(F.col("text"))).alias("n_words"))
     item_seeds = with_seeds(benchmark, "item_id").join(sizes, "item_id").select(
@@ -65,13 +70,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         item_seeds = F.broadcast(item_seeds)
     hits = with_seeds(docs, "doc_id").join(item_seeds, "seed")
     agreeing = F.array(*(F.when(F.col("near")[f"w{i}"] == F.col("item_near")[f"w{i}"], F.col("item_place") + i) for i in range(SPAN)))
-    aligned = hits.select("doc_id", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("place"), F.array_compact(agreeing).alias("matched"))
-    found = (aligned.select("doc_id", "item_id", "n_words", "place", F.explode("matched").alias("word")).distinct()
-             .groupBy("doc_id", "item_id", "n_words", "place").agg(F.count("*").alias("n_matched"))
-             .where(F.col("n_matched") >= F.lit(min_share) * F.col("n_words")))
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_matched", (-F.col("place")).alias("back"), "n_words")).alias("best"))
+    aligned = hits.select("doc_id", "item_id", "n_words", F.col("place").alias("at"), (F.col("place") - F.col("item_place")).alias("place"),
+                          F.array_compact(agreeing).alias("matched"))
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > NEAR, F.lit(True)).cast("int")
+    passages = aligned.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order))
+    item = ["doc_id", "item_id", "n_words"]
+    by_place = (passages.select(*item, "passage", "place", F.explode("matched").alias("word"))
+                .groupBy(*item, "passage", "place").agg(F.collect_set("word").alias("words")))
+    found = (by_place.groupBy(*item, "passage")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("n_matched"),
+                  F.max(F.struct(F.size("words").alias("n"), (-F.col("place")).alias("back"))).alias("at"))
+             .where((F.col("n_matched") >= F.lit(min_share) * F.col("n_words")) | (F.col("n_matched") >= long_run)))
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_matched", "at.n", "at.back", "n_words")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.back")).cast("long").alias("place"),
-                       F.col("best.n_matched").alias("n_matched"), F.col("best.n_words").cast("long").alias("n_words"))
+                       F.col("best.n_matched").cast("long").alias("n_matched"), F.col("best.n_words").cast("long").alias("n_words"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

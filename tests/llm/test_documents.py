@@ -107,6 +107,14 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert sorted(str(r.doc_id) for r in decontamination.drop_leaks(docs, items).collect()) == ["3", "4", "None"]
 
 
+def test_quotes_and_copies_with_words_put_in_are_leaks(spark):
+    long, short = [f"long{i}" for i in range(500)], [f"term{i}" for i in range(40)]
+    spread = " ".join([*short[:13], "x", *short[13:26], "y", *short[26:]])
+    docs = spark.createDataFrame([(1, "so: " + " ".join(long[100:300])), (2, spread), (3, " ".join(long[:12])), (4, " ".join([*short[:12], *["x"] * 60, *short[20:27]]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(long)), (8, " ".join(short))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_matched) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 200), (2, 8, 40)}
+
+
 def test_encoding_matches_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     definition = jobs.tokenizer_definition()
