@@ -6,11 +6,13 @@ benchmark are joined with those of every place in the documents. A hit aligns
 an item with a place in a document; all words under the mask are then compared, the
 ignored ones too. Hits close to one another in the document form a passage, and
 the item's words that agree anywhere in it are counted, so words put in or left
-out do not hide a copy.
+out do not hide a copy. Items shorter than a mask are found by all their words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +27,34 @@ NEAR = 32
 CHUNK = 4096
 
 
+#: Letters of scripts that put no spaces between words, with their marks.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}&&\p{L}]\p{M}*)"
+
+
 def words_of(text: Column) -> Column:
-    """Lower-case words; everything but letters, digits and marks separates them."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\p{M}]+"), "")
+    """Lower-case words; everything but letters, digits and marks separates them. In scripts without spaces each letter is a word."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}\p{M}]+"), "")
+
 
+def whole_seed(places: list[Column], length: int) -> Column:
+    """A hash of ``length`` neighbouring words; null where the words end too soon."""
+    return F.when(places[length - 1].isNotNull(), F.xxhash64(F.lit(-length), *places[:length]))
 
-def seeds(places: list[Column]) -> Column:
-    """One hash per mask, from the words at SPAN neighbouring places; null where the words end too soon."""
+
+def seeds(places: list[Column], lengths: Sequence[int]) -> Column:
+    """One hash per mask, from the words at SPAN neighbouring places, and one per length; null where the words end too soon."""
     hashes = []
     for number, mask in enumerate(MASKS):
         counted = [place for place, use in zip(places, mask) if use == "1"]
         hashes.append(F.when(places[len(mask) - 1].isNotNull(), F.xxhash64(F.lit(number), *counted)))
-    return F.array(*hashes)
+    return F.array(*hashes, *(whole_seed(places, length) for length in lengths))
 
 
-def with_seeds(texts: DataFrame, key: str) -> DataFrame:
+def with_seeds(texts: DataFrame, key: str, lengths: Sequence[int] = ()) -> DataFrame:
     """A row per place and mask of each text: its ``key``, ``place`` (the word's number, from 0), the words ``near`` and the ``seed``.
 
+    For each of ``lengths``, a further seed stands for so many words without a mask.
     Long texts are cut into arrays of CHUNK words, each with the words that its last masks reach.
     """
     whole = texts.select(key, words_of(F.col("text")).alias("whole"))
@@ -49,10 +62,19 @@ def with_seeds(texts: DataFrame, key: str) -> DataFrame:
     parts = whole.select(key, "whole", F.explode(starts).alias("start")).select(key, "start", F.slice("whole", F.col("start") + 1, F.lit(CHUNK + SPAN - 1)).alias("words"))
     shifted = [F.slice("words", i + 1, F.lit(CHUNK)).alias(f"w{i}") for i in range(SPAN)]
     places = parts.select(key, "start", F.posexplode(F.arrays_zip(*shifted)).alias("at", "near"))
-    rows = places.select(key, (F.col("at") + F.col("start")).alias("place"), "near", F.explode(seeds([F.col("near")[f"w{i}"] for i in range(SPAN)])).alias("seed"))
+    rows = places.select(key, (F.col("at") + F.col("start")).alias("place"), "near", F.explode(seeds([F.col("near")[f"w{i}"] for i in range(SPAN)], lengths)).alias("seed"))
     return rows.where("seed is not null")
 
 
+def short_item_seeds(benchmark: DataFrame) -> DataFrame:
+    """One row, as from with_seeds, for each item of fewer words than a mask spans."""
+    words = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words").between(1, SPAN - 1))
+    near = F.struct(*(F.get("words", F.lit(i)).alias(f"w{i}") for i in range(SPAN)))
+    places = [F.get("words", F.lit(i)) for i in range(SPAN)]
+    seed = F.coalesce(*(whole_seed(places, length) for length in range(SPAN - 1, 0, -1)))
+    return words.select("item_id", F.lit(0).alias("place"), near.alias("near"), seed.alias("seed"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, long_run: int = 30) -> DataFrame:
     """Documents with a passage that holds ``min_share`` of a benchmark item's words, or ``long_run`` of them.
 
@@ -60,15 +82,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, lo
     the item begins, from 0, by the alignment with most words; negative if the
     document starts within the item), ``n_matched`` (the item's words found in
     the passage) and ``n_words`` (the item's). One row is left for each document
-    and item: the best passage, the first of equals. Null or empty texts match
-    nothing, and repeated rows of either table count once.
+    and item: the best passage, the first of equals. An item of fewer words than
+    a mask spans is found only where all its words stand in order, so an item of
+    one word is found in every document with that word. Null or empty texts
+    match nothing, and repeated rows of either table count once.
     """
     sizes = benchmark.select("item_id", F.size(words_of(F.col("text"))).alias("n_words"))
-    item_seeds = with_seeds(benchmark, "item_id").join(sizes, "item_id").select(
+    lengths = sorted(row["n_words"] for row in sizes.where(F.col("n_words").between(1, SPAN - 1)).select("n_words").distinct().collect())
+    item_seeds = with_seeds(benchmark, "item_id").unionByName(short_item_seeds(benchmark)).join(sizes, "item_id").select(
         "seed", "item_id", "n_words", F.col("place").alias("item_place"), F.col("near").alias("item_near")).distinct()
     if item_seeds.limit(MOST_SENT + 1).count() <= MOST_SENT:
         item_seeds = F.broadcast(item_seeds)
-    hits = with_seeds(docs, "doc_id").join(item_seeds, "seed")
+    hits = with_seeds(docs, "doc_id", lengths).join(item_seeds, "seed")
     agreeing = F.array(*(F.when(F.col("near")[f"w{i}"] == F.col("item_near")[f"w{i}"], F.col("item_place") + i) for i in range(SPAN)))
     aligned = hits.select("doc_id", "item_id", "n_words", F.col("place").alias("at"), (F.col("place") - F.col("item_place")).alias("place"),
                           F.array_compact(agreeing).alias("matched"))

@@ -115,6 +115,13 @@ def test_quotes_and_copies_with_words_put_in_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.n_matched) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 200), (2, 8, 40)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    clause = "春天的早晨我们沿着河边慢慢走回家"
+    docs = spark.createDataFrame([(1, "He asked: who wrote Hamlet?"), (2, "who never wrote hamlet"), (3, f"昨天他说{clause}然后笑了。"), (4, "ตอนเช้าฉันเดินไปตลาดกับแม่")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote Hamlet"), (8, clause), (9, "ฉันเดินไปตลาด")], "item_id long, text string")
+    assert {tuple(r)[:3] for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 2), (3, 8, 4), (4, 9, 6)}
+
+
 def test_encoding_matches_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     definition = jobs.tokenizer_definition()
