@@ -67,8 +67,8 @@ TOKEN = re.compile(r"[^\W\d_]{1,64}|[0-9]{1,32}|[^\w\s]|\s+|[\w]")
 CUE = re.compile(r"[0-9@]")
 #: Characters decoded on either side of a digit or @.
 REACH = 40
-#: Longest stretch that is decoded at once.
-STRETCH = 400
+#: Most tokens that are decoded at once, and how many of them the next stretch shares: more than twice the longest number written digit by digit.
+STRETCH, SHARED = 256, 96
 HINTS = {"phone", "tel", "telephone", "mobile", "fax", "call", "ring", "reach", "contact", "card", "visa", "number",
          "mail", "email", "write", "server", "host", "ip", "from", "page", "order", "version", "isbn"}
 
@@ -190,12 +190,16 @@ class PersonalDataModel:
         """All spans that the model names in each text."""
         where, stretches = [], []
         for i, text in enumerate(texts):
-            for a, b in stretches_of(text):
+            for a, b in regions_of(text):
                 tokens = list(TOKEN.finditer(text, a, b))
-                where.append((i, tokens))
-                stretches.append([self.shapes.get(shape(t.group()), 1) for t in tokens])
+                shapes = [self.shapes.get(shape(t.group()), 1) for t in tokens]
+                parts = [shapes[at : at + STRETCH] for at in range(0, max(len(shapes) - SHARED, 1), STRETCH - SHARED)]
+                where.append((i, tokens, len(parts)))
+                stretches += parts
         found: list[list[Span]] = [[] for _ in texts]
-        for (i, tokens), states in zip(where, self.decode(stretches)):
+        decoded = iter(self.decode(stretches))
+        for i, tokens, count in where:
+            states = joined([next(decoded) for _ in range(count)])
             starts = np.flatnonzero(states % 2 == 1)
             for a in starts:
                 b = a + 1
@@ -213,21 +217,35 @@ def plausible(kind: int, text: str) -> bool:
     return ("@" in text, digits >= 4, 12 <= digits <= 19, 9 <= digits <= 15)[kind]
 
 
-def stretches_of(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of a text within REACH of a digit or @, cut at STRETCH characters."""
+def regions_of(text: str) -> Iterator[tuple[int, int]]:
+    """Parts of a text within REACH of a digit or @."""
     start = end = None
     for cue in CUE.finditer(text):
         at = cue.start()
-        if end is not None and at - REACH <= end and at + REACH - start <= STRETCH:
-            end = at + REACH
-            continue
-        if end is not None:
-            yield start, min(end, len(text))
-        start, end = max(at - REACH, end or 0, 0), at + REACH
+        if end is None or at - REACH > end:
+            if end is not None:
+                yield start, end
+            start = max(at - REACH, 0)
+        end = at + REACH
     if end is not None:
         yield start, min(end, len(text))
 
 
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The states of a whole region from those of its stretches.
+
+    One stretch hands over to the next at a token for which both have the same
+    state, the nearest to the middle of what they share, so no span is cut.
+    """
+    kept, begin = [], 0
+    for part, following in zip(parts, parts[1:]):
+        same = np.flatnonzero(part[-SHARED:] == following[:SHARED])
+        change = int(same[np.abs(same - SHARED // 2).argmin()]) if len(same) else SHARED // 2
+        kept.append(part[begin : len(part) - SHARED + change])
+        begin = change
+    return np.concatenate([*kept, parts[-1][begin:]])
+
+
 def all_spans(texts: Iterable[str | None], model: PersonalDataModel) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the fixed patterns, and these with the model's spans that touch none of them."""
     texts = [text or "" for text in texts]

@@ -144,6 +144,15 @@ def test_personal_data_spans():
     assert list(personal_data.all_spans([None, "1" * 50_000], model))[0] == ([], [])
 
 
+def test_numbers_in_long_contact_lists_are_all_found():
+    model = personal_data.PersonalDataModel()
+    # Made-up contacts; the shifts move every number over each place of the list.
+    for shift in range(0, 40, 3):
+        text = "x" * shift + " " + "\n".join(f"call 555-{i:03d}-{2299 + i} now" for i in range(100, 200))
+        spans = model.find([text])[0]
+        assert [text[a:b] for a, _, b in spans] == [f"555-{i:03d}-{2299 + i}" for i in range(100, 200)]
+
+
 def test_masking_keeps_columns_and_nulls(docs, spark):
     rows = spark.createDataFrame([(1, "mail a@b.example now", 20), (2, None, None)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in personal_data.mask_personal_data(rows).collect()] == [(1, "mail [EMAIL] now", 16), (2, None, None)]
