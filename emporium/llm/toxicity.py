@@ -45,6 +45,8 @@ def features_of(words: set[str]) -> set[str]:
 class ToxicityModel:
     weights: dict[str, float]
     bias: float
+    #: Labelled documents that it learnt from.
+    examples: int
 
     def __post_init__(self):
         self.stems = {f[: BEGINNINGS[0]] for f in self.weights if f.endswith("-")}
@@ -129,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 15_000, most
     rows = sample.mapInPandas(find_features, "own array<int>, swapped array<int>, toxic int").toPandas()
     as_arrays = lambda column: [np.asarray(r, np.int64) for r in column]
     weights, bias = fit(as_arrays(rows["own"]), as_arrays(rows["swapped"]), rows["toxic"].to_numpy(float), len(names))
-    return ToxicityModel({name: float(w) for name, w in zip(names, weights) if w}, bias)
+    return ToxicityModel({name: float(w) for name, w in zip(names, weights) if w}, bias, total)
 
 
 def score(texts: Column, model: ToxicityModel) -> Column:
@@ -141,5 +143,9 @@ def score(texts: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose score stays below ``threshold``; their columns stay as they are."""
-    return docs.where(score(F.col("text"), train(docs, labels)) < threshold)
+    """The documents whose score stays below ``threshold``; their columns stay as they are.
+
+    Without any labelled document nothing is known to be toxic, and all are kept.
+    """
+    model = train(docs, labels)
+    return docs.where(score(F.col("text"), model) < threshold) if model.examples else docs

@@ -170,6 +170,11 @@ def test_toxicity_on_held_out_documents_and_neutral_group_terms(spark):
     assert 0 not in kept and {1, 2, 301, None} <= kept
 
 
+def test_without_labels_no_document_is_dropped(spark, docs):
+    for labels in ([], [(1, None)], [(999, 1)]):
+        assert toxicity.drop_toxic(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).count() == len(TEXTS)
+
+
 def test_digest_of_kept_bytes_on_whole_table(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     for row in jobs.documents_without_repeats(spark, folder).where("n_removed = n_bytes").limit(5).collect():
