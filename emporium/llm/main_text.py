@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from emporium.llm.page_examples import EXAMPLES
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
-#: Elements whose content is no text of the page.
-UNSEEN = {"script", "style", "title", "template", "textarea", "noscript", "iframe", "svg", "select", "button"}
+#: Elements whose content is no text of the page and is skipped up to their end tag; without one, nothing after them is shown.
+UNSEEN = {"script", "style", "title", "template", "textarea", "noscript", "iframe"}
+#: Elements whose text is left out; without an end tag they end with the element around them.
+HIDDEN = {"svg", "select", "button"}
 UNSEEN_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in UNSEEN}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption",
@@ -41,6 +43,7 @@ class Page:
     def __init__(self, html: str):
         self.parents, self.features, self.texts, self.marks = [-1], [["tag:root"]], [None], [None]
         self.stack, self.run, self.linked, self.in_link = [(0, "root")], [], 0, 0
+        self.hidden: list[str] = []  # the open hidden element and the elements open in it
         at = 0
         while match := TAG.search(html, at):
             self._text(html[at : match.start()])
@@ -48,18 +51,43 @@ class Page:
             closing, name, rest = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
             if name:
                 name = name.lower()
+                closes_itself = rest.endswith("/") and (name == "svg" or self.hidden[:1] == ["svg"])
+                if self.hidden and self._is_hidden(name, bool(closing), closes_itself) or closes_itself:
+                    continue
                 if closing:
                     self._close(name)
                 elif name in UNSEEN:
                     end = UNSEEN_END[name].search(html, at)
                     at = end.end() if end else len(html)
+                elif name in HIDDEN:
+                    self.hidden = [name]
                 else:
                     self._open(name, rest)
         self._text(html[at:])
         self._end_run()
 
+    def _is_hidden(self, name: str, closing: bool, closes_itself: bool) -> bool:
+        """Does a tag belong to the open hidden element? If not, that element ends before it."""
+        if name in UNSEEN and not closing:
+            return closes_itself
+        if closing:
+            if name in self.hidden:
+                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(name) :]
+                return True
+            if name not in BLOCK or all(name != outer for _, outer in self.stack):
+                return True
+        elif name == self.hidden[0] != "svg":  # buttons and lists of options hold none of their kind
+            self.hidden = [name]
+            return True
+        elif self.hidden[0] != "svg" or name not in BLOCK or "foreignobject" in self.hidden:
+            if not closes_itself and (name in BLOCK or name in HIDDEN or name == "foreignobject") and name not in VOID:
+                self.hidden.append(name)
+            return True
+        self.hidden = []
+        return False
+
     def _text(self, text: str) -> None:
-        if text:
+        if text and not self.hidden:
             self.run.append(text)
             self.linked += len(text) * (self.in_link > 0)
 

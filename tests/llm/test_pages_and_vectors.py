@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from emporium.llm.main_text import MainTextModel
+from emporium.llm.main_text import MainTextModel, Page
 from emporium.llm.nearest_vectors import nearest
 from emporium.llm.url_filters import judge_captures
 
@@ -18,6 +18,17 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert model.extract(None) == model.extract("") == ""
 
 
+def test_hidden_elements_without_end_tag_end_with_their_parent():
+    texts = lambda html: [t for t in Page(html).texts if t]
+    article = "<article><p>The article.</p></article>"
+    for menu in ('<svg class="a"/>', '<div><svg><path d="M0"/></div>', "<svg><path>", "<div><button>Menu</div>", "<div><select><option>One<option>Two</div>",
+                 "<div><button><div>Menu</div></div>", "<div><button>A<button>B</button></div>", "<svg><title>T</title><svg></svg>x</svg>",
+                 "<svg><foreignObject><div>x</div></foreignObject></svg>", "<select><option>One</select>", "<svg><style/><path/></svg>"):
+        assert texts(menu + article) == ["The article."], menu
+    assert texts("<p>Press <button><b>OK</b></button> or <svg><text>x</text></svg>leave.</p>") == ["Press or leave."]
+    assert texts("<p>One</p><script>var a = 1;" + article) == ["One"]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     changes = spark.createDataFrame(
