@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.packs import bucket_count, checkpointed, from_low_bytes, low_bytes, pack, stored, text_slices, unpack
+from emporium.llm.packs import bucket_count, bucket_of, checkpointed, from_low_bytes, low_bytes, pack, stored, text_slices, unpack
 from emporium.llm.text_arrays import mix, word_hashes
 
 #: Counters for estimated shingle frequencies: a fixed size, however large the corpus.
@@ -114,6 +114,12 @@ def set_marks(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
+def row_buckets(doc_ids: pa.Array, nodes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each document's own row goes: by its id too, so that copies of one text are spread."""
+    ids = pa.compute.fill_null(doc_ids.cast(pa.int64()), -1).to_numpy(zero_copy_only=False).view(np.uint64)
+    return bucket_of(mix(mix(ids) + nodes.view(np.uint64)), buckets)
+
+
 class Family:
     """Members of one family: their sets in global order, one after another."""
 
@@ -191,7 +197,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                 yield pa.RecordBatch.from_arrays([*packed.columns, empty, empty, empty], names=SENT)
                 binary = pa.nulls(len(part), pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.abs(nodes) % buckets, pa.int32()), binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
+                    pa.array(row_buckets(part["doc_id"], nodes, buckets)), binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
 
     def gather(table: pa.Table) -> pa.Table:
         """Members of each family here, with the number of shared prefix shingles; documents pass through."""

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,11 @@ def test_near_copies_share_a_component(docs, monkeypatch, family_size):
     assert Counter(map(tuple, jaccard_join.link_documents(docs).collect())) == expected
 
 
+def test_rows_of_equal_texts_are_spread():
+    ids = pa.array([None, *range(9999)], pa.int64())
+    assert np.bincount(jaccard_join.row_buckets(ids, np.full(10_000, -7), 10), minlength=10).max() < 1200
+
+
 def test_word_scores_are_exact_and_copies_score_alike(docs):
     held_out = {2, 11}
     got = language_model.score_texts(docs, ~docs.doc_id.isin(list(held_out)), filter_megabytes=1, frequent=20).collect()
