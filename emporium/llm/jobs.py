@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, decontamination, jaccard_join, language_model, main_text, nearest_vectors, personal_data, suffix_dedup, toxicity
+from emporium.llm import (
+    bpe, decontamination, filter_audit, jaccard_join, language_model, main_text, nearest_vectors, personal_data, simhash, suffix_dedup, toxicity, whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +82,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors for one embedding in twenty."""
     return nearest_vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash.group_by_fingerprint(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its eight main components, all with the same variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each order, for every language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
