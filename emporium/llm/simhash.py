@@ -147,14 +147,14 @@ def signed(mask: int) -> int:
 
 def meeting_places(codes: DataFrame, most: int) -> DataFrame:
     """Each fingerprint with the masks under which it is compared with those that agree in the mask's bits."""
-    spark, masks, settled = codes.sparkSession, [0], None
+    masks, settled = [0], None
     crowded = codes.withColumn("fixed", F.lit(0).cast("long"))
     agreed = F.col("fingerprint").bitwiseAND(F.col("fixed")).alias("agreed")
     while True:
-        steps = [(mask, more) for mask in masks for more in finer(mask, most)]
-        masks = sorted({more for _, more in steps if 64 - more.bit_count() > most})
-        table = spark.createDataFrame([(signed(mask), signed(more)) for mask, more in steps], "fixed long, more long")
-        placed = crowded.join(F.broadcast(table), "fixed").select("fingerprint", F.col("more").alias("fixed"))
+        more = {mask: finer(mask, most) for mask in masks}
+        masks = sorted({mask for step in more.values() for mask in step if 64 - mask.bit_count() > most})
+        more = F.create_map(*(x for mask, step in more.items() for x in (F.lit(signed(mask)), F.array(*(F.lit(signed(m)) for m in step)))))
+        placed = crowded.select("fingerprint", F.explode(more[F.col("fixed")]).alias("fixed"))
         crowds = placed.groupBy("fixed", agreed).agg(F.count("*").alias("size")).where(
             (F.col("size") > CROWD) & (F.bit_count("fixed") < 64 - most)).drop("size")
         crowds = checkpointed(crowds)
