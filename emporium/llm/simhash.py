@@ -26,7 +26,7 @@ SEED = 42
 #: Nodes below each node of the index.
 FAN = 8
 #: Fingerprints that may agree in a block; where more do, they must agree in further bits to meet.
-CROWD = 1 << 15
+CROWD = 1 << 17
 #: Pairs of a fingerprint and a node that are followed at a time.
 FOLLOWED = 1 << 20
 #: Shingles whose bits are counted at a time.
@@ -152,13 +152,13 @@ def meeting_places(codes: DataFrame, most: int) -> DataFrame:
     agreed = F.col("fingerprint").bitwiseAND(F.col("fixed")).alias("agreed")
     while True:
         more = {mask: finer(mask, most) for mask in masks}
-        masks = sorted({mask for step in more.values() for mask in step if 64 - mask.bit_count() > most})
         more = F.create_map(*(x for mask, step in more.items() for x in (F.lit(signed(mask)), F.array(*(F.lit(signed(m)) for m in step)))))
         placed = crowded.select("fingerprint", F.explode(more[F.col("fixed")]).alias("fixed"))
         crowds = placed.groupBy("fixed", agreed).agg(F.count("*").alias("size")).where(
             (F.col("size") > CROWD) & (F.bit_count("fixed") < 64 - most)).drop("size")
         crowds = checkpointed(crowds)
-        if crowds.isEmpty():
+        masks = [row["fixed"] % (1 << 64) for row in crowds.select("fixed").distinct().collect()]
+        if not masks:
             return placed if settled is None else settled.unionByName(placed)
         placed = placed.withColumn("agreed", agreed)
         fits = placed.join(crowds, ["fixed", "agreed"], "left_anti").drop("agreed")

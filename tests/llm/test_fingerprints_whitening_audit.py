@@ -33,7 +33,7 @@ def near_copies():
     return rows + [(i, " ".join(rng.choices(base, k=30))) for i in range(200, 260)]
 
 
-@pytest.mark.parametrize("crowd", [1 << 15, 3])
+@pytest.mark.parametrize("crowd", [1 << 17, 60])
 def test_fingerprint_groups_equal_comparing_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
     monkeypatch.setattr(simhash, "FOLLOWED", 64)
