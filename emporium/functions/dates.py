@@ -23,13 +23,14 @@ def parse_date(c: Column | str, fmt: str = DATE_FORMAT) -> Column:
     Impossible days such as ``2/30/2019``, other layouts (``2018-07-04``,
     day-first text), words, empty text and null all become null. For the
     default month/day/year format the text must also have exactly that shape,
-    so five-digit years or padded text never slip through.
+    so five-digit years or padded text never slip through. A column that
+    holds dates already, as stored tables do, is returned as it is.
     """
     c = _col(c)
     parsed = F.try_to_date(c, fmt)
     if fmt == DATE_FORMAT:
-        return F.when(c.rlike(_MDY_SHAPE), parsed)
-    return parsed
+        parsed = F.when(c.rlike(_MDY_SHAPE), parsed)
+    return F.when(F.typeof(c) == "date", c.try_cast("date")).otherwise(parsed)
 
 
 def age_at(birthday: Column | str, as_of: dt.date | str) -> Column:

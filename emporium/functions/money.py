@@ -14,7 +14,8 @@ def parse_money(c: Column | str, keep_point: bool = True) -> Column:
     With ``keep_point=False`` the decimal point is stripped too, reproducing
     the legacy loader, which turned ``$1,200.00`` into 120000. Text that is
     not a number after stripping, empty text, null and values that do not fit
-    ``decimal(10,2)`` give null.
+    ``decimal(10,2)`` give null. A column of decimals, as stored tables have,
+    is returned as it is.
     """
     c = F.col(c) if isinstance(c, str) else c
     if keep_point:
@@ -23,4 +24,5 @@ def parse_money(c: Column | str, keep_point: bool = True) -> Column:
     else:
         stripped = F.regexp_replace(c, r"[$.,\s]", "")
         shape = r"^[0-9]+$"
-    return F.when(stripped.rlike(shape), stripped.try_cast(MONEY_TYPE))
+    stored = F.typeof(c).startswith("decimal")
+    return F.when(stored, c.try_cast(MONEY_TYPE)).when(stripped.rlike(shape), stripped.try_cast(MONEY_TYPE))

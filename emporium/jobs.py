@@ -165,6 +165,11 @@ def replace_retail_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_retail_warehouse(spark, folder, mode="overwrite")
 
 
+def warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the typed warehouse, fill the dashboard and answer all ten business questions from its tables."""
+    return loading.warehouse_reports(spark, _tables(spark, folder))
+
+
 assign_surrogate_ids = _job(loading.assign_surrogate_ids)
 
 
@@ -189,6 +194,11 @@ def consolidate_bus_files(spark: SparkSession, folder: str, table: str = "bus")
     return bus.consolidate_bus_files(lines, [f.name for f in spark.table(table).schema.fields])
 
 
+def load_bus_folder(spark: SparkSession, folder: str, table: str = "bus_timetable") -> DataFrame:
+    """Append the bus timetable CSV files in ``folder`` to ``table``; returns the refused files."""
+    return bus.load_bus_folder(spark, folder, table)
+
+
 # Segments and forecasts
 customer_segment_clusters = _job(modeling.customer_segment_clusters)
 sales_forecast = _job(modeling.sales_forecast)

@@ -23,6 +23,7 @@ from emporium.operators.ranking import bottom_k
 from emporium.operators.row_ids import align_by_position
 from emporium.operators.shares import with_share
 from emporium.plans.common import customer_attributes, known, revenue_by_day, revenue_lines, with_products, with_stores
+from emporium.session import shared_dir
 from emporium.sources.raw import RetailTables
 from emporium.sources.warehouse import append_or_create
 
@@ -230,6 +231,15 @@ def store_cohort_performance(t: RetailTables) -> DataFrame:
     )
 
 
+def units_by_product_store_currency(order_lines: DataFrame) -> DataFrame:
+    """Units per product, store and currency, in the shape of order lines.
+
+    Whatever only sums units gives the same result on these rows, whose number
+    is bounded by the catalogue, the stores and the currencies.
+    """
+    return order_lines.groupBy("product_key", "store_key", "currency_code").agg(F.sum("quantity").alias("quantity"))
+
+
 # Every dashboard dataset, by name.
 DATASETS: dict[str, Callable[[RetailTables], DataFrame]] = {
     "gender_distribution": gender_distribution,
@@ -252,12 +262,17 @@ DATASETS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
+# Datasets that only sum units, or revenue made of them.
+UNIT_SUMS = {"product_revenue", "store_country_revenue", "currency_revenue", "product_popularity", "category_units", "store_cohort_performance"}
+
+
 def refresh_dashboard(spark: SparkSession, t: RetailTables, database: str = "dashboard",
                       parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard dataset and write each to its own table in ``database``.
 
     Each table is replaced on every run. The base datasets are computed from
-    the raw tables first; the histograms and segments are then derived from
+    the given tables first, those that only sum units from one shared summary
+    of the order lines; the histograms and segments are then derived from
     the written purchase metrics, and the map data from the written
     store-country revenue, so shared work is done once and the datasets agree
     with each other. Within each phase up to ``parallel_jobs`` independent
@@ -267,6 +282,9 @@ def refresh_dashboard(spark: SparkSession, t: RetailTables, database: str = "das
     from concurrent.futures import ThreadPoolExecutor
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    shared_dir(spark)  # makes sure a checkpoint folder is set
+    units = units_by_product_store_currency(t.order_lines).checkpoint()
+    summed = RetailTables({"order_lines": units}, t.table)
 
     def table(name: str) -> str:
         return f"{database}.{name}"
@@ -281,7 +299,7 @@ def refresh_dashboard(spark: SparkSession, t: RetailTables, database: str = "das
         }
 
     later = {"aov_histogram", "frequency_histogram", "customer_segments", "geo_revenue"}
-    first = {name: (lambda build=build: build(t)) for name, build in DATASETS.items() if name not in later}
+    first = {name: (lambda build=build, of=summed if name in UNIT_SUMS else t: build(of)) for name, build in DATASETS.items() if name not in later}
 
     def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, build = item

@@ -18,8 +18,10 @@ from emporium.operators.cleaning import (
 )
 from emporium.operators.rates import sales_revenue_base
 from emporium.operators.row_ids import with_dense_id
+from emporium.plans.dashboard import refresh_dashboard
+from emporium.plans.questions import all_answers
 from emporium.sources.raw import RetailTables
-from emporium.sources.warehouse import PARTITIONING, WAREHOUSE_SCHEMAS, append_table, create_table, path_exists
+from emporium.sources.warehouse import PARTITIONING, WAREHOUSE_SCHEMAS, append_table, create_table, path_exists, stored_tables
 
 
 def cleaned_tables(t: RetailTables, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -52,6 +54,18 @@ def load_retail_warehouse(spark: SparkSession, t: RetailTables, database: str =
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def warehouse_reports(spark: SparkSession, t: RetailTables, database: str = "reporting", dashboard: str = "reporting_dashboard",
+                      as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the typed warehouse, then fill the dashboard and answer the ten business questions from its tables alone.
+
+    Both databases hold the latest run's tables. Returns ``all_answers``.
+    """
+    load_retail_warehouse(spark, t, database, "overwrite", as_of)
+    stored = stored_tables(spark, database)
+    refresh_dashboard(spark, stored, dashboard)
+    return all_answers(stored)
+
+
 def assign_surrogate_ids(t: RetailTables) -> DataFrame:
     """Typed sales rows with a dense 1-based ``id`` in (order_number, line_item) order."""
     sales = with_dense_id(clean_sales(t.order_lines), ["order_number", "line_item"], "id")

@@ -10,6 +10,7 @@ order is repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -133,6 +134,23 @@ QUESTIONS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
+def all_answers(t: RetailTables) -> DataFrame:
+    """The answers to all ten questions in one table.
+
+    One row for each row of an answer: ``question`` (its function's name), the
+    answer's group columns as text in ``group_1`` and ``group_2`` (null where it
+    has only one), and its measure in ``value``.
+    """
+    answers = []
+    for question in QUESTIONS.values():
+        answer = question(t)
+        first, *second, value = answer.columns
+        answers.append(answer.select(
+            F.lit(question.__name__).alias("question"), F.col(first).cast("string").alias("group_1"),
+            (F.col(second[0]) if second else F.lit(None)).cast("string").alias("group_2"), F.col(value).cast("double").alias("value")))
+    return functools.reduce(DataFrame.unionByName, answers)
+
+
 def ask(t: RetailTables, question: str) -> DataFrame:
     """Answer one of the ten questions, by its wording or its function name."""
     if question in QUESTIONS:

@@ -70,3 +70,23 @@ SALES_BY_CURRENCY_SQL = f"""{VALUED_LINES}
 SELECT currency_code, sum(revenue) AS total_sales FROM valued
 GROUP BY currency_code ORDER BY total_sales DESC NULLS FIRST, currency_code
 """
+
+# Each answer's name, statement, group columns and measure.
+ANSWERS = [
+    ("gender_share", GENDER_SHARE_SQL, ["gender"], "percentage"),
+    ("customers_by_country", CUSTOMERS_BY_COUNTRY_SQL, ["country"], "total_customers"),
+    ("units_by_age_band_product", UNITS_BY_AGE_BAND_PRODUCT_SQL, ["age_group", "product_name"], "total_quantity"),
+    ("units_by_subcategory", UNITS_BY_SUBCATEGORY_SQL, ["subcategory"], "total_quantity"),
+    ("top_products_by_revenue", TOP_PRODUCTS_BY_REVENUE_SQL, ["product_name"], "total_revenue"),
+    ("units_by_brand", UNITS_BY_BRAND_SQL, ["brand"], "total_quantity"),
+    ("sales_by_store_country", SALES_BY_STORE_COUNTRY_SQL, ["country"], "total_sales"),
+    ("sales_by_year", SALES_BY_YEAR_SQL, ["order_year"], "total_sales"),
+    ("sales_by_currency", SALES_BY_CURRENCY_SQL, ["currency_code"], "total_sales"),
+    ("sales_by_product", SALES_BY_PRODUCT_SQL, ["product_name"], "total_sales"),
+]
+
+ALL_ANSWERS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS question, {groups[0]}::VARCHAR AS group_1, {groups[1] if len(groups) > 1 else 'NULL'}::VARCHAR AS group_2, "
+    f"{value}::DOUBLE AS value FROM ({sql}) AS {name}"
+    for name, sql, groups, value in ANSWERS
+)

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from emporium.plans.bus import append_bus_files, consolidate_bus_files, rejected_bus_files
+from emporium.plans.bus import append_bus_files, consolidate_bus_files, load_bus_folder, rejected_bus_files
 from emporium.sources.raw import RAW_SCHEMAS
 
 # Made-up timetable files: reordered columns, a missing column, quoted commas,
@@ -118,3 +118,35 @@ def test_matches_python_csv_on_the_given_tables(spark, data_root, folder):
     got = consolidate_bus_files(lines)
     assert got.columns == target
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_a_folder_is_loaded_by_header_name_and_keeps_earlier_rows(spark, scratch_dir):
+    for name, lines in FILES.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    for name, text in {"e.csv": "", "f.csv": "route,fare,seats\n", "g.csv": '\ufeff"seats","route"\r\n 7 ,"x\'y"\r\n'}.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    target = ["route", "fare", "seats"]
+    refused = load_bus_folder(spark, scratch_dir, "folder_bus", target)
+    assert [tuple(r) for r in refused.collect()] == [("d_bus_details_00.csv", ["wifi"])]
+    want = _brute_force(target) + [("x'y", None, " 7 ")]
+    loaded = spark.table("folder_bus")
+    assert loaded.columns == ["file_name", *target]
+    assert sorted((tuple(r)[1:] for r in loaded.collect()), key=str) == sorted(want, key=str)
+    assert {r.file_name for r in loaded.collect()} == {"a_bus_details_00.csv", "b_bus_details_00.csv", "c_bus_details_00.csv", "g.csv"}
+    load_bus_folder(spark, scratch_dir, "folder_bus", target)
+    assert spark.table("folder_bus").count() == 2 * len(want)
+    assert spark.table("folder_bus_rejected").count() == 2
+
+
+def test_a_header_counts_in_the_first_block_of_a_file_only(spark, scratch_dir):
+    records = [f"{i},route {i}" for i in range(3000)]
+    with open(f"{scratch_dir}/long.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(["fare,route", *records]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        load_bus_folder(spark, scratch_dir, "long_bus", ["route", "fare"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r.route, r.fare) for r in spark.table("long_bus").collect()} == {(f"route {i}", str(i)) for i in range(3000)}

@@ -1,7 +1,7 @@
 """Each analysis against a plain DuckDB statement of what it returns.
 
-Revenue statements use the literal join on the currency code alone, so the
-collapsed-rate plans are checked against the many-to-many form.
+Revenue statements sum the rates for each currency first, as the plans do;
+the hand-worked results test that this equals joining every rate row.
 """
 
 import os
@@ -66,6 +66,7 @@ CASES = {
     "assign_surrogate_ids": (jobs.assign_surrogate_ids, loading_sql.ASSIGN_SURROGATE_IDS_SQL),
     "load_retail_warehouse": (jobs.replace_retail_warehouse, loading_sql.LOAD_RETAIL_WAREHOUSE_SQL),
     "run_sql_over_warehouse": (jobs.run_sql_over_warehouse, questions_sql.SALES_BY_STORE_COUNTRY_SQL),
+    "warehouse_reports": (jobs.warehouse_reports, questions_sql.ALL_ANSWERS_SQL),
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),
     "landing_lateness": (jobs.landing_lateness, quality_sql.LANDING_LATENESS_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
