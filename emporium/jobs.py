@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators.rates import currency_rate_summary as _rate_summary
 from emporium.operators.rates import daily_rate_calendar as _calendar
 from emporium.operators.rates import sales_revenue_base as _revenue_base
-from emporium.plans import approximate, bus, dashboard, insights, loading, modeling, quality, questions
+from emporium.plans import approximate, bus, dashboard, insights, loading, modeling, planning, quality, questions, recommending, trusted
 from emporium.operators import cleaning
 from emporium.session import warehouse_dir
 from emporium.sources.raw import RetailTables
@@ -100,6 +100,14 @@ approx_distinct_orders_by_year = _job(approximate.approx_distinct_orders_by_year
 approx_aov_percentiles = _job(approximate.approx_aov_percentiles)
 approx_top_products_by_units = _job(approximate.approx_top_products_by_units)
 
+# Marketing, stock and dashboard tools
+customer_lifetime_value = _job(planning.customer_lifetime_value)
+products_bought_together = _job(planning.products_bought_together)
+sales_cube = _job(planning.sales_cube)
+store_product_demand = _job(planning.store_product_demand)
+
+recommend_products = _job(recommending.recommend_products)
+
 # Quality
 unmatched_sales_keys = _job(quality.unmatched_sales_keys)
 table_profile = _job(quality.table_profile)
@@ -170,6 +178,11 @@ def warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
     return loading.warehouse_reports(spark, _tables(spark, folder))
 
 
+def trusted_sales(spark: SparkSession, folder: str, database: str = "trusted") -> DataFrame:
+    """Write the order lines once each to a table of sound ones and one of faulty ones; returns both."""
+    return trusted.load_trusted_sales(spark, _tables(spark, folder), database)
+
+
 assign_surrogate_ids = _job(loading.assign_surrogate_ids)
 
 

@@ -50,3 +50,20 @@ SELECT file_name, min(m) AS file_month, count(*) AS lines, count(*) FILTER (WHER
        count(*) FILTER (WHERE d IS NULL) AS unreadable_dates
 FROM g GROUP BY file_name ORDER BY file_name
 """
+
+TRUSTED_SALES_SQL = f"""
+WITH sales AS (
+    SELECT DISTINCT order_number, line_item, {mdy('order_date')} AS order_date, {mdy('delivery_date')} AS delivery_date, customer_key, store_key,
+           product_key, quantity, upper(trim(currency_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS currency_code,
+           year({mdy('order_date')})::INT AS order_year
+    FROM order_lines
+)
+SELECT *, nullif(concat_ws(', ',
+    CASE WHEN customer_key NOT IN (SELECT customer_key FROM shoppers) THEN 'unknown_customer' END,
+    CASE WHEN product_key NOT IN (SELECT product_key FROM goods) THEN 'unknown_product' END,
+    CASE WHEN store_key NOT IN (SELECT store_key FROM shops) THEN 'unknown_store' END,
+    CASE WHEN currency_code IS NULL OR currency_code NOT IN (SELECT currency FROM fx_rates) THEN 'unknown_currency' END,
+    CASE WHEN order_date IS NULL THEN 'bad_order_date' END,
+    CASE WHEN quantity IS NULL THEN 'missing_quantity' END), '') AS problems
+FROM sales
+"""

@@ -10,7 +10,7 @@ import pytest
 
 from emporium import jobs
 from emporium.operators import cleaning_sql, rates_sql
-from emporium.plans import dashboard_sql, insights_sql, loading_sql, quality_sql, questions_sql
+from emporium.plans import dashboard_sql, insights_sql, loading_sql, planning_sql, quality_sql, questions_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -66,6 +66,11 @@ CASES = {
     "assign_surrogate_ids": (jobs.assign_surrogate_ids, loading_sql.ASSIGN_SURROGATE_IDS_SQL),
     "load_retail_warehouse": (jobs.replace_retail_warehouse, loading_sql.LOAD_RETAIL_WAREHOUSE_SQL),
     "run_sql_over_warehouse": (jobs.run_sql_over_warehouse, questions_sql.SALES_BY_STORE_COUNTRY_SQL),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, planning_sql.CUSTOMER_LIFETIME_VALUE_SQL),
+    "products_bought_together": (jobs.products_bought_together, planning_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "sales_cube": (jobs.sales_cube, planning_sql.SALES_CUBE_SQL),
+    "store_product_demand": (jobs.store_product_demand, planning_sql.STORE_PRODUCT_DEMAND_SQL),
+    "trusted_sales": (jobs.trusted_sales, quality_sql.TRUSTED_SALES_SQL),
     "warehouse_reports": (jobs.warehouse_reports, questions_sql.ALL_ANSWERS_SQL),
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),
     "landing_lateness": (jobs.landing_lateness, quality_sql.LANDING_LATENESS_SQL),
