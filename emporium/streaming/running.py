@@ -10,6 +10,10 @@ replayed batch rewrites the same folder, so nothing is counted twice). The
 current table is the latest row of every key. Each micro-batch's write is
 proportional to what changed, not to the whole result, which matters for
 per-customer results.
+
+Every SNAPSHOT_EVERY micro-batches the log starts a new section, which begins
+with a snapshot of the table so far. Readers take the newest section only, so
+reading costs the same after ten micro-batches and after a million.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from emporium.operators.rates import RATE_SUMMARY_MAX_ROWS, currency_rate_summar
 from emporium.sources.warehouse import path_exists
 
 
+# Micro-batches in one section of a change log.
+SNAPSHOT_EVERY = 50
+
+
 def revenue_by_year(order_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Streaming revenue per order year, valued with the summed rates of each sale's currency.
 
@@ -82,11 +90,19 @@ def customer_metrics(order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def start_running_table(aggregate: DataFrame, log_path: str, checkpoint_path: str,
-                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Append each micro-batch's changed groups of ``aggregate`` to the change log at ``log_path``."""
+                        available_now: bool = True, interval: str = "1 minute", keys: list[str] | None = None) -> StreamingQuery:
+    """Append each micro-batch's changed groups of ``aggregate`` to the change log at ``log_path``.
+
+    Snapshots need the group ``keys``; without them the log is one section that only grows.
+    """
 
     def append_changes(changes: DataFrame, batch_id: int) -> None:
-        folder = f"{log_path.rstrip('/')}/batch-{batch_id:012d}"
+        number = batch_id // SNAPSHOT_EVERY if keys else 0
+        section = _section(log_path, number)
+        if number and batch_id % SNAPSHOT_EVERY == 0:
+            before = _latest_rows(changes.sparkSession, _section(log_path, number - 1), keys)
+            before.write.mode("overwrite").parquet(f"{section}/snapshot")
+        folder = f"{section}/batch-{batch_id:012d}"
         changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
 
     writer = (
@@ -98,14 +114,29 @@ def start_running_table(aggregate: DataFrame, log_path: str, checkpoint_path: st
     return writer.start()
 
 
-def read_current(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
-    """The current result: for every key, its row from the latest micro-batch that changed it."""
-    log = spark.read.option("recursiveFileLookup", "true").parquet(log_path)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
+def _section(log_path: str, number: int) -> str:
+    return f"{log_path.rstrip('/')}/section-{number:09d}"
+
+
+def _latest_rows(spark: SparkSession, section: str, keys: list[str]) -> DataFrame:
+    log = spark.read.option("recursiveFileLookup", "true").parquet(section)
+    values = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def read_current(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
+    """The current result: for every key, its row from the latest micro-batch that changed it.
+
+    Reads the newest section whose snapshot is complete.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_path.rstrip('/')}/section-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    numbers = sorted((int(s.getPath().getName().removeprefix("section-")) for s in found), reverse=True)
+    newest = next(n for n in numbers if n == 0 or path_exists(spark, f"{_section(log_path, n)}/snapshot/_SUCCESS"))
+    return _latest_rows(spark, _section(log_path, newest), keys).drop("_batch")
+
+
 # Group keys of each running aggregate.
 REVENUE_BY_YEAR_KEYS = ["order_year"]
 STORE_DAILY_UNITS_KEYS = ["store_key", "order_date"]
@@ -115,7 +146,7 @@ CUSTOMER_METRICS_KEYS = ["customer_key"]
 def run_to_table(spark: SparkSession, aggregate: DataFrame, log_path: str, checkpoint_path: str,
                  keys: list[str]) -> DataFrame:
     """Process what has landed, then return the current result (empty when nothing has)."""
-    start_running_table(aggregate, log_path, checkpoint_path).awaitTermination()
+    start_running_table(aggregate, log_path, checkpoint_path, keys=keys).awaitTermination()
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], aggregate.schema)
     return read_current(spark, log_path, keys)

@@ -127,3 +127,22 @@ def test_sales_landing_is_empty_before_files_arrive(spark, scratch_dir):
     os.makedirs(folder)
     loaded = landing.load_sales_landing(spark, folder, os.path.join(scratch_dir, "sales"), os.path.join(scratch_dir, "progress"))
     assert loaded.count() == 0 and "order_year" in loaded.columns
+
+
+def test_running_tables_are_read_from_their_newest_section(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", 3)
+    land, log, progress = (os.path.join(scratch_dir, d) for d in ("landing", "log", "progress"))
+    keys = running.STORE_DAILY_UNITS_KEYS
+    expected = {}
+    for day in range(1, 9):  # a micro-batch for each file; day 1 changes in each of them
+        lines = [(day, n, f"1/{d}/2020", None, 1, 1, 10, day, "USD", f"{day}.csv") for n, d in enumerate({1, day})]
+        for line in lines:
+            expected[line[2]] = expected.get(line[2], 0) + day
+        spark.createDataFrame(lines, RAW_SCHEMAS["order_lines"]).coalesce(1).write.mode("append").parquet(land)
+        stream = landing.landing_stream(spark, land)
+        now = running.run_to_table(spark, running.store_daily_units(stream), log, progress, keys)
+        assert {f"{r.order_date.month}/{r.order_date.day}/2020": r.units for r in now.collect()} == expected
+    assert sorted(os.listdir(log)) == ["section-000000000", "section-000000001", "section-000000002"]
+    assert all("section-000000002" in file for file in now.inputFiles())
+    os.rename(f"{log}/section-000000002/snapshot/_SUCCESS", f"{log}/section-000000002/snapshot/_unfinished")  # as after a stop while it was written
+    assert all("section-000000001" in file for file in running.read_current(spark, log, keys).inputFiles())
