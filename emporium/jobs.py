@@ -203,8 +203,9 @@ def run_sql_over_warehouse(spark: SparkSession, folder: str, sql: str = loading.
 def consolidate_bus_files(spark: SparkSession, folder: str, table: str = "bus") -> DataFrame:
     """Append accepted bus files to ``table`` by header name; returns the records appended."""
     lines = _tables(spark, folder).bus_lines
-    bus.append_bus_files(spark, lines, table)
-    return bus.consolidate_bus_files(lines, [f.name for f in spark.table(table).schema.fields])
+    headers = bus.kept_headers(lines)
+    bus.append_bus_files(spark, lines, table, headers)
+    return bus.consolidate_bus_files(lines, [f.name for f in spark.table(table).schema.fields], headers)
 
 
 def load_bus_folder(spark: SparkSession, folder: str, table: str = "bus_timetable") -> DataFrame:

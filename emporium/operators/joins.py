@@ -5,23 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. A few
-# narrow columns of two million rows stay well under a hundred megabytes.
+# Largest dimension, in rows and in bytes of its values, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 << 20
+
+
+FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp", "decimal")
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when ``df`` has at most ``max_rows`` rows and BROADCAST_BYTES of values.
 
-    A plain count: every task counts its own rows and only the counts travel,
-    and a Parquet table is counted without decoding its columns. (A limit
-    would funnel up to ``max_rows`` rows per partition into one task.)
+    Every task counts its own rows and adds up the lengths of its texts, and
+    only these sums travel; a Parquet table without texts is counted without
+    decoding its columns. (A limit would funnel up to ``max_rows`` rows per
+    partition into one task.)
     """
-    return df.count() <= max_rows
+    texts = [F.octet_length(F.col(f"`{name}`").cast("string")) for name, kind in df.dtypes if not kind.startswith(FIXED_WIDTH)]
+    length = sum((F.coalesce(text, F.lit(0)) for text in texts), F.lit(0))
+    rows, size = (df.agg(F.count(F.lit(1)), F.sum(length)).first()) if texts else (df.count(), 0)
+    return rows <= max_rows and 8 * len(df.columns) * rows + (size or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None, within: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+    """Mark ``df`` for broadcast when it ``fits`` in ``max_rows`` rows.
 
     A larger side is left to the planner: a sort-merge join on the key, where
     adaptive execution still splits skewed partitions or broadcasts at run

@@ -57,17 +57,23 @@ def file_headers(bus_lines: DataFrame) -> DataFrame:
     return bus_lines.where(F.col("line_number") == 1).select("file_name", _header_names(F.col("line")).alias("columns"))
 
 
-def target_columns(bus_lines: DataFrame) -> list[str]:
+def kept_headers(bus_lines: DataFrame) -> DataFrame:
+    """``file_headers`` read once, for all steps that need them."""
+    shared_dir(bus_lines.sparkSession)  # makes sure a checkpoint folder is set
+    return file_headers(bus_lines).checkpoint()
+
+
+def target_columns(headers: DataFrame) -> list[str]:
     """Columns of the first file's header, in ``file_name`` order."""
-    first = file_headers(bus_lines).orderBy("file_name").select("columns").first()
+    first = headers.orderBy("file_name").select("columns").first()
     if first is None:
         raise ValueError("no bus file has a header line")
     return list(first["columns"])
 
 
-def split_files(bus_lines: DataFrame, target: list[str]) -> tuple[DataFrame, DataFrame]:
+def split_files(headers: DataFrame, target: list[str]) -> tuple[DataFrame, DataFrame]:
     """Headers of accepted files, and names of files refused for unknown columns."""
-    headers = file_headers(bus_lines).withColumn(
+    headers = headers.withColumn(
         "_unknown", F.array_except("columns", F.array(*[F.lit(c) for c in target]))
     )
     accepted = headers.where(F.size("_unknown") == 0).select("file_name", "columns")
@@ -77,16 +83,17 @@ def split_files(bus_lines: DataFrame, target: list[str]) -> tuple[DataFrame, Dat
     return accepted, rejected
 
 
-def consolidate_bus_files(bus_lines: DataFrame, target: list[str] | None = None) -> DataFrame:
+def consolidate_bus_files(bus_lines: DataFrame, target: list[str] | None = None, headers: DataFrame | None = None) -> DataFrame:
     """Every record of every accepted file, its values placed by header name.
 
     ``target`` defaults to the first file's header. A column missing from a
     file's header is null, and so is an empty field; values stay untyped text.
-    Repeated records are kept.
+    Repeated records are kept. ``headers`` reuses an earlier ``kept_headers``.
     """
-    target = target or target_columns(bus_lines)
-    accepted, _ = split_files(bus_lines, target)
-    width = max(len(target), _widest_header(bus_lines))
+    headers = kept_headers(bus_lines) if headers is None else headers
+    target = target or target_columns(headers)
+    accepted, _ = split_files(headers, target)
+    width = max(len(target), _widest_header(headers))
     records = bus_lines.where(F.col("line_number") > 1).join(
         broadcast_if_small(accepted, MAX_BROADCAST_FILES), "file_name", "inner"
     )
@@ -103,32 +110,33 @@ def _by_header_name(target: list[str]) -> list[F.Column]:
     return values
 
 
-def rejected_bus_files(bus_lines: DataFrame, target: list[str] | None = None) -> DataFrame:
+def rejected_bus_files(bus_lines: DataFrame, target: list[str] | None = None, headers: DataFrame | None = None) -> DataFrame:
     """Files refused because their header names a column outside ``target``."""
-    target = target or target_columns(bus_lines)
-    return split_files(bus_lines, target)[1].orderBy("file_name")
+    headers = kept_headers(bus_lines) if headers is None else headers
+    return split_files(headers, target or target_columns(headers))[1].orderBy("file_name")
 
 
-def _widest_header(bus_lines: DataFrame) -> int:
-    widest = file_headers(bus_lines).select(F.max(F.size("columns"))).first()[0]
+def _widest_header(headers: DataFrame) -> int:
+    widest = headers.select(F.max(F.size("columns"))).first()[0]
     return int(widest or 0)
 
 
-def append_bus_files(spark: SparkSession, bus_lines: DataFrame, table: str = "bus") -> DataFrame:
+def append_bus_files(spark: SparkSession, bus_lines: DataFrame, table: str = "bus", headers: DataFrame | None = None) -> DataFrame:
     """Append the accepted files' records to ``table``, creating it from the first file if absent.
 
     When the table exists its columns are the target; otherwise the first
     file's header is. Refused files are logged and returned with their
     unknown columns.
     """
+    headers = kept_headers(bus_lines) if headers is None else headers
     if spark.catalog.tableExists(table):
         target = [f.name for f in spark.table(table).schema.fields]
     else:
-        target = target_columns(bus_lines)
-    rejected = rejected_bus_files(bus_lines, target)
+        target = target_columns(headers)
+    rejected = rejected_bus_files(bus_lines, target, headers)
     for row in rejected.collect():
         log.warning("refused bus file %s: unknown columns %s", row["file_name"], list(row["unknown_columns"]))
-    append_or_create(consolidate_bus_files(bus_lines, target), table)
+    append_or_create(consolidate_bus_files(bus_lines, target, headers), table)
     return rejected
 
 

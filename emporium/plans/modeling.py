@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from emporium.operators.cleaning import DEFAULT_AS_OF
 from emporium.plans.common import customer_attributes, known, sales_lines, with_prices, with_products, with_stores
 from emporium.plans.dashboard import customer_purchase_metrics
+from emporium.session import shared_dir
 from emporium.sources.raw import RetailTables
 
 SEGMENT_FEATURES = ["purchase_frequency", "aov", "age", "is_male"]
@@ -99,6 +100,8 @@ def fit_monthly_forecast(history: pd.DataFrame, horizon: int, last_month: dt.dat
 
 def forecast_series(series: DataFrame, key: str, horizon: int = 12) -> DataFrame:
     """Forecast every monthly series of ``series`` (``key``, ``month``, ``value``) from the last month of them all."""
+    shared_dir(series.sparkSession)  # makes sure a checkpoint folder is set
+    series = series.checkpoint()  # one row per month and key, where the history may be huge
     last_month = series.agg(F.max("month")).first()[0]
     key_type = series.schema[key].dataType
     schema = T.StructType([

@@ -13,8 +13,8 @@ from emporium.sources.raw import RAW_SCHEMAS, RetailTables
 
 
 def _key_flags(keys: DataFrame, key: str, flag: str, max_rows: int | None = None) -> DataFrame:
-    marked = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(marked, max_rows, within=keys)
+    marked = keys.select(key).withColumn(flag, F.lit(True))
+    return broadcast_if_small(marked, max_rows)
 
 
 def unmatched_sales_keys(t: RetailTables) -> DataFrame:
@@ -23,15 +23,15 @@ def unmatched_sales_keys(t: RetailTables) -> DataFrame:
     Problems: ``unknown_customer``, ``unknown_product``, ``unknown_store``,
     ``unknown_currency`` (null, or no exact match among the rate currencies)
     and ``bad_order_date`` (not a valid month/day/year date). ``value`` is the
-    offending raw value as text. Each dimension is reduced to its distinct
-    keys and left-joined once; a line's problems are then exploded from an
+    offending raw value as text. The keys of each dimension are unique and
+    left-joined once; a line's problems are then exploded from an
     array, so every line is read once.
     """
     lines = t.order_lines.select(
         "order_number", "line_item", "file_name", "customer_key", "product_key",
         "store_key", "currency_code", "order_date",
     )
-    currencies = t.fx_rates.select(F.col("currency").alias("currency_code"))
+    currencies = t.fx_rates.select(F.col("currency").alias("currency_code")).distinct()
     lines = (
         lines.join(_key_flags(t.shoppers, "customer_key", "_c"), "customer_key", "left")
         .join(_key_flags(t.goods, "product_key", "_p"), "product_key", "left")

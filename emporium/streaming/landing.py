@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators.cleaning import clean_sales
-from emporium.plans.bus import consolidate_bus_files, rejected_bus_files, target_columns
+from emporium.plans.bus import consolidate_bus_files, kept_headers, rejected_bus_files, target_columns
 from emporium.sources.raw import RAW_SCHEMAS, without_null_tokens
 from emporium.sources.warehouse import WAREHOUSE_SCHEMAS
 
@@ -90,28 +90,26 @@ class BusBatchWriter:
         self.table_path = table_path
         self.rejects_path = rejects_path
 
-    def _target(self, spark: SparkSession, lines: DataFrame) -> list[str] | None:
+    def _target(self, spark: SparkSession, headers: DataFrame) -> list[str] | None:
         for name in _list(spark, self.table_path) if _exists(spark, self.table_path) else ():
             batch = os.path.join(self.table_path, name)
             # A batch that was cut short may have left a folder without data.
             if name.startswith("batch-") and any(file.startswith("part-") for file in _list(spark, batch)):
                 return spark.read.parquet(batch).columns
-        headers = lines.where(F.col("line_number") == 1)
-        if headers.isEmpty():
-            return None
-        return target_columns(lines)
+        return None if headers.isEmpty() else target_columns(headers)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        target = self._target(spark, lines)
+        headers = kept_headers(lines)
+        target = self._target(spark, headers)
         if target is None:
             return
         folder = f"batch-{batch_id:012d}"
-        rejected = rejected_bus_files(lines, target)
+        rejected = rejected_bus_files(lines, target, headers)
         for row in rejected.collect():
             log.warning("refused bus file %s: unknown columns %s", row["file_name"], list(row["unknown_columns"]))
         rejected.write.mode("overwrite").parquet(os.path.join(self.rejects_path, folder))
-        records = consolidate_bus_files(lines, target)
+        records = consolidate_bus_files(lines, target, headers)
         records.write.mode("overwrite").parquet(os.path.join(self.table_path, folder))
 
 

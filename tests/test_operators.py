@@ -67,6 +67,8 @@ def test_profile_counts_non_nulls(spark):
 def test_broadcast_only_within_bound(spark):
     df = spark.range(10)
     assert fits(df, 10) and not fits(df, 9)
+    wide = df.withColumn("text", F.repeat(F.lit("x"), F.lit(20 << 20)))
+    assert not fits(wide, 10) and fits(wide.limit(2), 10)
     assert "BroadcastExchange" in broadcast_if_small(df, 10).join(spark.range(100), "id")._jdf.queryExecution().executedPlan().toString()
 
 
