@@ -6,6 +6,10 @@ prefix of n - ceil(t * n) + k. A longer prefix costs more lookups but demands
 more shared shingles, and so lets fewer candidates through; each document takes
 the k with the least estimated cost.
 
+The smaller set of a pair shares more of itself, so a shorter prefix of it is
+enough: its core. A shingle in nobody's core links no one. Texts made from one
+form thus never meet through the form's words unless they are really alike.
+
 Documents that share prefix shingles are gathered into families, and each
 family compares a few pivots with all its members: a first one that links most
 near copies, then only those that it did not reach. A group of a million near
@@ -90,8 +94,9 @@ def in_global_order(shingles: np.ndarray, first: np.ndarray, frequency: np.ndarr
     return shingles[order], estimate[order]
 
 
-def prefix_lengths(sizes: np.ndarray, demand: np.ndarray, percent: int) -> np.ndarray:
-    least = -(-percent * sizes // 100)
+def prefix_lengths(sizes: np.ndarray, demand: np.ndarray, percent: int, core: bool = False) -> np.ndarray:
+    """Where to find ``demand`` shingles shared with any similar set or, for the ``core``, with one that is no smaller."""
+    least = -(-2 * percent * sizes // (100 + percent)) if core else -(-percent * sizes // 100)
     return np.where(sizes > 0, sizes - least + np.minimum(demand, least), 0)
 
 
@@ -191,24 +196,27 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                 length = np.zeros(len(sizes), np.int64)
                 length[one] = prefix_lengths(sizes, demands, percent)[one]
                 chosen = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(length, sizes)
+                core = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(prefix_lengths(sizes, demands, percent, core=True), sizes)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[chosen]
-                packed = pack(shingles[chosen], buckets, shingle=low_bytes(shingles[chosen]), node=nodes[owner], needed=needed[owner].astype(np.uint16))
+                packed = pack(shingles[chosen], buckets, shingle=low_bytes(shingles[chosen]), node=nodes[owner],
+                              needed=needed[owner].astype(np.uint16), core=core[chosen])
                 empty = pa.nulls(len(packed), pa.int64())
                 yield pa.RecordBatch.from_arrays([*packed.columns, empty, empty, empty], names=SENT)
                 binary = pa.nulls(len(part), pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row_buckets(part["doc_id"], nodes, buckets)), binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
+                    pa.array(row_buckets(part["doc_id"], nodes, buckets)), binary, binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
 
     def gather(table: pa.Table) -> pa.Table:
         """Members of each family here, with the number of shared prefix shingles; documents pass through."""
         shingle, node, needed = from_low_bytes(unpack(table["shingle"], np.uint8)), unpack(table["node"], np.int64), unpack(table["needed"], np.uint16)
         order = np.lexsort((node, shingle))
-        shingle, node, needed = shingle[order], node[order], needed[order]
+        shingle, node, needed, core = shingle[order], node[order], needed[order], unpack(table["core"], bool)[order]
         keep = np.append(True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1]))[: len(node)]
-        shingle, node, needed = shingle[keep], node[keep], needed[keep]
+        shingle, node, needed, core = shingle[keep], node[keep], needed[keep], core[keep]
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))[: len(node)]
         sizes = np.diff(np.append(starts, len(node)))
-        leader, shared = np.repeat(node[starts], sizes), np.repeat(sizes > 1, sizes)
+        links = (sizes > 1) & (np.add.reduceat(core, starts, dtype=np.int64) > 0 if len(starts) else False)
+        leader, shared = np.repeat(node[starts], sizes), np.repeat(links, sizes)
         leader, node, needed = leader[shared], node[shared], needed[shared]
         order = np.lexsort((node, leader))
         leader, node, needed = leader[order], node[order], needed[order]
@@ -219,7 +227,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
         return pa.concat_tables([members, own], promote_options="default").select(["family", "node", "needed", "shared", "doc_id", "n_shingles"])
 
     sent = docs.select("doc_id", "text").mapInArrow(
-        send_prefixes, "bucket int, shingle binary, node binary, needed binary, doc_id long, n_shingles long, mark long")
+        send_prefixes, "bucket int, shingle binary, node binary, needed binary, core binary, doc_id long, n_shingles long, mark long")
     gathered = stored(sent.groupBy("bucket").applyInArrow(
         gather, "family long, node long, needed long, shared long, doc_id long, n_shingles long"))
     marks = gathered.where("family is null").select("doc_id", "n_shingles", "node")
@@ -230,7 +238,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-SENT = ["bucket", "shingle", "node", "needed", "doc_id", "n_shingles", "mark"]
+SENT = ["bucket", "shingle", "node", "needed", "core", "doc_id", "n_shingles", "mark"]
 
 
 def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, frequency, words: int, percent: int) -> DataFrame:

@@ -185,3 +185,13 @@ def test_digest_of_kept_bytes_on_whole_table(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     for row in jobs.documents_without_repeats(spark, folder).where("n_removed = n_bytes").limit(5).collect():
         assert row.kept_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_texts_made_from_one_form_are_not_compared(spark, monkeypatch):
+    compared = []
+    link_families = jaccard_join.link_families
+    monkeypatch.setattr(jaccard_join, "link_families", lambda spark, docs, members, *rest: compared.append(members.count()) or link_families(spark, docs, members, *rest))
+    form = [f"form{i}" for i in range(85)]
+    rows = [(i, " ".join([*form[:40], *(f"own{i}-{j}" for j in range(20)), *form[40:]])) for i in range(200)]
+    got = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.select("component_id").distinct().count() == 200 and compared == [0]
