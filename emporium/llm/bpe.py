@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -82,24 +83,30 @@ class WordBpe:
 
     def merge(self, parts: list[str]) -> list[str]:
         """Exact encoding: join the pair of lowest rank, leftmost first, until none is left."""
-        parts, none = list(parts), len(self.ranks)
-        rank_of = self.ranks.get
-        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
-            at = ranks.index(least)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), none)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), none)
-        return parts
+        size, rank_of = len(parts), self.ranks.get
+        parts = [*parts, None]
+        before, after = list(range(-1, size)), list(range(1, size + 2))
+        waiting = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            other = after[at]
+            if parts[at] is None or rank_of((parts[at], parts[other])) != rank:
+                continue  # an earlier merge took one of the two
+            parts[at] += parts[other]
+            parts[other] = None
+            after[at] = following = after[other]
+            before[following] = at
+            for left, right in ((before[at], at), (at, following)):
+                if left >= 0 and (rank := rank_of((parts[left], parts[right]))) is not None:
+                    heappush(waiting, (rank, left))
+        return [part for part in parts if part is not None]
 
     def propose(self, word: str) -> list[int]:
         """Greedy longest match; ``word`` carries its word end."""
         found, at, end, last = [], 0, len(word), len(word) - len(WORD_END) - 1
         while at < end:
-            token = self.usable.get(word[at:])
+            token = self.usable.get(word[at:]) if end - at <= self.longest else None
             if token is not None:
                 found.append(token)
                 break
