@@ -276,9 +276,12 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
         exact = np.where(is_frequent, counts[at] if len(keys) else 0, 0)
         guess = np.where(words == END, exact, estimates(model.levels(words)))
         single = (guess + 0.5) / below
-        pair = estimates(model.levels(pair_keys(stream))) / np.maximum(np.maximum(guess, 1.0)[np.concatenate([token[:1], token[:-1]])], 1.0)
-        pair[first[:-1]] = 0
-        score = np.log10(PAIR_WEIGHT * np.minimum(pair, 1.0) + (1 - PAIR_WEIGHT) * np.minimum(single[token], 1.0))
+        before = guess[np.concatenate([token[:1], token[:-1]])]
+        before[first[:-1]] = 0
+        pair = estimates(model.levels(pair_keys(stream))) / np.maximum(before, 1.0)
+        # Only a known word says anything about the next one.
+        weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
+        score = np.log10(weight * np.minimum(pair, 1.0) + (1 - weight) * np.minimum(single[token], 1.0))
         base = np.where(is_frequent, np.log10((exact + 0.5) / below), 0.0)[token]
         place = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
         mark = np.add.reduceat(mix(stream + place.astype(np.uint64)), first[:-1]).astype(np.int64)
