@@ -84,16 +84,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, lo
     the passage) and ``n_words`` (the item's). One row is left for each document
     and item: the best passage, the first of equals. An item of fewer words than
     a mask spans is found only where all its words stand in order, so an item of
-    one word is found in every document with that word. Null or empty texts
+    one word is found in every document with that word. Words that an item
+    repeats count as often as the passage repeats them too. Null or empty texts
     match nothing, and repeated rows of either table count once.
     """
     sizes = benchmark.select("item_id", F.size(words_of(F.col("text"))).alias("n_words"))
     lengths = sorted(row["n_words"] for row in sizes.where(F.col("n_words").between(1, SPAN - 1)).select("n_words").distinct().collect())
     item_seeds = with_seeds(benchmark, "item_id").unionByName(short_item_seeds(benchmark)).join(sizes, "item_id").select(
         "seed", "item_id", "n_words", F.col("place").alias("item_place"), F.col("near").alias("item_near")).distinct()
-    if item_seeds.limit(MOST_SENT + 1).count() <= MOST_SENT:
-        item_seeds = F.broadcast(item_seeds)
-    hits = with_seeds(docs, "doc_id", lengths).join(item_seeds, "seed")
+    item_seeds = item_seeds.withColumn("turn", F.row_number().over(Window.partitionBy("seed", "item_id").orderBy("item_place")) - 1)
+    repeats = item_seeds.groupBy("seed", "item_id", "n_words").agg(F.count("*").alias("turns"))
+    if item_seeds.count() <= MOST_SENT:
+        item_seeds, repeats = F.broadcast(item_seeds), F.broadcast(repeats)
+    # A seed that an item holds several times meets them in turn, so that repeated words don't all meet one another.
+    in_turn = Window.partitionBy("doc_id", "item_id", "seed").orderBy("place")
+    hits = (with_seeds(docs, "doc_id", lengths).join(repeats, "seed").repartition("doc_id", "item_id")
+            .withColumn("turn", F.when(F.col("turns") > 1, F.pmod(F.row_number().over(in_turn) - 1, F.col("turns"))).otherwise(0).cast("int"))
+            .join(item_seeds.drop("n_words"), ["seed", "item_id", "turn"]))
     agreeing = F.array(*(F.when(F.col("near")[f"w{i}"] == F.col("item_near")[f"w{i}"], F.col("item_place") + i) for i in range(SPAN)))
     aligned = hits.select("doc_id", "item_id", "n_words", F.col("place").alias("at"), (F.col("place") - F.col("item_place")).alias("place"),
                           F.array_compact(agreeing).alias("matched"))
@@ -112,6 +119,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, lo
                        F.col("best.n_matched").cast("long").alias("n_matched"), F.col("best.n_words").cast("long").alias("n_words"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; documents without an id are kept."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """The documents without a passage that find_leaks reports with at least ``least_words`` matching words.
+
+    Shorter matches, such as an item that is only the word "yes", say nothing
+    about where a document comes from. Documents without an id are kept.
+    """
+    leaks = find_leaks(docs, benchmark).where(F.col("n_matched") >= least_words)
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)

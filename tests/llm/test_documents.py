@@ -86,6 +86,24 @@ def test_pairs_seen_once_count_and_large_filters_stay_in_parts(spark, docs):
     assert sent == dealt and len(sent) == len(TEXTS)
 
 
+def test_model_score_against_a_plain_version(spark):
+    known = "one two three one two four"
+    texts = {1: known, 2: "two three", 3: "unseen one two unseen unseen", 4: None}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    stored = lambda n: float(language_model.estimates(language_model.levels(np.array([n])))[0]) if n else 0.0
+    stream = [*known.split(), ""]
+    words, pairs = Counter(stream), Counter(zip(stream, stream[1:]))
+    below = len(stream) + 0.5 * (len(words) + 1)
+    for row in language_model.score_texts(rows, rows.doc_id == 1).collect():
+        expected, before = 0.0, None
+        for word in [*(texts[row.doc_id] or "").split(), ""]:
+            chance = ((stored(words[word]) if word else 1) + 0.5) / below  # the number of ends is kept exactly
+            if words.get(before):
+                chance = 0.75 * chance + 0.25 * min(stored(pairs[before, word]) / max(stored(words[before]), 1), 1)
+            expected, before = expected + math.log10(chance), word
+        assert row.score == pytest.approx(expected, abs=0.01)
+
+
 def test_filter_grows_with_its_entries():
     keys = language_model.mix(np.arange(1_000_000, dtype=np.uint64))
     kept, absent = keys[:500_000], keys[500_000:]
@@ -128,6 +146,22 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert {tuple(r)[:3] for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 2), (3, 8, 4), (4, 9, 6)}
 
 
+def test_repeated_words_meet_in_turn_and_short_items_drop_nothing(spark):
+    docs = spark.createDataFrame([(1, "yes " * 200_000), (2, "oh yes, that one"), (3, "no " * 40), (4, "so " + "no " * 100)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "yes " * 100), (8, "yes"), (9, "no " * 100)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_matched for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 7): 100, (1, 8): 1, (2, 8): 1, (3, 9): 40, (4, 9): 100}
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, items).collect()] == [2]
+
+
+def test_encoding_of_a_very_long_word():
+    tokenizers = pytest.importorskip("tokenizers")
+    definition = jobs.tokenizer_definition()
+    word = "".join("aetionshrdlu"[int(i)] for i in np.random.default_rng(3).integers(0, 12, 200_000))
+    ids, _ = next(bpe.WordBpe(definition).encode_texts([word]))
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizers.Tokenizer.from_str(definition).encode(word, add_special_tokens=False).ids
+
+
 def test_encoding_matches_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     definition = jobs.tokenizer_definition()
