@@ -1,7 +1,9 @@
 """Nearest neighbours by inner product: inverted lists searched with an adaptive dimension scan.
 
 Vectors are dealt to lists around centres, and each query looks into the lists
-whose centres are nearest. There, distances are summed over blocks of rotated
+whose centres are nearest. The number of lists grows with the table; how many of
+them a query reads is learnt from a sample, so that vectors in clear clusters
+need few and those without any need many. There, distances are summed over blocks of rotated
 dimensions. After each block a test compares the partial distance with the
 query's limit, the distance of its k-th neighbour within a sample: a candidate
 that is almost surely farther is dropped before its other dimensions are read.
@@ -38,7 +40,7 @@ def matrix(column: pa.Array) -> np.ndarray:
 class Index:
     """Centres, rotation and a sample; vectors get one more part that makes all norms equal, so that near means a large inner product."""
 
-    def __init__(self, ids: np.ndarray, sample: np.ndarray, longest: float, lists: int, rounds: int = 12):
+    def __init__(self, ids: np.ndarray, sample: np.ndarray, longest: float, lists: int, neighbours: int, recall: float, rounds: int = 12):
         rng = np.random.default_rng(7)
         self.ids, self.sample, self.longest = ids, sample, longest
         points = self.extended(sample)
@@ -50,6 +52,18 @@ class Index:
             np.add.at(sums, own, points)
             sizes = np.bincount(own, minlength=len(sums))
             self.centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], self.centres)
+        self.probes = self.lists_to_read(neighbours, recall)
+
+    def lists_to_read(self, neighbours: int, recall: float, queries: int = 1000) -> int:
+        """How many lists hold a share of ``recall`` of the ``neighbours`` nearest sampled vectors of sampled queries."""
+        if len(self.ids) < 2 * neighbours + 20:
+            return len(self.centres)
+        own = self.nearest_lists(self.extended(self.sample), 1)[:, 0]
+        some = slice(None, None, len(self.ids) // queries + 1)
+        rows, _ = self.in_sample(self.ids[some], self.sample[some], neighbours)
+        place = np.argsort(self.nearest_lists(self.as_queries(self.sample[some]), len(self.centres)), axis=1)
+        needed = np.sort(np.take_along_axis(place, own[rows], axis=1), axis=None)
+        return int(needed[int(recall * (len(needed) - 1))]) + 1
 
     def extended(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.longest**2 - (vectors.astype(float) ** 2).sum(axis=1), 0))
@@ -100,13 +114,13 @@ def best_rows(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int)
     return order[np.arange(len(query)) - np.repeat(starts, np.diff(np.append(starts, len(query)))) < k]
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, *, sample_rows: int = 10_000, lists: int = 64, probes: int = 24) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, *, sample_rows: int = 10_000, recall: float = 0.98) -> DataFrame:
     """Each query's ``k`` nearest other vectors by inner product, from a table of ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
     product in double precision; equal scores are ordered by ``vec_id``. The
-    centres come from a sample of about ``sample_rows`` vectors; every vector is
-    indexed. Rows without an id, and vectors that are null, zero, of another
+    centres come from a sample of a tenth of the vectors, ``sample_rows`` at most;
+    every vector is indexed. About a share of ``recall`` of the nearest is found. Rows without an id, and vectors that are null, zero, of another
     size than most, or hold null or non-finite parts take no part. Rows that
     share an id count as one vector and are no neighbours of each other.
     """
@@ -121,11 +135,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, *, sample_rows: i
     count, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not count:
         return empty
-    share = int(min(1.0, sample_rows / count) * (1 << 30)) + 1
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).select("vec_id", "embedding").orderBy("vec_id").toArrow()
+    share = min(0.1, sample_rows / count)
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).select("vec_id", "embedding").orderBy("vec_id").toArrow()
     if not len(sample):
         sample = vectors.select("vec_id", "embedding").limit(1).toArrow()
-    index = spark.sparkContext.broadcast(Index(sample["vec_id"].to_numpy(), matrix(sample["embedding"].combine_chunks()), longest * 1.000001, lists))
+    lists = max(1, min(int(count**0.5 / 4), len(sample) // 8))
+    index = spark.sparkContext.broadcast(Index(
+        sample["vec_id"].to_numpy(), matrix(sample["embedding"].combine_chunks()), longest * 1.000001, lists, max(1, round(k * share)), recall))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, CANDIDATES * 8) for b in batches for at in range(0, len(b), CANDIDATES * 8)):
@@ -139,7 +155,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, *, sample_rows: i
         for batch in (b.slice(at, 512) for b in batches for at in range(0, len(b), 512)):
             ids, own = batch["vec_id"].to_numpy(), matrix(batch["embedding"])
             _, limits = index.value.in_sample(ids, own, k)
-            lists = index.value.nearest_lists(index.value.as_queries(own), probes)
+            lists = index.value.nearest_lists(index.value.as_queries(own), index.value.probes)
             for number in np.unique(lists):
                 rows = np.flatnonzero((lists == number).any(axis=1))
                 yield pa.RecordBatch.from_pydict({"list": [int(number)], "query_ids": [ids[rows].tobytes()], "queries": [own[rows].tobytes()],

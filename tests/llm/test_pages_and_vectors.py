@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from emporium.llm.main_text import Page, trained_model
-from emporium.llm.nearest_vectors import nearest
+from emporium.llm.nearest_vectors import Index, nearest
 from emporium.llm.url_filters import judge_captures
 
 
@@ -114,3 +114,13 @@ def test_nearest_vectors_against_brute_force(spark):
         assert np.allclose(rows["score"], scores[rows["vec_id"]])
     assert found >= 0.9 * 10 * 150
     assert nearest(table.limit(0), table.vec_id % 20 == 0).count() == 0
+
+
+def test_clustered_vectors_need_few_lists_and_others_many():
+    rng, ids = np.random.default_rng(2), np.arange(4000)
+    middles, noise = rng.normal(size=(100, 32)), rng.normal(size=(4000, 32))
+    read = {}
+    for name, vectors in (("clusters", middles[ids % 100] + 0.2 * noise), ("noise", noise)):
+        longest = np.linalg.norm(vectors, axis=1).max() * 1.000001
+        read[name] = Index(ids, vectors.astype(np.float32), longest, lists=50, neighbours=2, recall=0.95).probes
+    assert read["clusters"] <= 5 and 15 <= read["noise"] <= 50
