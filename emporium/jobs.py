@@ -105,6 +105,8 @@ customer_lifetime_value = _job(planning.customer_lifetime_value)
 products_bought_together = _job(planning.products_bought_together)
 sales_cube = _job(planning.sales_cube)
 store_product_demand = _job(planning.store_product_demand)
+expansion_regions = _job(planning.expansion_regions)
+follow_up_purchases = _job(planning.follow_up_purchases)
 
 recommend_products = _job(recommending.recommend_products)
 

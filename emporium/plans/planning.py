@@ -118,3 +118,53 @@ def store_product_demand(t: RetailTables) -> DataFrame:
     spread = (n * F.col("squares") - F.col("units") * F.col("units")).cast("double")
     return pairs.select("store_key", "product_key", F.col("units").cast("long").alias("units"), "months_sold",
                         (F.col("units").cast("double") / n).alias("mean_units"), (F.sqrt(spread) / n).alias("stddev_units"), "last_order_date")
+
+
+ONLINE_STORE = 0
+
+
+def expansion_regions(t: RetailTables) -> DataFrame:
+    """What the residents of each region spend in its own stores, online and in stores elsewhere, beside its customers and stores.
+
+    A region is a country and state with a customer or a store; the online
+    store lies in none. Lines are summed by customer and store first, so a
+    customer with a great many of them is one row per store afterwards.
+    """
+    region = ["country", "state"]
+    lines = with_prices(t.order_lines.select("customer_key", "store_key", "product_key", "quantity"), t)
+    spent = lines.groupBy("customer_key", "store_key").agg(F.sum((F.col("quantity") * F.col("price")).cast(AMOUNT)).alias("revenue"))
+    spent = with_stores(join_dimension(spent, t.shoppers.select("customer_key", *region), "customer_key"), t,
+                        [F.col("country").alias("store_country"), F.col("state").alias("store_state")], "left")
+    is_local = F.coalesce((F.col("store_country") == F.col("country")) & (F.col("store_state") == F.col("state")), F.lit(False))
+    where = F.when(F.col("store_key") == ONLINE_STORE, "online").when(is_local, "local").otherwise("away")
+    revenues = {f"{place}_revenue_usd": F.sum(F.when(where == place, F.col("revenue"))).cast(AMOUNT) for place in ("local", "online", "away")}
+    parts = [t.shoppers.groupBy(*region).agg(F.count("*").alias("customers")),
+             t.shops.where(F.col("store_key") != ONLINE_STORE).groupBy(*region).agg(F.count("*").alias("stores"), F.sum("square_meters").alias("square_metres")),
+             spent.groupBy(*region).agg(*(total.alias(name) for name, total in revenues.items()))]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    total = lambda name, kind: F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+    return both.groupBy(*region).agg(total("customers", "long"), total("stores", "long"), total("square_metres", "double"),
+                                     *(total(name, "double") for name in revenues))
+
+
+def follow_up_purchases(t: RetailTables) -> DataFrame:
+    """For each two product subcategories, how many customers started buying the second after the first, and after how many days.
+
+    A customer starts in a subcategory on the earliest day of an order from it;
+    two starts on one day count in neither direction. ``median_days`` is exact.
+    A customer has one start per subcategory at most, however much was bought.
+    """
+    lines = sales_lines(t, "customer_key", "product_key", "order_date").where("order_date IS NOT NULL")
+    starts = with_products(lines, t, ["subcategory"]).groupBy("customer_key", "subcategory").agg(F.min("order_date").alias("day"))
+    customers = starts.groupBy("customer_key").agg(F.collect_list(F.struct("subcategory", "day")).alias("starts"))
+    pairs = customers.select("starts", F.explode("starts").alias("first")).select("first", F.explode("starts").alias("next"))
+    days = F.date_diff("next.day", "first.day")
+    # A subcategory paired with itself counts all who started in it.
+    is_same = F.col("next.subcategory") == F.col("first.subcategory")
+    pairs = pairs.where(is_same | (days > 0)).groupBy(
+        F.col("first.subcategory").alias("first_subcategory"), F.col("next.subcategory").alias("next_subcategory"), days.alias("days")).count()
+    pairs = _kept(pairs.groupBy("first_subcategory", "next_subcategory").agg(
+        F.sum("count").alias("followers"), F.expr("percentile(days, 0.5, count)").alias("median_days")))
+    buyers = pairs.where("first_subcategory = next_subcategory").select("first_subcategory", F.col("followers").alias("buyers"))
+    return (pairs.where("first_subcategory <> next_subcategory").join(broadcast_if_small(buyers), "first_subcategory")
+            .select("first_subcategory", "next_subcategory", "buyers", "followers", "median_days"))

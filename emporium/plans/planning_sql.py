@@ -52,3 +52,30 @@ SELECT store_key, product_key, sum(coalesce(units, 0))::BIGINT AS units, count(*
        avg(coalesce(units, 0)) AS mean_units, stddev_pop(coalesce(units, 0)) AS stddev_units, last_order_date
 FROM pairs CROSS JOIN months LEFT JOIN sold USING (store_key, product_key, month) GROUP BY store_key, product_key, last_order_date
 """
+
+EXPANSION_REGIONS_SQL = f"""
+WITH spent AS (
+    SELECT c.country, c.state, o.quantity * p.price AS revenue,
+           CASE WHEN o.store_key = 0 THEN 'online' WHEN s.country = c.country AND s.state = c.state THEN 'local' ELSE 'away' END AS place
+    FROM order_lines o JOIN shoppers c USING (customer_key) LEFT JOIN shops s USING (store_key) LEFT JOIN {PRICES} p USING (product_key)
+), regions AS (SELECT country, state FROM shoppers UNION SELECT country, state FROM shops WHERE store_key <> 0)
+SELECT country, state,
+       (SELECT count(*) FROM shoppers c WHERE c.country = r.country AND c.state = r.state) AS customers,
+       (SELECT count(*) FROM shops s WHERE s.country = r.country AND s.state = r.state AND store_key <> 0) AS stores,
+       (SELECT coalesce(sum(square_meters), 0)::DOUBLE FROM shops s WHERE s.country = r.country AND s.state = r.state AND store_key <> 0) AS square_metres,
+       coalesce(sum(revenue) FILTER (place = 'local'), 0)::DOUBLE AS local_revenue_usd,
+       coalesce(sum(revenue) FILTER (place = 'online'), 0)::DOUBLE AS online_revenue_usd,
+       coalesce(sum(revenue) FILTER (place = 'away'), 0)::DOUBLE AS away_revenue_usd
+FROM regions r LEFT JOIN spent USING (country, state) GROUP BY country, state
+"""
+
+FOLLOW_UP_PURCHASES_SQL = f"""
+WITH starts AS (
+    SELECT customer_key, subcategory, min({mdy('order_date')}) AS day FROM order_lines JOIN goods USING (product_key)
+    WHERE {mdy('order_date')} IS NOT NULL GROUP BY ALL
+), buyers AS (SELECT subcategory, count(*) AS buyers FROM starts GROUP BY 1)
+SELECT a.subcategory AS first_subcategory, b.subcategory AS next_subcategory, any_value(buyers) AS buyers, count(*) AS followers,
+       median(b.day::DATE - a.day::DATE)::DOUBLE AS median_days
+FROM starts a JOIN starts b ON a.customer_key = b.customer_key AND b.day > a.day JOIN buyers ON buyers.subcategory = a.subcategory
+WHERE a.subcategory <> b.subcategory GROUP BY 1, 2
+"""

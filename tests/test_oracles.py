@@ -70,6 +70,8 @@ CASES = {
     "products_bought_together": (jobs.products_bought_together, planning_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "sales_cube": (jobs.sales_cube, planning_sql.SALES_CUBE_SQL),
     "store_product_demand": (jobs.store_product_demand, planning_sql.STORE_PRODUCT_DEMAND_SQL),
+    "expansion_regions": (jobs.expansion_regions, planning_sql.EXPANSION_REGIONS_SQL),
+    "follow_up_purchases": (jobs.follow_up_purchases, planning_sql.FOLLOW_UP_PURCHASES_SQL),
     "trusted_sales": (jobs.trusted_sales, quality_sql.TRUSTED_SALES_SQL),
     "warehouse_reports": (jobs.warehouse_reports, questions_sql.ALL_ANSWERS_SQL),
     "delivery_lead_times": (jobs.delivery_lead_times, insights_sql.DELIVERY_LEAD_TIMES_SQL),

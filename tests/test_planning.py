@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
-from emporium.plans.planning import customer_lifetime_value, products_bought_together, sales_cube, store_product_demand
+from emporium.plans.planning import (
+    customer_lifetime_value, expansion_regions, follow_up_purchases, products_bought_together, sales_cube, store_product_demand,
+)
 from emporium.plans.recommending import recommend_products
 from tests.fixture import ORDER_LINES, SHOPPERS, fixture_tables, rows
 
@@ -48,9 +50,25 @@ def test_demand_counts_months_without_sales(spark):
     assert got == [(1, 10, 8, 2, 2.0, 2.0, dt.date(2020, 4, 1)), (2, 11, 0, 0, 0.0, 0.0, dt.date(2020, 2, 1))]
 
 
+def test_regions_split_what_residents_spend(t):
+    # The Texan store serves customers from Texas; its online orders and the German store lie elsewhere.
+    assert sorted(rows(expansion_regions(t))) == [
+        ("Germany", "Berlin", 0, 1, 500.0, 0.0, 0.0, 0.0), ("Germany", "Nordrhein-Westfalen", 1, 0, 0.0, 0.0, 0.0, 0.0),
+        ("Italy", "Campania", 1, 0, 0.0, 0.0, 0.0, 48.0), ("United States", "Massachusetts", 1, 0, 0.0, 0.0, 0.0, 0.0),
+        ("United States", "Texas", 2, 1, 1000.0, 1260.0, 3600.0, 0.0)]
+
+
+def test_follow_ups_count_later_days_only(spark):
+    line = lambda customer, day, product: (customer, 1, day, None, customer, 1, product, 1, "USD", "f")
+    lines = [line(1, "1/1/2020", 10), line(1, "1/5/2020", 12), line(1, "1/9/2020", 12), line(2, "1/1/2020", 11), line(2, "1/4/2020", 12),
+             line(3, "1/1/2020", 10), line(3, "1/1/2020", 12), line(4, "2/1/2020", 12), line(4, "2/11/2020", 10), line(5, "2/30/2020", 10), line(6, "1/1/2020", 99)]
+    got = sorted(rows(follow_up_purchases(fixture_tables(spark, order_lines=[*lines, lines[0]]))))
+    assert got == [("Speakers", "Televisions", 4, 2, 3.5), ("Televisions", "Speakers", 4, 1, 10.0)]
+
+
 def test_no_lines_give_no_rows(spark):
     empty = fixture_tables(spark, order_lines=[])
-    for figures in (customer_lifetime_value, products_bought_together, sales_cube, store_product_demand, recommend_products):
+    for figures in (customer_lifetime_value, products_bought_together, sales_cube, store_product_demand, follow_up_purchases, recommend_products):
         assert figures(empty).count() == 0
 
 
