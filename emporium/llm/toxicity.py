@@ -91,7 +91,9 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 15_000, most
     At most about ``sample_rows`` labelled documents are used, chosen by a hash
     of their id, so training has the same size for any corpus. Labels that are
     null count as missing, and a document labelled both ways as toxic. Without
-    any labelled document every score is 0.5.
+    any labelled document every score is 0.5. The model has weights for the
+    ``most_features`` words and word beginnings at most whose share of toxic documents
+    in the sample differs most surely from the average.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample_rows / max(labels.count(), 1))
