@@ -14,6 +14,8 @@ Documents that share prefix shingles are gathered into families, and each
 family compares a few pivots with all its members: a first one that links most
 near copies, then only those that it did not reach. A group of a million near
 copies thus costs a million comparisons and a million links, not their square.
+A member whose own words set it apart from all others is told by the number of
+shingles that it shares with anyone, without comparing it with each of them.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ COMPARE_COST = 30.0
 WANTED_BITS = 1 << 26
 #: Members of a family that are compared in one task; larger families are split.
 FAMILY_SIZE = 2000
+#: Members of a split family, about this many, that meet all its parts and so join the near copies of each.
+COMMON_MEMBERS = 16
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,12 +140,20 @@ class Family:
         self.owner = np.repeat(np.arange(len(nodes)), self.sizes)
         self.in_prefix = np.arange(len(self.owner)) - self.first[self.owner] < prefix_lengths(self.sizes, demands, percent)[self.owner]
         self.prefixes, self.prefix_owner = self.shingles[self.in_prefix], self.owner[self.in_prefix]
-
-    def linked(self, shingles: np.ndarray, demand: int) -> np.ndarray:
-        """The members similar to a set, given in global order."""
+        self.distinct, place, holders = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        #: How many shingles of each member any other member has.
+        self.met = np.bincount(self.owner[holders[place] > 1], minlength=len(nodes))
+
+    def linked(self, shingles: np.ndarray, demand: int, member: int | None = None) -> np.ndarray:
+        """The members similar to a set, given in global order; ``member`` is its place if it is one of them."""
+        # No pair can have more in common than either has in common with anyone.
+        most = np.minimum(contains(self.distinct, shingles).sum(), self.sizes) if member is None else np.minimum(self.met[member], self.met)
+        possible = (100 + self.percent) * most >= self.percent * (self.sizes + len(shingles))
+        if not possible.any():
+            return np.flatnonzero(possible)
         prefix = np.sort(shingles[: prefix_lengths(np.array([len(shingles)]), demand, self.percent)[0]])
         shared = np.bincount(self.prefix_owner[contains(prefix, self.prefixes)], minlength=len(self.nodes))
-        found = np.flatnonzero(shared >= np.minimum(self.demands, demand))
+        found = np.flatnonzero(possible & (shared >= np.minimum(self.demands, demand)))
         whole = np.sort(shingles)
         if len(found) > len(self.nodes) // 4:
             common = np.bincount(self.owner[contains(whole, self.shingles)], minlength=len(self.nodes))[found]
@@ -150,16 +162,20 @@ class Family:
         return found[100 * common >= self.percent * (self.sizes[found] + len(shingles) - common)]
 
     def links(self) -> Iterator[tuple[int, int]]:
-        """Links that join all members of each component: pivots stop once the rest are in one component."""
+        """Links that join all members of each component: pivots stop once the rest are in one component.
+
+        The members that share most of themselves come first, as they reach most others.
+        """
+        share = self.met / np.maximum(self.sizes, 1)
         group, open_ = np.arange(len(self.nodes)), np.ones(len(self.nodes), bool)
         while True:
             largest = np.argmax(np.bincount(group))
             left = np.flatnonzero(open_ & (group != largest)) if not open_.all() else np.arange(len(group))
             if not len(left):
                 return
-            pivot = left[0]
+            pivot = left[np.argmax(share[left])]
             open_[pivot] = False
-            reached = np.unique(group[self.linked(self.shingles[self.first[pivot] : self.first[pivot + 1]], self.demands[pivot])])
+            reached = np.unique(group[self.linked(self.shingles[self.first[pivot] : self.first[pivot + 1]], self.demands[pivot], pivot)])
             for other in reached[reached != group[pivot]]:
                 yield int(self.nodes[pivot]), int(self.nodes[np.argmax(group == other)])
             group[np.isin(group, reached)] = group[pivot]
@@ -250,7 +266,7 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
     sizes = members.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "family").withColumn("parts", F.ceil(F.col("size") / FAMILY_SIZE).cast("int")).drop("size"))
 
-    wanted_bits = spark.sparkContext.broadcast(bit_map(members.select("node")))
+    wanted_bits = spark.sparkContext.broadcast(bit_map(members.select("node")))  # eight flags a byte: each worker holds a copy
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,16 +276,17 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
                 shingles, estimate = in_global_order(shingles, first, frequency.value)
                 demands = choose_demands(estimate, first, percent)
                 _, one = np.unique(nodes, return_index=True)
-                one = one[wanted_bits.value[nodes[one] % WANTED_BITS]]
+                one = one[flagged(wanted_bits.value, nodes[one])]
                 yield pa.RecordBatch.from_pydict({
                     "node": nodes[one], "demand": demands[one], "shingles": pa.array([low_bytes(shingles[first[i] : first[i + 1]]).tobytes() for i in one], pa.binary())})
 
     sets = docs.select("text").mapInArrow(sets_of, "node long, demand long, shingles binary")
     wanted = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.first("demand").alias("demand"), F.first("shingles").alias("shingles"))
-    # The leader goes to every part of a large family, so that each part's near copies meet in it.
+    # The leader and a few more go to every part of a large family, so that each part's near copies meet in them.
+    is_common = (F.col("parts") > 1) & (F.pmod(F.xxhash64("family", "node"), F.col("parts") * max(FAMILY_SIZE // COMMON_MEMBERS, 1)) == 0)
     placed = members.join(wanted, "node").withColumn("part", F.explode(F.when(
-        F.col("node") == F.col("family"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))))
+        (F.col("node") == F.col("family")) | is_common, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))))
     placed = placed.withColumn("bucket", F.pmod(F.xxhash64("family", "part"), F.lit(buckets)).cast("int"))
 
     def families(table: pa.Table) -> Iterator[tuple[tuple[int, int], Family]]:
@@ -298,11 +315,11 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
     large = members.where("parts > 1")
     if large.isEmpty():
         return links
-    # Members of a split family that its leader's component lacks meet every other part.
+    # Members of a split family that its largest component lacks meet every part.
     roots = connected_components(links)
-    root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    outside = (large.join(root("node"), "node", "left").join(root("family"), "family", "left")
-               .where(F.coalesce("node_root", "node") != F.coalesce("family_root", "family")).select("family", "node", "parts"))
+    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = rooted.groupBy("family", "root").count().groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    outside = rooted.join(largest, "family").where("root != largest").select("family", "node", "parts")
     pivots = (outside.join(wanted, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("bucket", F.pmod(F.xxhash64("family", "part"), F.lit(buckets)).cast("int")))
     parts = placed.where("parts > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -312,16 +329,21 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
 
 
 def bit_map(nodes: DataFrame) -> np.ndarray:
-    """WANTED_BITS flags; a node's is at its remainder."""
+    """WANTED_BITS flags, eight in a byte; a node's is at its remainder."""
     place = F.pmod("node", F.lit(WANTED_BITS)) + 1
     parts = nodes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    flags = np.zeros(WANTED_BITS, bool)
+    flags = np.zeros(WANTED_BITS // 8, np.uint8)
     for row in parts:
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        bits = np.frombuffer(row["bits"], np.uint8)
         flags[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
     return flags
 
 
+def flagged(flags: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    place = nodes % WANTED_BITS
+    return (flags[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def link_table(links: list[tuple[int, int]]) -> pa.Table:
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

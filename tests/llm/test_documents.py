@@ -61,6 +61,28 @@ def test_near_copies_share_a_component(docs, monkeypatch, family_size):
     assert Counter(map(tuple, jaccard_join.link_documents(docs).collect())) == expected
 
 
+def test_members_unlike_all_others_are_not_compared_with_each(monkeypatch):
+    rng = np.random.default_rng(1)
+    base, sets = rng.integers(0, 1 << 40, 400, dtype=np.uint64), []
+    for changed in rng.integers(0, 140, 300):  # near copies, and some that changed too much
+        at = rng.permutation(400)
+        sets.append(np.concatenate([rng.integers(0, 1 << 40, changed, dtype=np.uint64), base[at[changed:]]]))
+    family = jaccard_join.Family(np.arange(300), np.full(300, 8), [jaccard_join.low_bytes(s).tobytes() for s in sets], 75)
+    compared, contains = [], jaccard_join.contains
+    monkeypatch.setattr(jaccard_join, "contains", lambda known, values: compared.append(len(values)) or contains(known, values))
+    group = list(range(300))
+    for a, b in family.links():
+        group = [group[b] if g == group[a] else g for g in group]
+    found, group = group, list(range(300))
+    known = [set(s.tolist()) for s in sets]
+    for i, a in enumerate(known):
+        for j, b in enumerate(known[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    assert len(set(zip(found, group))) == len(set(found)) == len(set(group)) > 50
+    assert sum(compared) < 20 * sum(map(len, sets))
+
+
 def test_rows_of_equal_texts_are_spread():
     ids = pa.array([None, *range(9999)], pa.int64())
     assert np.bincount(jaccard_join.row_buckets(ids, np.full(10_000, -7), 10), minlength=10).max() < 1200
