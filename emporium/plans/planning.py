@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import parse_date
@@ -67,7 +70,14 @@ def products_bought_together(t: RetailTables) -> DataFrame:
                     (together / orders).alias("support"), (together * orders / F.col("orders_a") / F.col("orders_b")).alias("lift")))
 
 
-CUBE = {"all_years": "order_year", "all_countries": "store_country", "all_categories": "category"}
+#: Each dimension's flag for totals, and its place in a group's number: the lowest bit and how many bits it has.
+CUBE = {"order_year": ("all_years", 0, 24), "store_country": ("all_countries", 24, 19), "category": ("all_categories", 43, 20)}
+YEAR_SHIFT = 1 << 23
+
+
+def _numbered(names: DataFrame, name: str) -> DataFrame:
+    """The few distinct values of ``name``, null included, with numbers from 1."""
+    return names.select(name).distinct().withColumn(f"{name}_number", F.row_number().over(Window.orderBy(name)).cast("long"))
 
 
 def sales_cube(t: RetailTables) -> DataFrame:
@@ -75,29 +85,47 @@ def sales_cube(t: RetailTables) -> DataFrame:
 
     ``all_years``, ``all_countries`` and ``all_categories`` tell a total from the group of unknown values, both null.
 
-    Each line is one entry for its order and one for its customer, and entries
-    are added up by order or customer and group before any total is made. An
-    order's or customer's rows are then together and few, so it is counted once
-    in every total without sending its lines eight times.
+    A group is one number with some bits for each dimension, all zero where it
+    is totalled. An order or customer comes down to the set of its groups, from
+    which it is counted once in every total; units and revenue are added up by
+    group first. So lines are sent once, and never eight times.
     """
-    lines = sales_lines(t, "order_year", "order_number", "customer_key", "store_key", "product_key", "quantity")
-    lines = with_products(with_prices(lines, t), t, ["category"], "left")
-    lines = with_stores(lines, t, [F.col("country").alias("store_country")], "left")
-    whose = lambda kind, key, *sums: F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), *(s.alias(n) for s, n in zip(sums, ("units", "revenue"))))
-    units, revenue = F.col("quantity").cast("long"), (F.col("quantity") * F.col("price")).cast(AMOUNT)
-    entries = lines.select(*CUBE.values(), F.inline(F.array(
-        whose("order", "order_number", units, revenue), whose("customer", "customer_key", F.lit(None).cast("long"), F.lit(None).cast(AMOUNT)))))
-    sums = [F.sum("units").alias("units"), F.sum("revenue").cast(AMOUNT).alias("revenue")]
-    entries = entries.groupBy("kind", "key", *CUBE.values()).agg(*sums).repartition("kind", "key")
-    ways = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("way")
-    totalled = {flag: F.col("way").bitwiseAND(F.lit(1 << i)) != 0 for i, flag in enumerate(CUBE)}
-    entries = entries.select("*", ways).select("kind", "key", "units", "revenue", *(c.alias(flag) for flag, c in totalled.items()),
-                                              *(F.when(~totalled[flag], F.col(name)).alias(name) for flag, name in CUBE.items()))
-    groups = [*CUBE, *CUBE.values()]
-    count = lambda kind: F.count_if(F.col("kind") == kind)
-    return entries.groupBy("kind", "key", *groups).agg(*sums).groupBy(*groups).agg(
-        count("order").alias("orders"), count("customer").alias("customers"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+    countries = _numbered(t.shops.select(F.col("country").alias("store_country")).unionByName(t.shops.sparkSession.sql("SELECT string(null) AS store_country")), "store_country")
+    categories = _numbered(t.goods.select("category").unionByName(t.goods.sparkSession.sql("SELECT string(null) AS category")), "category")
+    stores = t.shops.select("store_key", F.col("country").alias("store_country"))
+    goods = t.goods.select("product_key", "category")
+    coded = lambda table, names, name: table.join(F.broadcast(names.withColumnRenamed(name, "_name")), F.col(name).eqNullSafe(F.col("_name"))).drop("_name", name)
+
+    def grouped(lines: DataFrame) -> DataFrame:
+        lines = join_dimension(lines, coded(goods, categories, "category"), "product_key", "left")
+        lines = join_dimension(lines, coded(stores, countries, "store_country"), "store_key", "left")
+        # Null sorts first, so 1 stands for an unknown value.
+        parts = {"order_year": F.coalesce(F.col("order_year") + F.lit(YEAR_SHIFT), F.lit(1)), "store_country": F.coalesce("store_country_number", F.lit(1)),
+                 "category": F.coalesce("category_number", F.lit(1))}
+        return lines.withColumn("group", functools.reduce(Column.bitwiseOR, (F.shiftleft(parts[n].cast("long"), low) for n, (_, low, _) in CUBE.items())))
+
+    bits = [((1 << width) - 1) << low for _, low, width in CUBE.values()]
+    masks = [sum(kept) for n in range(len(bits) + 1) for kept in itertools.combinations(bits, n)]
+    owners = grouped(sales_lines(t, "order_year", "order_number", "customer_key", "store_key", "product_key")).select("group", F.inline(F.array(
+        *(F.struct(F.lit(key == "order_number").alias("is_order"), F.col(key).alias("key")) for key in ("order_number", "customer_key")))))
+    owners = owners.groupBy("is_order", "key").agg(F.collect_set("group").alias("groups"))
+    total = lambda mask: F.array_distinct(F.transform("groups", lambda group: group.bitwiseAND(F.lit(mask))))
+    totals = F.flatten(F.array(*map(total, masks)))
+    counts = owners.select("is_order", F.explode(totals).alias("group")).groupBy("group").agg(
+        F.count_if("is_order").alias("orders"), F.count_if(~F.col("is_order")).alias("customers"))
+    revenue = (F.col("quantity") * F.col("price")).cast(AMOUNT)
+    sums = grouped(with_prices(sales_lines(t, "order_year", "store_key", "product_key", "quantity"), t)).groupBy("group").agg(
+        F.sum("quantity").alias("units"), F.sum(revenue).cast(AMOUNT).alias("revenue"))
+    sums = sums.select("units", "revenue", F.explode(F.array(*(F.col("group").bitwiseAND(F.lit(mask)) for mask in masks))).alias("group"))
+    cube = counts.unionByName(sums, allowMissingColumns=True).groupBy("group").agg(
+        F.sum("orders").alias("orders"), F.sum("customers").alias("customers"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue_usd"))
+    part = {name: F.shiftright("group", low).bitwiseAND(F.lit((1 << width) - 1)) for name, (_, low, width) in CUBE.items()}
+    for names, name in ((countries, "store_country"), (categories, "category")):
+        cube = cube.join(F.broadcast(names), part[name] == F.col(f"{name}_number"), "left")
+    return cube.select(*((part[name] == 0).alias(flag) for name, (flag, _, _) in CUBE.items()),
+                       F.when(part["order_year"] > 1, part["order_year"] - YEAR_SHIFT).cast("int").alias("order_year"),
+                       "store_country", "category", "orders", "customers", "units", "revenue_usd")
 
 
 def store_product_demand(t: RetailTables) -> DataFrame:

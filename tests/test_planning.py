@@ -43,6 +43,12 @@ def test_cube_tells_totals_from_unknown_values(t):
     assert (False, False, False, 2020, "Online", "Video") in cube
 
 
+def test_cube_sends_each_line_once(t):
+    plan = sales_cube(t)._jdf.queryExecution().optimizedPlan().toString()
+    # Totals are made from the groups of whole orders and customers, not by repeating their lines in eight ways.
+    assert "collect_set(group" in plan and "sequence(0, 7" not in plan and "explode([0,1,2,3,4,5,6,7])" not in plan
+
+
 def test_demand_counts_months_without_sales(spark):
     lines = [(1, 1, "1/5/2020", None, 1, 1, 10, 4, "USD", "f"), (2, 1, "1/9/2020", None, 1, 1, 10, None, "USD", "f"), (3, 1, "4/1/2020", None, 1, 1, 10, 4, "USD", "f"),
              (4, 1, "2/1/2020", None, 1, 2, 11, None, "USD", "f"), (5, 1, "9/1/2021", None, 1, 77, 10, 9, "USD", "f")]
