@@ -8,13 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import SALES_COLUMNS, clean_sales
-from emporium.operators.joins import join_dimension
+from emporium.operators import joins
+from emporium.operators.joins import fits, join_dimension
+from emporium.session import shared_dir
 from emporium.sources.raw import RetailTables
 from emporium.sources.warehouse import WAREHOUSE_SCHEMAS, path_exists, table_location
 
 WHITE_SPACE = " \t\n\r\f\x0b"
 
 
+def _with_known(sales: DataFrame, used: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: true where ``key`` is among ``keys``, else null.
+
+    When there are too many keys to send to every task, the few ``used`` ones
+    that are unknown are looked up instead, so the sales stay where they are.
+    """
+    keys = keys.distinct()
+    if fits(keys, joins.DEFAULT_BROADCAST_ROWS):
+        return sales.join(F.broadcast(keys.withColumn(name, F.lit(True))), key, "left")
+    shared_dir(sales.sparkSession)  # makes sure a checkpoint folder is set
+    unknown = used.distinct().join(keys, key, "left_anti").withColumn("_unknown", F.lit(True)).checkpoint()
+    sales = join_dimension(sales, unknown, key, "left")
+    return sales.withColumn(name, F.when(F.col(key).isNotNull() & F.col("_unknown").isNull(), True)).drop("_unknown")
+
+
 def checked_sales(t: RetailTables) -> DataFrame:
     """Typed sales rows without copies, with the ``problems`` of each, null if there are none.
 
@@ -27,7 +44,7 @@ def checked_sales(t: RetailTables) -> DataFrame:
     sales = sales.groupBy("order_number", "line_item").agg(F.min(F.struct(*rest)).alias("row")).select("order_number", "line_item", "row.*")
     known = {"customer": (t.shoppers, "customer_key"), "product": (t.goods, "product_key"), "store": (t.shops, "store_key")}
     for name, (table, key) in known.items():
-        sales = join_dimension(sales, table.select(key, F.lit(True).alias(name)), key, "left")
+        sales = _with_known(sales, t.order_lines.select(key), table.select(key), key, name)
     currencies = t.fx_rates.select(F.col("currency").alias("currency_code")).distinct().withColumn("currency", F.lit(True))
     sales = join_dimension(sales, currencies, "currency_code", "left")
     problems = F.concat_ws(", ", *(F.when(F.col(name).isNull(), f"unknown_{name}") for name in [*known, "currency"]),

@@ -1,7 +1,8 @@
 """Trusted and quarantined sales; all rows are made up for the tests."""
 
-from emporium.plans.trusted import load_trusted_sales
-from tests.fixture import ORDER_LINES, fixture_tables, rows
+from emporium.operators import joins
+from emporium.plans.trusted import checked_sales, load_trusted_sales
+from tests.fixture import ORDER_LINES, SHOPPERS, fixture_tables, rows
 
 ODD = [
     (200, 1, "1/2/2020", "late", 2, 1, 10, 1, " usd\t", "a.csv"), (200, 1, "1/2/2020", "late", 2, 1, 10, 1, " usd\t", "b.csv"),
@@ -32,3 +33,12 @@ def test_a_run_without_faulty_lines_leaves_an_empty_quarantine(spark):
     assert len(rows(load_trusted_sales(spark, fixture_tables(spark, order_lines=ORDER_LINES[:3]), "trusted_clean"))) == 3
     assert spark.table("trusted_clean.quarantine").count() == 0
     assert load_trusted_sales(spark, fixture_tables(spark, order_lines=[]), "trusted_clean").count() == 0
+
+
+def test_sales_stay_in_place_when_there_are_too_many_customers_to_send(spark, monkeypatch):
+    tables = fixture_tables(spark, order_lines=[*ORDER_LINES, *ODD, (202, 1, "1/2/2020", None, None, 1, 10, 1, "USD", "a.csv")], shoppers=[*SHOPPERS, SHOPPERS[0]])
+    expected = sorted(rows(checked_sales(tables)), key=str)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 4)
+    sales = checked_sales(tables)
+    assert sorted(rows(sales), key=str) == expected and len(expected) == 10
+    assert "hashpartitioning(customer_key" not in sales._jdf.queryExecution().executedPlan().toString()
