@@ -4,8 +4,11 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from emporium.plans import recommending
 from emporium.plans.planning import (
     customer_lifetime_value, expansion_regions, follow_up_purchases, products_bought_together, sales_cube, store_product_demand,
 )
@@ -78,6 +81,24 @@ def test_no_lines_give_no_rows(spark):
         assert figures(empty).count() == 0
 
 
+def test_best_products_are_found_across_parts_of_the_catalogue(monkeypatch):
+    monkeypatch.setattr(recommending, "PRODUCTS_AT_ONCE", 7)
+    rng = np.random.default_rng(1)
+    features, factors = rng.integers(-2, 3, (30, 2)).astype(np.float32), rng.integers(-2, 3, (40, 2)).astype(np.float32)  # many ties
+    ids, bought = np.arange(0, 80, 2), [rng.choice(90, rng.integers(0, 80), replace=False).tolist() for _ in features]
+    customers = pa.RecordBatch.from_pydict({"features": pa.array(features.tolist(), pa.list_(pa.float32())), "items": pa.array(bought, pa.list_(pa.int64()))})
+    got = list(zip(*(column.tolist() for column in recommending.best_products(customers, ids, factors, 5))))
+    assert got == [(c, item, -score) for c in range(30) for score, item in sorted(
+        (-float(features[c] @ factors[i]), int(item)) for i, item in enumerate(ids) if item not in bought[c])[:5]]
+
+
+def test_factors_of_past_rounds_do_not_pile_up(spark, monkeypatch):
+    intervals = []
+    als = recommending.ALS
+    monkeypatch.setattr(recommending, "ALS", lambda **settings: intervals.append(settings["checkpointInterval"]) or als(**settings))
+    assert recommend_products(fixture_tables(spark)).count() > 0 and intervals == [1]
+
+
 def test_recommendations_beat_the_best_sellers_on_held_out_purchases(spark):
     rng = random.Random(1)
     tastes = [list(range(100 * taste, 100 * taste + 20)) for taste in range(8)]
