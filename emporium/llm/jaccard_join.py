@@ -41,6 +41,8 @@ LEAST_DEMAND = 8
 COMPARE_COST = 30.0
 #: Bits that mark which sets are wanted for comparison; a full map only lets more through to the join.
 WANTED_BITS = 1 << 26
+#: Bytes of text whose shingles a worker holds at a time; they take some twenty times as much memory.
+SHINGLED_AT_ONCE = 3 << 20
 #: Members of a family that are compared in one task; larger families are split.
 FAMILY_SIZE = 2000
 #: Members of a split family, about this many, that meet all its parts and so join the near copies of each.
@@ -65,14 +67,18 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.searchsorted(owner[new], np.arange(len(sizes) + 1))
 
 
+def shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, each with its texts' shingle sets."""
+    for part in (part for batch in batches for part in text_slices(batch, SHINGLED_AT_ONCE)):
+        yield part, *shingle_sets(part["text"], words)
+
+
 def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """Estimated number of documents for each shingle's counter."""
     def in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for part in text_slices(batch):
-                shingles, _ = shingle_sets(part["text"], words)
-                counters += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+        for _, shingles, _ in shingled(batches, words):
+            np.add.at(counters, (shingles % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
         if counters.any():
             yield pa.RecordBatch.from_pydict({"part": np.arange(COUNTER_PARTS, dtype=np.int32),
                                               "counters": [c.tobytes() for c in np.split(counters, COUNTER_PARTS)]})
@@ -200,27 +206,25 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs, words))
 
     def send_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                shingles, first = shingle_sets(part["text"], words)
-                sizes, nodes = np.diff(first), set_marks(shingles, first)
-                shingles, estimate = in_global_order(shingles, first, frequency.value)
-                demands = choose_demands(estimate, first, percent)
-                # A partner may be smaller, and so demand less, in the proportion of the least similarity.
-                needed = np.minimum(percent * demands_of(sizes, DEMANDS[0], percent) // 100, 65535)
-                _, one = np.unique(nodes, return_index=True)  # copies within a batch send their prefix once
-                length = np.zeros(len(sizes), np.int64)
-                length[one] = prefix_lengths(sizes, demands, percent)[one]
-                chosen = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(length, sizes)
-                core = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(prefix_lengths(sizes, demands, percent, core=True), sizes)
-                owner = np.repeat(np.arange(len(sizes)), sizes)[chosen]
-                packed = pack(shingles[chosen], buckets, shingle=low_bytes(shingles[chosen]), node=nodes[owner],
-                              needed=needed[owner].astype(np.uint16), core=core[chosen])
-                empty = pa.nulls(len(packed), pa.int64())
-                yield pa.RecordBatch.from_arrays([*packed.columns, empty, empty, empty], names=SENT)
-                binary = pa.nulls(len(part), pa.binary())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row_buckets(part["doc_id"], nodes, buckets)), binary, binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
+        for part, shingles, first in shingled(batches, words):
+            sizes, nodes = np.diff(first), set_marks(shingles, first)
+            shingles, estimate = in_global_order(shingles, first, frequency.value)
+            demands = choose_demands(estimate, first, percent)
+            # A partner may be smaller, and so demand less, in the proportion of the least similarity.
+            needed = np.minimum(percent * demands_of(sizes, DEMANDS[0], percent) // 100, 65535)
+            _, one = np.unique(nodes, return_index=True)  # copies within a batch send their prefix once
+            length = np.zeros(len(sizes), np.int64)
+            length[one] = prefix_lengths(sizes, demands, percent)[one]
+            chosen = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(length, sizes)
+            core = np.arange(len(shingles)) - np.repeat(first[:-1], sizes) < np.repeat(prefix_lengths(sizes, demands, percent, core=True), sizes)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[chosen]
+            packed = pack(shingles[chosen], buckets, shingle=low_bytes(shingles[chosen]), node=nodes[owner],
+                          needed=needed[owner].astype(np.uint16), core=core[chosen])
+            empty = pa.nulls(len(packed), pa.int64())
+            yield pa.RecordBatch.from_arrays([*packed.columns, empty, empty, empty], names=SENT)
+            binary = pa.nulls(len(part), pa.binary())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row_buckets(part["doc_id"], nodes, buckets)), binary, binary, binary, binary, part["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(nodes)], names=SENT)
 
     def gather(table: pa.Table) -> pa.Table:
         """Members of each family here, with the number of shared prefix shingles; documents pass through."""
@@ -269,16 +273,14 @@ def link_families(spark: SparkSession, docs: DataFrame, members: DataFrame, freq
     wanted_bits = spark.sparkContext.broadcast(bit_map(members.select("node")))  # eight flags a byte: each worker holds a copy
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                shingles, first = shingle_sets(part["text"], words)
-                nodes = set_marks(shingles, first)
-                shingles, estimate = in_global_order(shingles, first, frequency.value)
-                demands = choose_demands(estimate, first, percent)
-                _, one = np.unique(nodes, return_index=True)
-                one = one[flagged(wanted_bits.value, nodes[one])]
-                yield pa.RecordBatch.from_pydict({
-                    "node": nodes[one], "demand": demands[one], "shingles": pa.array([low_bytes(shingles[first[i] : first[i + 1]]).tobytes() for i in one], pa.binary())})
+        for part, shingles, first in shingled(batches, words):
+            nodes = set_marks(shingles, first)
+            shingles, estimate = in_global_order(shingles, first, frequency.value)
+            demands = choose_demands(estimate, first, percent)
+            _, one = np.unique(nodes, return_index=True)
+            one = one[flagged(wanted_bits.value, nodes[one])]
+            yield pa.RecordBatch.from_pydict({
+                "node": nodes[one], "demand": demands[one], "shingles": pa.array([low_bytes(shingles[first[i] : first[i + 1]]).tobytes() for i in one], pa.binary())})
 
     sets = docs.select("text").mapInArrow(sets_of, "node long, demand long, shingles binary")
     wanted = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(

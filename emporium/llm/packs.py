@@ -84,10 +84,10 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch by rows so that each part holds about TEXT_SLICE bytes of text, or one longer text."""
-    sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch[column]).to_pylist()], np.int64)
-    part = (np.cumsum(sizes) - sizes) // TEXT_SLICE
+def text_slices(batch: pa.RecordBatch, size: int = TEXT_SLICE) -> Iterator[pa.RecordBatch]:
+    """Cut a batch by rows so that each part holds about ``size`` bytes of text, or one longer text."""
+    sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch["text"]).to_pylist()], np.int64)
+    part = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(starts, np.append(starts[1:], len(sizes))):
         yield batch.slice(a, b - a)

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,17 @@ def test_members_unlike_all_others_are_not_compared_with_each(monkeypatch):
     assert sum(compared) < 20 * sum(map(len, sets))
 
 
+def test_memory_for_shingles_does_not_grow_with_the_batch():
+    rng = np.random.default_rng(1)
+    texts = [" ".join(map(str, rng.integers(0, 99_999, 5000))) for _ in range(400)]  # 12 MB
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    assert sum(len(shingles) for _, shingles, _ in jaccard_join.shingled(iter([batch]), 5)) == 400 * 4996
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_rows_of_equal_texts_are_spread():
     ids = pa.array([None, *range(9999)], pa.int64())
     assert np.bincount(jaccard_join.row_buckets(ids, np.full(10_000, -7), 10), minlength=10).max() < 1200
