@@ -4,13 +4,16 @@ Word and pair counts are gathered over all training documents. The filter
 stores no counts: an entry of level q is inserted as (entry, 1) to (entry, q),
 where q is the logarithm of its count, and a reader probes level after level
 until one is absent. The filter holds every word and pair and grows with their
-number, so it is equally exact for any corpus. While it is small it goes to
-every worker; a larger one stays in parts, and each text's words and pairs are
-sent to the parts that know them.
+number, so it is equally exact for any corpus.
 
-The exact word score needs the true count of every word. Frequent words, a
-bounded number, are looked up in a table that goes to every worker; the rest
-are joined by key, which stays balanced because none of them is frequent.
+For a small corpus the filter goes to every worker. The exact word score needs
+the true count of every word: frequent words, a bounded number, are looked up in
+a table that goes to every worker too; the rest are joined by key, which stays
+balanced because none of them is frequent.
+
+For a larger corpus the filter stays in parts. Slices of texts send their words
+and pairs once, to be counted; each part answers with their levels and counts,
+and the texts themselves stay where they are.
 """
 
 from __future__ import annotations
@@ -20,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.packs import bucket_count, bucket_of, checkpointed, pack, stored, text_slices, totals, unpack
+from emporium.llm.packs import bucket_count, bucket_of, checkpointed, pack, stored, stored_by, text_slices, totals, unpack
 from emporium.llm.text_arrays import mix, word_hashes
 
 #: Stands for the end of a text.
@@ -104,21 +108,22 @@ class LogFrequencyFilter:
         return level
 
 
-class KnownLevels:
-    """Levels that were looked up beforehand, for sorted keys."""
-
-    def __init__(self, keys: np.ndarray, level: np.ndarray):
-        self.keys, self.level = keys, level
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        return self.level[np.searchsorted(self.keys, keys)]
-
-
 def estimates(level: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level covers; none for level 0."""
     return np.where(level > 0, LEVEL_RATIO ** (level - 0.5), 0.0)
 
 
+def token_scores(first: np.ndarray, token: np.ndarray, guess: np.ndarray, pair_level: np.ndarray, below: float) -> np.ndarray:
+    """The log10 probability of each token; ``token`` numbers its word, and ``guess`` has the words' estimated counts."""
+    single = (guess + 0.5) / below
+    before = guess[np.concatenate([token[:1], token[:-1]])]
+    before[first[:-1]] = 0
+    pair = estimates(pair_level) / np.maximum(before, 1.0)
+    # Only a known word says anything about the next one.
+    weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
+    return np.log10(weight * np.minimum(pair, 1.0) + (1 - weight) * np.minimum(single[token], 1.0))
+
+
 def count_entries(docs: DataFrame) -> DataFrame:
     """Per bucket, the packed counts of all words, and the part of the filter with all words and pairs."""
     buckets = bucket_count(docs.sparkSession)
@@ -134,7 +139,7 @@ def count_entries(docs: DataFrame) -> DataFrame:
                     yield packed.add_column(1, "is_pair", pa.array([is_pair] * len(packed)))
 
     def in_bucket(table: pa.Table) -> pa.Table:
-        words, pairs = table.filter(pa.compute.invert(table["is_pair"])), table.filter(table["is_pair"])
+        words, pairs = table.filter(pc.invert(table["is_pair"])), table.filter(table["is_pair"])
         keys, counts = totals(unpack(words["keys"], np.uint64), unpack(words["counts"], np.uint32).astype(np.int64))
         pair_keys, pair_counts = totals(from_upper_bytes(unpack(pairs["keys"], np.uint8)), unpack(pairs["counts"], np.uint32).astype(np.int64))
         part = LogFrequencyFilter.part(np.concatenate([keys, pair_keys]), levels(np.concatenate([counts, pair_counts])))
@@ -151,54 +156,95 @@ def whole_filter(entries: DataFrame) -> LogFrequencyFilter:
     return LogFrequencyFilter([parts.get(bucket, b"\0") for bucket in range(bucket_count(entries.sparkSession))])
 
 
-def asked_keys(texts: pa.RecordBatch) -> np.ndarray:
-    """All words and pairs whose levels the texts' scores need, in order."""
-    stream, _ = token_stream(texts["text"])
-    return np.unique(np.concatenate([stream, pair_keys(stream)]))
-
+def read_slice(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
 
-def texts_with_levels(docs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Slices of texts, and for each slice and bucket the levels of the slice's keys in that bucket.
-
-    The keys meet the filter's part in their bucket, so no task holds more than its parts.
-    """
-    buckets = bucket_count(docs.sparkSession)
 
+def stored_slices(docs: DataFrame) -> DataFrame:
+    """Slices of the documents, each compressed in a row of its own. Their names are random, so they are written once."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema) as writer:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(part)
             yield pa.RecordBatch.from_pydict({"slice": [uuid.uuid4().hex], "texts": [sink.getvalue().to_pybytes()]})
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, texts in ((name, texts) for batch in batches for name, texts in zip(batch["slice"], batch["texts"])):
-            keys = asked_keys(read_slice(texts))
-            packed = pack(keys, buckets, keys=keys)
-            yield packed.add_column(0, "slice", pa.array([name.as_py()] * len(packed)))
+    return stored_by(docs.mapInArrow(cut, "slice string, texts binary"), "slice")
 
-    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        model = LogFrequencyFilter([entries["part"][0].as_py() if len(entries) else b"\0"])
-        found = [model.levels(np.frombuffer(keys.as_py(), np.uint64)).tobytes() for keys in asked["keys"]]
-        return pa.table({"slice": asked["slice"], "bucket": asked["bucket"], "levels": pa.array(found, pa.binary())})
 
-    # The slices are named at random, so they are written once and read by both sides.
-    slices = stored(docs.mapInArrow(cut, "slice string, texts binary"))
-    asked = slices.mapInArrow(ask, "slice string, bucket int, keys binary")
-    answers = asked.groupBy("bucket").cogroup(entries.select("bucket", "part").groupBy("bucket")).applyInArrow(answer, "slice string, bucket int, levels binary")
-    return slices, answers
+def levels_and_counts(slices: DataFrame) -> DataFrame:
+    """For each slice and bucket, the levels and the counts in training of the slice's words, and the levels of its pairs.
 
+    Values are in the order of their keys. ``tokens`` and ``words`` are the bucket's numbers of training tokens and distinct ones.
+    """
+    buckets = bucket_count(slices.sparkSession)
 
-def read_slice(texts: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, texts in ((name, read_slice(texts)) for batch in batches for name, texts in zip(batch["slice"], batch["texts"])):
+            stream, first = token_stream(texts["text"])
+            learnt = np.repeat(1 - np.array(texts["held_out"].to_pylist(), np.int64), np.diff(first))
+            for is_pair, keys, counts in ((False, stream, learnt), (True, np.delete(pair_keys(stream), first[:-1]), np.delete(learnt, first[:-1]))):
+                keys, counts = totals(keys, counts)
+                packed = pack(keys, buckets, keys=upper_bytes(keys) if is_pair else keys, counts=counts.astype(np.uint32))
+                yield packed.add_column(0, "slice", pa.array([name.as_py()] * len(packed), pa.string())).add_column(2, "is_pair", pa.array([is_pair] * len(packed), pa.bool_()))
+
+    def answer(table: pa.Table) -> pa.Table:
+        sides = []
+        for is_pair in (False, True):
+            rows = table.filter(pc.equal(table["is_pair"], is_pair))
+            keys = from_upper_bytes(unpack(rows["keys"], np.uint8)) if is_pair else unpack(rows["keys"], np.uint64)
+            keys, place = np.unique(keys, return_inverse=True)
+            sides.append((rows, keys, place, np.bincount(place, unpack(rows["counts"], np.uint32), len(keys)).astype(np.int64)))
+        known = [(keys[counts > 0], counts[counts > 0]) for _, keys, _, counts in sides]
+        keys, counts = map(np.concatenate, zip(*known))
+        model, answers = LogFrequencyFilter([LogFrequencyFilter.part(keys, levels(counts))]), []
+        for (rows, keys, place, counts), is_pair in zip(sides, (False, True)):
+            ends = np.cumsum(pc.binary_length(rows["counts"]).to_numpy() // 4)[:-1]
+            split = lambda values: [part.tobytes() for part in np.split(values[place], ends)] if len(rows) else []
+            answers.append(rows.select(["slice", "bucket", "is_pair"])
+                           .append_column("levels", pa.array(split(model.levels(keys)), pa.binary()))
+                           .append_column("counts", pa.nulls(len(rows), pa.binary()) if is_pair else pa.array(split(counts), pa.binary())))
+        table = pa.concat_tables(answers)
+        for name, value in (("tokens", known[0][1].sum()), ("words", len(known[0][0]))):
+            table = table.append_column(name, pa.array(np.full(len(table), value, np.int64)))
+        return table
+
+    asked = slices.mapInArrow(ask, "slice string, bucket int, is_pair boolean, keys binary, counts binary")
+    return stored(asked.groupBy("bucket").applyInArrow(
+        answer, "slice string, bucket int, is_pair boolean, levels binary, counts binary, tokens long, words long"))
+
+
+def score_in_place(docs: DataFrame) -> DataFrame:
+    """``score_texts`` for any number of texts: no task holds more than a slice of them or a part of the filter."""
+    buckets, slices = bucket_count(docs.sparkSession), stored_slices(docs)
+    answers = levels_and_counts(slices)
+    n, types = (value or 0 for value in answers.select("bucket", "tokens", "words").distinct().agg(F.sum("tokens"), F.sum("words")).first())
+    below = n + 0.5 * (types + 1)
+
+    def in_order(keys: np.ndarray, answers: pa.ChunkedArray, dtype) -> np.ndarray:
+        values = np.zeros(len(keys), dtype)
+        values[np.argsort(bucket_of(keys, buckets), kind="stable")] = unpack(answers, dtype)
+        return values
 
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part, answers = read_slice(texts["texts"][0]), answers.sort_by("bucket")
+        of_words, of_pairs = (answers.filter(pc.equal(answers["is_pair"], is_pair)) for is_pair in (False, True))
+        stream, first = token_stream(part["text"])
+        words, token = np.unique(stream, return_inverse=True)
+        exact = in_order(words, of_words["counts"], np.int64)
+        guess = np.where(words == END, exact, estimates(in_order(words, of_words["levels"], np.uint8)))
+        inner = np.delete(np.arange(len(stream)), first[:-1])
+        pairs, place = np.unique(pair_keys(stream)[inner], return_inverse=True)
+        pair_level = np.zeros(len(stream), np.uint8)
+        pair_level[inner] = in_order(pairs, of_pairs["levels"], np.uint8)[place]
+        in_text = lambda values: np.add.reduceat(values, first[:-1])
+        return pa.table({
+            "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": np.diff(first), "n_known": in_text((exact > 0)[token].astype(np.int64)),
+            "train_tokens": np.full(len(part), n), "base_score": in_text(np.log10((exact + 0.5) / below)[token]),
+            "score": in_text(token_scores(first, token, guess, pair_level, below))})
 
-def known_levels(texts: pa.RecordBatch, answers: pa.Table, buckets: int) -> KnownLevels:
-    """Put the answers of all buckets back into the order of the keys."""
-    keys = asked_keys(texts)
-    level = np.zeros(len(keys), np.uint8)
-    level[np.argsort(bucket_of(keys, buckets), kind="stable")] = unpack(answers.sort_by("bucket")["levels"], np.uint8)
-    return KnownLevels(keys, level)
+    return slices.groupBy("slice").cogroup(answers.drop("tokens", "words").groupBy("slice")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def frequent_words(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -245,18 +291,19 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
     (words and the end of the text), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under exact, additively
     smoothed word counts) and ``score`` (log10 probability under the pair
-    model). A filter of up to ``filter_megabytes`` goes to every worker; the
-    scores do not depend on it. A null text counts as empty: its only token is the end. Repeated
+    model). The filter is seldom larger than the texts: it goes to every worker if they
+    take up to ``filter_megabytes``, and the scores do not depend on it. A null text counts as empty: its only token is the end. Repeated
     rows each get their row. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(~in_training, F.lit(False)).alias("held_out"))
+    if (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > filter_megabytes << 20:
+        return score_in_place(docs)
     entries = checkpointed(count_entries(docs.where(~F.col("held_out"))))
-    n, types, size = (value or 0 for value in entries.agg(F.sum("tokens"), F.sum("words"), F.sum(F.length("part"))).first())
+    n, types = (value or 0 for value in entries.agg(F.sum("tokens"), F.sum("words")).first())
     below = n + 0.5 * (types + 1)
     keys, counts, least = frequent_words(entries, frequent)
-    is_small, buckets = size <= filter_megabytes << 20, bucket_count(spark)
-    known = spark.sparkContext.broadcast((keys, counts, whole_filter(entries) if is_small else None))
+    known = spark.sparkContext.broadcast((keys, counts, whole_filter(entries)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, model = known.value
@@ -264,10 +311,6 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
             for part in text_slices(batch):
                 yield score_slice(part, keys, counts, model)
 
-    def run_with_levels(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        part = read_slice(texts["texts"][0])
-        return pa.Table.from_batches([score_slice(part, *known.value[:2], known_levels(part, answers, buckets))])
-
     def score_slice(part: pa.RecordBatch, keys, counts, model) -> pa.RecordBatch:
         stream, first = token_stream(part["text"])
         words, token = np.unique(stream, return_inverse=True)
@@ -275,13 +318,7 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
         is_frequent = keys[at] == words if len(keys) else np.zeros(len(words), bool)
         exact = np.where(is_frequent, counts[at] if len(keys) else 0, 0)
         guess = np.where(words == END, exact, estimates(model.levels(words)))
-        single = (guess + 0.5) / below
-        before = guess[np.concatenate([token[:1], token[:-1]])]
-        before[first[:-1]] = 0
-        pair = estimates(model.levels(pair_keys(stream))) / np.maximum(before, 1.0)
-        # Only a known word says anything about the next one.
-        weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
-        score = np.log10(weight * np.minimum(pair, 1.0) + (1 - weight) * np.minimum(single[token], 1.0))
+        score = token_scores(first, token, guess, model.levels(pair_keys(stream)), below)
         base = np.where(is_frequent, np.log10((exact + 0.5) / below), 0.0)[token]
         place = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
         mark = np.add.reduceat(mix(stream + place.astype(np.uint64)), first[:-1]).astype(np.int64)
@@ -302,11 +339,7 @@ def score_texts(docs: DataFrame, in_training: Column, *, filter_megabytes: int =
             "word": np.concatenate([mark, stream[rare].view(np.int64)])})
 
     columns = "doc_id long, mark long, held_out boolean, is_text boolean, n_tokens long, frequent long, base double, score double, word long"
-    if is_small:
-        parts = docs.mapInArrow(run, columns)
-    else:
-        slices, answers = texts_with_levels(docs, entries)
-        parts = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(run_with_levels, columns)
+    parts = docs.mapInArrow(run, columns)
     is_text = F.col("is_text")
     rare_base = F.when(~is_text, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).otherwise(0.0)
     # Copies of a text under one id are summed together, so the sums are shared out again.

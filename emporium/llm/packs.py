@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.session import shared_dir
@@ -40,6 +41,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, but dealt by ``key``: grouping by it later leaves the rows in place and sends only the other side."""
+    spark, name = df.sparkSession, f"table_{uuid.uuid4().hex}"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(partitions, key).option("path", shared_dir(spark, name)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name goes, the files stay
+    return table
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
 
@@ -86,7 +97,7 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def text_slices(batch: pa.RecordBatch, size: int = TEXT_SLICE) -> Iterator[pa.RecordBatch]:
     """Cut a batch by rows so that each part holds about ``size`` bytes of text, or one longer text."""
-    sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch["text"]).to_pylist()], np.int64)
+    sizes = np.array([0 if n is None else n for n in pc.binary_length(batch["text"]).to_pylist()], np.int64)
     part = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(starts, np.append(starts[1:], len(sizes))):

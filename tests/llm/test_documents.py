@@ -120,6 +120,15 @@ def test_pairs_seen_once_count_and_large_filters_stay_in_parts(spark, docs):
     assert sent == dealt and len(sent) == len(TEXTS)
 
 
+def test_texts_stay_in_place_while_their_words_are_looked_up(docs):
+    in_place = language_model.score_texts(docs, ~docs.doc_id.isin(2, 11), filter_megabytes=0)
+    plan = in_place._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan  # only the answers move
+    rows = lambda scores: sorted((str(r[0]), *r[1:5], round(r[5], 6), round(r[6], 6)) for r in scores.collect())
+    assert rows(in_place) == rows(language_model.score_texts(docs, ~docs.doc_id.isin(2, 11)))
+    assert not any(t.name.startswith("table_") for t in docs.sparkSession.catalog.listTables())
+
+
 def test_model_score_against_a_plain_version(spark):
     known = "one two three one two four"
     texts = {1: known, 2: "two three", 3: "unseen one two unseen unseen", 4: None}
